@@ -118,3 +118,94 @@ def read_published(spark: SparkSession, table_root: str) -> DataFrame:
     if version is None:
         raise FileNotFoundError(f"no committed snapshot under {table_root}")
     return spark.read.parquet(f"{table_root}/data/{version}")
+
+
+# ---------------------------------------------------------------- table sets
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of the files under ``paths`` (names, sizes, modification times).
+
+    Two runs over unchanged inputs get the same fingerprint, which lets a
+    restarted job find and resume the run it was doing.
+    """
+    import hashlib
+
+    store = FileStore(spark)
+    digest = hashlib.sha256()
+    for path in sorted(paths):
+        fs, p = store._path(path)
+        if not fs.exists(p):
+            digest.update(f"{path}:missing".encode())
+            continue
+        files = fs.listFiles(p, True)
+        entries = []
+        while files.hasNext():
+            s = files.next()
+            entries.append(f"{s.getPath().toString()}:{s.getLen()}:{s.getModificationTime()}")
+        for entry in sorted(entries):
+            digest.update(entry.encode())
+    return digest.hexdigest()[:24]
+
+
+class TableSet:
+    """A group of tables published together: readers see all of one run or all of another.
+
+    Layout under ``root``::
+
+        data/<run>/<table>-<attempt>/    one attempt at writing a table
+        _progress/<run>/<table>=<attempt>   marker: that attempt is complete
+        _commits/<time>-<run>            marker: the run's tables are published
+
+    A run is named by its caller (typically an input fingerprint), so a job
+    restarted after a stop reopens the same run, keeps the tables already
+    completed and writes only the rest. A half-written attempt is never
+    marked complete and so is never read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.files = FileStore(spark)
+
+    def completed(self, run: str) -> dict[str, str]:
+        """Tables of ``run`` already written, with their folders."""
+        done = {}
+        for name in self.files.list_names(f"{self.root}/_progress/{run}"):
+            if "=" in name and not name.startswith("."):
+                table, attempt = name.split("=", 1)
+                done[table] = f"{self.root}/data/{run}/{table}-{attempt}"
+        return done
+
+    def write(self, run: str, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Write ``table`` for ``run`` unless a completed attempt exists; return its folder."""
+        done = self.completed(run)
+        if table in done:
+            return done[table]
+        attempt = uuid.uuid4().hex[:12]
+        path = f"{self.root}/data/{run}/{table}-{attempt}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        self.files.touch(f"{self.root}/_progress/{run}/{table}={attempt}")
+        return path
+
+    def commit(self, run: str) -> None:
+        """Make ``run`` the published set."""
+        self.files.touch(f"{self.root}/_commits/{time.time_ns():020d}-{run}")
+
+    def latest_run(self) -> str | None:
+        names = [n for n in self.files.list_names(f"{self.root}/_commits") if not n.startswith(".")]
+        return max(names).split("-", 1)[1] if names else None
+
+    def published(self) -> dict[str, str]:
+        """Tables of the newest committed run, with their folders."""
+        run = self.latest_run()
+        return self.completed(run) if run else {}
+
+    def read(self, table: str, run: str | None = None) -> DataFrame:
+        tables = self.completed(run) if run else self.published()
+        if table not in tables:
+            raise FileNotFoundError(f"{table} is not published under {self.root}")
+        return self.spark.read.parquet(tables[table])
