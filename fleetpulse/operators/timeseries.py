@@ -24,6 +24,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from ..functions.timebuckets import minute_bucket_start
 
@@ -84,11 +85,29 @@ def running_aggregate(
     return out.select(*keep, *measures.keys())
 
 
-def _latest_valid(ts: str, channel: str) -> Column:
-    # Structs compare field by field: the latest time wins, then the largest value.
-    return F.when(
-        F.col(channel).isNotNull(), F.struct(F.col(ts).alias("t"), F.col(channel).alias("v"))
-    )
+_LONG_LIMIT = 2**63 - 1
+
+
+def _key_width(dtype: DecimalType) -> tuple[int, int]:
+    return 10 ** (dtype.precision + 1), 10**dtype.precision
+
+
+def _bucket_key(ts: str, bucket: str, channel: str, dtype: DecimalType) -> Column:
+    """A ``long`` ordering a bucket's valid readings by time, then by value.
+
+    ``micros since bucket start * 10^(p+1) + unscaled(value) + 10^p``; the low
+    p+1 digits hold the value shifted to be non-negative. A plain long, unlike
+    a struct, is pre-aggregated by a hash aggregate. Null when the channel is.
+    """
+    width, offset = _key_width(dtype)
+    micros = F.timestamp_diff("MICROSECOND", F.col(bucket), F.col(ts))
+    unscaled = (F.col(channel) * F.lit(10**dtype.scale)).cast("long")
+    return F.when(F.col(channel).isNotNull(), micros * F.lit(width) + unscaled + F.lit(offset))
+
+
+def _value_of_bucket_key(key: Column, dtype: DecimalType) -> Column:
+    width, offset = _key_width(dtype)
+    return ((F.pmod(key, F.lit(width)) - F.lit(offset)) / F.lit(10**dtype.scale)).cast(dtype)
 
 
 def forward_fill(
@@ -105,15 +124,60 @@ def forward_fill(
     latest time at or before t where the key has one; null before the key's
     first valid value. Channels fill independently and over gaps of any
     length; every row is kept and the other columns pass through unchanged.
-    The result does not depend on row order or file split.
+    The result does not depend on row order or file split. Rows with a null
+    ``ts`` must be removed beforehand.
+
+    Each bucket's last valid value per channel is found by a hash aggregate
+    over a long key and carried across buckets by a window over the small
+    per-bucket table; it enters the bucket's window as a seed row whose
+    time is null, so it sorts first and loses to any valid reading of the
+    bucket. Channels are decimals whose key fits a long for the bucket width
+    (at most 8 digits for hourly buckets).
     """
-    measures = {f"_filled_{c}": ("max", _latest_valid(ts, c)) for c in channels}
-    filled = running_aggregate(df, key, ts, measures, bucket_minutes, bucket_col)
-    return filled.select(
+    types = {c: df.schema[c].dataType for c in channels}
+    for c, t in types.items():
+        width, offset = _key_width(t) if isinstance(t, DecimalType) else (0, 0)
+        span = bucket_minutes * 60 * 1_000_000
+        if not isinstance(t, DecimalType) or span * width + 2 * offset > _LONG_LIMIT:
+            raise TypeError(f"channel {c} of type {t} does not fit a {bucket_minutes}-minute bucket key")
+    bucket = bucket_col or "_time_bucket"
+    rows = df.withColumn(bucket, minute_bucket_start(ts, bucket_minutes))
+    columns = list(rows.columns)
+
+    per_bucket = rows.groupBy(key, bucket).agg(
+        *[F.max(_bucket_key(ts, bucket, c, types[c])).alias(f"_last_{c}") for c in channels]
+    )
+    earlier = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    seeds = per_bucket.select(
+        key,
+        bucket,
         *[
-            F.col(f"_filled_{c}")["v"].alias(c) if c in channels else F.col(c)
-            for c in df.columns
+            F.last(_value_of_bucket_key(F.col(f"_last_{c}"), types[c]), ignorenulls=True)
+            .over(earlier)
+            .alias(f"_seed_{c}")
+            for c in channels
         ],
+        F.lit(True).alias(_SEED_FLAG),
+    )
+
+    combined = rows.unionByName(seeds, allowMissingColumns=True)
+    is_seed = F.col(_SEED_FLAG).isNotNull()
+    no_time = F.lit(None).cast(df.schema[ts].dataType)
+
+    def latest(c: str) -> Column:
+        # Structs compare field by field: the latest time wins, then the largest value.
+        seed = F.when(F.col(f"_seed_{c}").isNotNull(), F.struct(no_time.alias("t"), F.col(f"_seed_{c}").alias("v")))
+        reading = F.when(F.col(c).isNotNull(), F.struct(F.col(ts).alias("t"), F.col(c).alias("v")))
+        return F.when(is_seed, seed).otherwise(reading)
+
+    within = Window.partitionBy(key, bucket).orderBy(F.col(ts).asc_nulls_first())
+    filled = combined.select(
+        *[F.col(c) for c in columns],
+        *[F.max(latest(c)).over(within)["v"].alias(f"_filled_{c}") for c in channels],
+        F.col(_SEED_FLAG),
+    ).where(F.col(_SEED_FLAG).isNull())
+    return filled.select(
+        *[F.col(f"_filled_{c}").alias(c) if c in channels else F.col(c) for c in df.columns],
         *([bucket_col] if bucket_col else []),
     )
 
