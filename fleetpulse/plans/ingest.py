@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import __version__
 from ..operators.ordering import sequence_numbers
 from ..sources.schemas import NOT_NULL, SCHEMAS, TABLES, TELEMETRY, string_limits
 from ..sources.snapshots import TableSet, input_fingerprint, output_root
@@ -99,8 +100,13 @@ def ingest_store(spark: SparkSession) -> TableSet:
 
 
 def load_run_name(spark: SparkSession, source_dir: str) -> str:
-    """Name of the load of ``source_dir`` as it is now: a rerun on the same files resumes it."""
-    return input_fingerprint(spark, [table_path(source_dir, t) for t in TABLES])
+    """Name of the load of ``source_dir`` as it is now.
+
+    A rerun on the same files with the same library version resumes it; new
+    files or a new version start a fresh run.
+    """
+    fingerprint = input_fingerprint(spark, [table_path(source_dir, t) for t in TABLES])
+    return f"{fingerprint}v{__version__}"
 
 
 def assign_telemetry_id(tel: DataFrame, num_partitions: int | None = None) -> DataFrame:
