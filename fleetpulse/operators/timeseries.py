@@ -117,6 +117,7 @@ def forward_fill(
     ts: str = "timestamp",
     bucket_minutes: int = 60,
     bucket_col: str | None = None,
+    time_major: bool = False,
 ) -> DataFrame:
     """Carry each channel's last valid value forward within its key.
 
@@ -133,6 +134,12 @@ def forward_fill(
     time is null, so it sorts first and loses to any valid reading of the
     bucket. Channels are decimals whose key fits a long for the bucket width
     (at most 8 digits for hourly buckets).
+
+    With ``time_major`` the readings are range-partitioned by (bucket, key)
+    instead of hashed: each task then holds a contiguous stretch of time, so
+    a table written partitioned by date gets a few large files per date whose
+    time statistics let later time filters skip files. The range bounds cost
+    one sampling pass over the input.
     """
     types = {c: df.schema[c].dataType for c in channels}
     for c, t in types.items():
@@ -161,6 +168,8 @@ def forward_fill(
     )
 
     combined = rows.unionByName(seeds, allowMissingColumns=True)
+    if time_major:
+        combined = combined.repartitionByRange(F.col(bucket), F.col(key))
     is_seed = F.col(_SEED_FLAG).isNotNull()
     no_time = F.lit(None).cast(df.schema[ts].dataType)
 

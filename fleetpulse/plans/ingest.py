@@ -59,11 +59,15 @@ def ingest_tables(tables: FleetTables, store: TableSet, run: str) -> DataFrame:
     spark = tables.equipment.sparkSession
     frames = tables.by_name()
     reports = []
+    outputs = {}
+    for table in TABLES:
+        loaded, rejected = split_rows(table, frames[table])
+        outputs[table] = loaded
+        outputs[table + QUARANTINE_SUFFIX] = rejected
+    paths = store.write_all(run, outputs)
     for table in TABLES:
         raw = frames[table]
-        loaded, rejected = split_rows(table, raw)
-        loaded_path = store.write(run, table, loaded)
-        rejected_path = store.write(run, table + QUARANTINE_SUFFIX, rejected)
+        loaded_path, rejected_path = paths[table], paths[table + QUARANTINE_SUFFIX]
         read = raw.agg(F.count(F.lit(1)).alias("n")).scalar()
         n_rejected = spark.read.parquet(rejected_path).agg(F.count(F.lit(1))).scalar()
         reports.append(

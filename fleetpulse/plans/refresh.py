@@ -93,15 +93,15 @@ def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     clean_path = store.write(
         run,
         "telemetry_cleaned",
-        telemetry.telemetry_cleaned(tables.telemetry).withColumn(
+        telemetry.telemetry_cleaned(tables.telemetry, time_major=True).withColumn(
             "reading_date", reading_date("timestamp")
         ),
         partition_by=["reading_date"],
     )
     clean = spark.read.parquet(clean_path).select(*telemetry.CLEANED_COLUMNS)
-    store.write(run, "telemetry_hourly", telemetry.hourly_from_cleaned(clean))
-    for name, measure in MEASURES.items():
-        store.write(run, name, measure(clean, tables))
+    derived = {"telemetry_hourly": telemetry.hourly_from_cleaned(clean)}
+    derived.update({name: measure(clean, tables) for name, measure in MEASURES.items()})
+    store.write_all(run, derived)
     store.commit(run)
 
     written = store.completed(run)

@@ -191,6 +191,27 @@ class TableSet:
         self.files.touch(f"{self.root}/_progress/{run}/{table}={attempt}")
         return path
 
+    def write_all(
+        self,
+        run: str,
+        tables: dict[str, DataFrame],
+        partition_by: dict[str, list[str]] | None = None,
+        parallelism: int = 8,
+    ) -> dict[str, str]:
+        """Write several tables of ``run`` as concurrent Spark jobs; return their folders.
+
+        Small tables each need only a few tasks, so submitting them together
+        keeps the cluster busy instead of waiting on one job at a time.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+
+        parts = partition_by or {}
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            futures = {
+                name: pool.submit(self.write, run, name, df, parts.get(name)) for name, df in tables.items()
+            }
+            return {name: f.result() for name, f in futures.items()}
+
     def commit(self, run: str) -> None:
         """Make ``run`` the published set."""
         self.files.touch(f"{self.root}/_commits/{time.time_ns():020d}-{run}")

@@ -79,12 +79,25 @@ class HourlyRefresh:
     def applied_batches(self) -> list[str]:
         return [self._batch_of(r) for r in self._committed_runs()]
 
+    def _manifest(self, run: str | None) -> dict[tuple[str, str], str]:
+        """(state table, date) -> folder holding that date's rows, as of ``run``."""
+        if run is None:
+            return {}
+        rows = self.state.read("manifest", run).collect()  # one row per table and date
+        return {(r.table, r.day): r.path for r in rows}
+
+    def _read_state(self, manifest: dict, table: str, empty: DataFrame, since=None) -> DataFrame:
+        paths = [p for (t, day), p in sorted(manifest.items()) if t == table and (since is None or day >= since)]
+        if not paths:
+            return empty
+        # The folders are date partitions of different snapshots; read their files directly.
+        return self.spark.read.option("recursiveFileLookup", "true").parquet(*paths).select(*empty.columns)
+
     def hourly(self) -> DataFrame:
         """The current published hourly table."""
         runs = self._committed_runs()
-        if not runs:
-            return self._empty_hourly()
-        return self.state.read("hourly", runs[-1]).select(*HOURLY_COLUMNS)
+        manifest = self._manifest(runs[-1] if runs else None)
+        return self._read_state(manifest, "hourly", self._empty_hourly())
 
     def _empty_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], TELEMETRY_SCHEMA)
@@ -94,6 +107,9 @@ class HourlyRefresh:
             *HOURLY_COLUMNS
         )
 
+    def _empty_summary(self) -> DataFrame:
+        return bucket_summary(self._empty_rows())
+
     # ------------------------------------------------------------ apply
 
     def apply(self, batch: DataFrame, batch_id: str) -> bool:
@@ -105,6 +121,7 @@ class HourlyRefresh:
             return False
         spark = self.spark
         cols = [f.name for f in TELEMETRY_SCHEMA.fields]
+        run = f"b{len(runs):08d}_{batch_id}"
 
         new_path = self.received.write(
             batch_id,
@@ -112,45 +129,70 @@ class HourlyRefresh:
             timed_readings(batch.select(*cols)).withColumn("reading_date", reading_date("timestamp")),
             partition_by=["reading_date"],
         )
-        paths = [self.received.completed(self._batch_of(r))["rows"] for r in runs] + [new_path]
-        received = reduce(DataFrame.unionByName, [spark.read.parquet(p).select(*cols) for p in paths])
         new = spark.read.parquet(new_path).select(*cols)
-        if runs:
-            old_hourly = self.state.read("hourly", runs[-1]).select(*HOURLY_COLUMNS)
-            old_summary = self.state.read("summary", runs[-1])
-        else:
-            old_hourly = self._empty_hourly()
-            old_summary = bucket_summary(self._empty_rows())
-
-        ranges = self._affected_ranges(new, old_summary)
+        manifest = self._manifest(runs[-1] if runs else None)
+        old_summary = self._read_state(manifest, "summary", self._empty_summary())
+
+        # One row per machine of the batch, used four times below: written once.
+        ranges = spark.read.parquet(self.state.write(run, "ranges", self._affected_ranges(new, old_summary)))
+        first_hour = ranges.agg(F.min("_h0")).first()[0]
+        if first_hour is None:  # a batch without timed readings changes nothing
+            self.state.write(run, "manifest", self._manifest_frame(manifest))
+            self.state.commit(run)
+            return True
+        since = first_hour.date()
+
+        # Only dates from the batch's first affected hour on can change; older
+        # date partitions of the received readings are pruned.
+        paths = [self.received.completed(self._batch_of(r))["rows"] for r in runs] + [new_path]
+        received = reduce(
+            DataFrame.unionByName,
+            [spark.read.parquet(p).where(F.col("reading_date") >= F.lit(since)).select(*cols) for p in paths],
+        )
         in_range = F.col("timestamp") >= F.col("_h0")
         in_range = in_range & (
             F.col("_h1").isNull() | (F.col("timestamp") < F.col("_h1") + F.expr("INTERVAL 1 HOUR"))
         )
         rows = received.join(ranges, _same_machine(received, ranges), "inner").where(in_range).select(*cols)
 
+        # The batch's change log: recomputed machine-hours whose values differ.
+        old_hourly = self._read_state(manifest, "hourly", self._empty_hourly(), since=since.isoformat())
+        hour_in_range = (F.col(_HOUR) >= F.col("_h0")) & (F.col("_h1").isNull() | (F.col(_HOUR) <= F.col("_h1")))
+        old_in_range = old_hourly.join(ranges, _same_machine(old_hourly, ranges) & hour_in_range, "left_semi")
         recomputed = self._recompute(rows, old_summary, ranges)
-        changed = recomputed.subtract(old_hourly)
-        keys = changed.select(F.col("machine_id").alias("_m"), F.col(_HOUR).alias("_k"))
-        kept = old_hourly.join(
-            keys, _same_machine(old_hourly, keys) & (old_hourly[_HOUR] == keys["_k"]), "left_anti"
-        )
-        new_hourly = kept.unionByName(changed)
-
-        fresh_summary = bucket_summary(rows)
-        summary_keys = fresh_summary.select(F.col("machine_id").alias("_m"), F.col(_HOUR).alias("_k"))
-        new_summary = old_summary.join(
-            summary_keys,
-            _same_machine(old_summary, summary_keys) & (old_summary[_HOUR] == summary_keys["_k"]),
-            "left_anti",
-        ).unionByName(fresh_summary)
-
-        run = f"b{len(runs):08d}_{batch_id}"
-        self.state.write(run, "hourly", new_hourly)
-        self.state.write(run, "summary", new_summary)
+        unchanged = reduce(lambda x, y: x & y, [recomputed[c].eqNullSafe(old_in_range[c]) for c in HOURLY_COLUMNS])
+        changed = recomputed.join(old_in_range, unchanged, "left_anti")
+        changes = spark.read.parquet(self.state.write(run, "changes", changed))
+
+        fresh_summary = spark.read.parquet(self.state.write(run, "summary_changes", bucket_summary(rows)))
+        updated = dict(manifest)
+        updated.update(self._merge_dates(run, "hourly", manifest, changes, self._empty_hourly()))
+        updated.update(self._merge_dates(run, "summary", manifest, fresh_summary, self._empty_summary()))
+        self.state.write(run, "manifest", self._manifest_frame(updated))
         self.state.commit(run)
         return True
 
+    def _manifest_frame(self, manifest: dict[tuple[str, str], str]) -> DataFrame:
+        rows = [(t, day, p) for (t, day), p in sorted(manifest.items())]
+        return self.spark.createDataFrame(rows, "table string, day string, path string")
+
+    def _merge_dates(
+        self, run: str, table: str, manifest: dict, upserts: DataFrame, empty: DataFrame
+    ) -> dict[tuple[str, str], str]:
+        """Rewrite only the dates ``upserts`` touches: old rows of those dates without the
+        upserted keys, plus the upserts. Returns the new folders per date."""
+        days = sorted(r[0].isoformat() for r in upserts.select(F.to_date(_HOUR)).distinct().collect())
+        if not days:
+            return {}
+        old = self._read_state(
+            {k: v for k, v in manifest.items() if k[1] in set(days)}, table, empty
+        )
+        keys = upserts.select(F.col("machine_id").alias("_m"), F.col(_HOUR).alias("_k"))
+        kept = old.join(keys, _same_machine(old, keys) & (old[_HOUR] == keys["_k"]), "left_anti")
+        merged = kept.unionByName(upserts.select(*empty.columns)).withColumn("state_day", F.to_date(_HOUR))
+        folder = self.state.write(run, table, merged, partition_by=["state_day"])
+        return {(table, day): f"{folder}/state_day={day}" for day in days}
+
     @staticmethod
     def _affected_ranges(new: DataFrame, old_summary: DataFrame) -> DataFrame:
         """Per machine of the batch: first affected hour ``_h0`` and last ``_h1`` (null: to the end)."""
