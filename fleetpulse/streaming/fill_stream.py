@@ -17,23 +17,32 @@ partitions the machines across executors and checkpoints the state.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
 from ..plans.telemetry import CLEANED_COLUMNS, timed_readings
 from ..sources.schemas import CHANNELS, TELEMETRY_SCHEMA
 from .hourly_stream import telemetry_stream
 
-OUTPUT_SCHEMA = StructType([TELEMETRY_SCHEMA[c] for c in CLEANED_COLUMNS])
+# Decimal columns cross into pandas as their exact unscaled integers (all
+# fit in 53 bits, so a float64 column holds them exactly) and are turned back
+# into decimals by Spark afterwards: Python Decimal objects would be slow.
+_DECIMALS = {f.name: f.dataType for f in TELEMETRY_SCHEMA.fields if isinstance(f.dataType, DecimalType)}
+_SCALED = ("rul_hours", *CHANNELS)
 
-# Per channel: time of the last valid value (epoch microseconds) and the value as exact text.
+OUTPUT_SCHEMA = StructType(
+    [StructField(c, LongType()) if c in _SCALED else TELEMETRY_SCHEMA[c] for c in CLEANED_COLUMNS]
+)
+
+# Per channel: time of the last valid value (epoch microseconds) and its unscaled value.
 STATE_SCHEMA = StructType(
-    [f for c in CHANNELS for f in (StructField(f"{c}_t", LongType()), StructField(f"{c}_v", StringType()))]
+    [f for c in CHANNELS for f in (StructField(f"{c}_t", LongType()), StructField(f"{c}_v", LongType()))]
 )
 
 
@@ -44,34 +53,31 @@ def machine_filler(channels: tuple[str, ...] = CHANNELS, columns: tuple[str, ...
     workers by value and needs no package installed there.
     """
 
-    def micros(ts: pd.Series) -> pd.Series:
-        return ts.astype("datetime64[us]").astype("int64")
-
     def fill_machine(
         key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches), ignore_index=True)
         saved = state.get if state.exists else tuple([None] * (2 * len(channels)))
         rows = rows.sort_values("timestamp", kind="stable").reset_index(drop=True)
-        times = micros(rows["timestamp"])
-        probe = pd.DataFrame({"t": times, "_row": range(len(rows))})
+        times = rows["timestamp"].astype("datetime64[us]").astype("int64").to_numpy()
+        probe = pd.DataFrame({"t": times})
         new_state: list = []
         for i, c in enumerate(channels):
             seed_t, seed_v = saved[2 * i], saved[2 * i + 1]
-            valid = rows[c].notna()
-            candidates = pd.DataFrame({"t": times[valid], "v": rows.loc[valid, c]})
+            values = rows[c].astype("float64").to_numpy()
+            valid = ~np.isnan(values)
+            candidates = pd.DataFrame({"t": times[valid], "v": values[valid]})
             if seed_t is not None:
-                seed = pd.DataFrame({"t": [seed_t], "v": [Decimal(seed_v)]})
+                seed = pd.DataFrame({"t": np.array([seed_t], dtype="int64"), "v": [float(seed_v)]})
                 candidates = pd.concat([candidates, seed], ignore_index=True)
-            # Largest value at each time with a valid reading.
+            # Largest value at each time with a valid reading, then the latest such time.
             best = candidates.groupby("t", sort=True)["v"].max().reset_index()
             if len(best):
-                joined = pd.merge_asof(probe, best, on="t", direction="backward")
-                filled = joined.sort_values("_row")["v"].to_numpy()
-                fallback = Decimal(seed_v) if seed_v is not None else None
-                rows[c] = [fallback if (v is None or v != v) else v for v in filled]
-                last = best.iloc[-1]
-                new_state += [int(last["t"]), str(last["v"])]
+                filled = pd.merge_asof(probe, best, on="t", direction="backward")["v"].to_numpy()
+                if seed_v is not None:
+                    filled = np.where(np.isnan(filled), float(seed_v), filled)
+                rows[c] = filled
+                new_state += [int(best["t"].iloc[-1]), int(best["v"].iloc[-1])]
             else:
                 new_state += [None, None]
         state.update(tuple(new_state))
@@ -82,16 +88,24 @@ def machine_filler(channels: tuple[str, ...] = CHANNELS, columns: tuple[str, ...
 
 def forward_fill_stream(stream: DataFrame) -> DataFrame:
     """The filled readings of a telemetry stream, one output row per timed reading."""
-    return (
-        timed_readings(stream)
-        .groupBy("machine_id")
-        .applyInPandasWithState(
-            machine_filler(),
-            outputStructType=OUTPUT_SCHEMA,
-            stateStructType=STATE_SCHEMA,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
+    unscaled = timed_readings(stream).select(
+        *[
+            (F.col(c) * F.lit(10 ** _DECIMALS[c].scale)).cast("long").alias(c) if c in _SCALED else F.col(c)
+            for c in stream.columns
+        ]
+    )
+    filled = unscaled.groupBy("machine_id").applyInPandasWithState(
+        machine_filler(),
+        outputStructType=OUTPUT_SCHEMA,
+        stateStructType=STATE_SCHEMA,
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    return filled.select(
+        *[
+            (F.col(c) / F.lit(10 ** _DECIMALS[c].scale)).cast(_DECIMALS[c]).alias(c) if c in _SCALED else F.col(c)
+            for c in CLEANED_COLUMNS
+        ]
     )
 
 
