@@ -115,3 +115,45 @@ def test_strict_audit_raises_on_violations(spark, sf01):
     assert audit.count() == 22
     with pytest.raises(ValueError):
         quality.assert_no_violations(audit)
+
+
+def test_quartiles_are_data_values_within_the_rank_error(spark, sf01):
+    from fleetpulse.plans.health import rul_distribution_quantiles
+
+    tel = FleetTables.read(spark, sf01).telemetry
+    got = {r.machine_id: r for r in rul_distribution_quantiles(tel).collect()}
+    rows = (
+        tel.where(F.col("timestamp").isNotNull() & F.col("machine_id").isNotNull() & F.col("rul_hours").isNotNull())
+        .select("machine_id", "rul_hours")
+        .collect()
+    )
+    values: dict[str, list] = {}
+    for r in rows:
+        values.setdefault(r.machine_id, []).append(r.rul_hours)
+    assert set(got) == set(values)
+    for machine, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        row = got[machine]
+        assert row.readings == n
+        quartiles = [row.rul_p25, row.rul_p50, row.rul_p75]
+        assert quartiles == sorted(quartiles)
+        for q, v in zip((0.25, 0.5, 0.75), quartiles):
+            first = vals.index(v) + 1
+            last = n - vals[::-1].index(v)
+            closest = min(max(q * n, first), last)
+            assert abs(closest - q * n) <= 0.01 * n + 1
+
+
+def test_preview_shows_a_few_rows_of_every_table(spark, sf01):
+    import json
+
+    from fleetpulse.plans.profiling import table_preview
+
+    rows = table_preview(FleetTables.read(spark, sf01)).collect()
+    per_table: dict[str, int] = {}
+    for r in rows:
+        per_table[r.table_name] = per_table.get(r.table_name, 0) + 1
+        assert isinstance(json.loads(r.row_json), dict)
+    assert set(per_table) == {"equipment_master", "sensor_telemetry", "failure_labels", "maintenance_log"}
+    assert all(1 <= n <= 5 for n in per_table.values())
