@@ -81,10 +81,6 @@ class FileStore:
             return []
         return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
-    def mkdirs(self, folder: str) -> None:
-        fs, p = self._path(folder)
-        fs.mkdirs(p)
-
 
 def latest_version(spark: SparkSession, table_root: str) -> str | None:
     names = [n for n in FileStore(spark).list_names(f"{table_root}/_commits") if not n.startswith(".")]
