@@ -99,6 +99,13 @@ class HourlyRefresh:
         manifest = self._manifest(runs[-1] if runs else None)
         return self._read_state(manifest, "hourly", self._empty_hourly())
 
+    def changes(self, batch_id: str) -> DataFrame:
+        """The hourly rows a committed batch inserted or replaced: what it emitted."""
+        for run in self._committed_runs():
+            if self._batch_of(run) == batch_id:
+                return self.state.read("changes", run).select(*HOURLY_COLUMNS)
+        raise KeyError(f"batch {batch_id} is not applied")
+
     def _empty_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], TELEMETRY_SCHEMA)
 

@@ -110,3 +110,17 @@ def test_fill_stream_matches_batch_fill_for_in_order_arrivals(spark, tmp_path):
     q.awaitTermination()
     streamed = spark.read.parquet(f"{work}/out").select(*CLEANED_COLUMNS)
     assert _same(streamed, telemetry_cleaned(tel))
+
+
+def test_each_batch_emits_only_the_hours_it_changed(spark, tmp_path):
+    tel = _readings(spark, seed=21, n=300)
+    morning, evening = tel.where(F.hour("timestamp") < 12), tel.where(F.hour("timestamp") >= 12)
+    refresh = HourlyRefresh(spark, str(tmp_path / "t"))
+    refresh.apply(morning, "am")
+    refresh.apply(evening, "pm")
+    first = refresh.changes("am")
+    assert _same(first, telemetry_hourly(morning))
+    # The evening batch may refill hours after its first reading only.
+    emitted = refresh.changes("pm")
+    assert emitted.where(F.hour("hour_timestamp") < 12).count() == 0
+    assert emitted.count() > 0
