@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numeric import dec
-from ..functions.sqltext import sql_mean
+from ..functions.sqltext import sql_mean, sql_rounded_quotient
 from ..operators.keys import greatest_per_machine, registered_machines
 from ..operators.ordering import sequence_numbers
 from ..sources.tables import FleetTables
@@ -94,6 +94,65 @@ def machine_scorecard(
     )
 
 
+# Longest degradation the failure records document, used when an event has no start.
+DEFAULT_DEGRADATION_DAYS = 14
+_MICROS_PER_HOUR = 3_600_000_000
+
+
+def failure_warning_lead(tel: DataFrame, fail: DataFrame, degradation_days: int = DEFAULT_DEGRADATION_DAYS) -> DataFrame:
+    """How many hours before each failure day the telemetry first flagged its machine.
+
+    One row per failure event with a machine and a date (copies of an event
+    collapse). The window runs from the event's degradation start (or
+    ``degradation_days`` before the failure when it has none) to the end of
+    the failure day; ``first_anomaly`` is the earliest reading of the machine
+    in it with ``is_anomaly = 1`` and ``lead_hours`` the hours from it to the
+    start of the failure day (negative when the first flag comes on that
+    day). Both null, and ``anomalous_readings`` 0, when nothing was flagged.
+
+    Readings are first reduced to one row per machine and day, so the range
+    join with the failures touches a few days per event instead of readings.
+    """
+    flagged_days = (
+        tel.where(F.col("timestamp").isNotNull() & F.col("machine_id").isNotNull() & (F.col("is_anomaly") == 1))
+        .groupBy("machine_id", F.col("timestamp").cast("date").alias("_day"))
+        .agg(F.min("timestamp").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    )
+    events = (
+        fail.where(F.col("machine_id").isNotNull() & F.col("failure_timestamp").isNotNull())
+        .select(
+            "failure_event_id",
+            F.col("machine_id").alias("_m"),
+            "failure_mode",
+            F.col("failure_timestamp").alias("failure_date"),
+            F.coalesce(
+                "degradation_start_timestamp", F.date_sub("failure_timestamp", degradation_days)
+            ).alias("_from"),
+        )
+        .dropDuplicates(["failure_event_id"])
+    )
+    in_window = (
+        (events["_m"] == flagged_days["machine_id"])
+        & (flagged_days["_day"] >= events["_from"])
+        & (flagged_days["_day"] <= events["failure_date"])
+    )
+    joined = events.join(flagged_days, in_window, "left")
+    per_event = joined.groupBy("failure_event_id", "_m", "failure_mode", "failure_date").agg(
+        F.min("_first").alias("first_anomaly"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("anomalous_readings"),
+    )
+    micros = F.timestamp_diff("MICROSECOND", F.col("first_anomaly"), F.col("failure_date").cast("timestamp_ntz"))
+    return per_event.select(
+        "failure_event_id",
+        F.col("_m").alias("machine_id"),
+        "failure_mode",
+        "failure_date",
+        "first_anomaly",
+        "anomalous_readings",
+        F.round(micros.cast(dec(20, 0)) / F.lit(_MICROS_PER_HOUR), 2).cast(dec(10, 2)).alias("lead_hours"),
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -107,6 +166,11 @@ def run_machine_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     return machine_scorecard(timed_readings(t.telemetry), t.failures, t.maintenance, t.equipment)
 
 
+def run_failure_warning_lead(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = FleetTables.read(spark, source_dir)
+    return failure_warning_lead(t.telemetry, t.failures)
+
+
 # ---------------------------------------------------------------- SQL restatements
 
 _PER_MACHINE = f"""
@@ -148,3 +212,26 @@ SELECT e.machine_id, e.fluid_type, e.maintenance_priority,
 FROM e LEFT JOIN t ON t.machine_id = e.machine_id LEFT JOIN f ON f.machine_id = e.machine_id
 LEFT JOIN m ON m.machine_id = e.machine_id
 """
+
+FAILURE_WARNING_LEAD_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT ON (failure_event_id) failure_event_id, machine_id, failure_mode,
+         failure_timestamp AS failure_date,
+         coalesce(degradation_start_timestamp, failure_timestamp - INTERVAL 14 DAY) AS window_start
+  FROM failure_labels WHERE machine_id IS NOT NULL AND failure_timestamp IS NOT NULL
+),
+a AS (SELECT machine_id, timestamp FROM sensor_telemetry
+      WHERE timestamp IS NOT NULL AND machine_id IS NOT NULL AND is_anomaly = 1),
+g AS (
+  SELECT f.failure_event_id, f.machine_id, f.failure_mode, f.failure_date,
+         min(a.timestamp) AS first_anomaly, CAST(count(a.timestamp) AS BIGINT) AS anomalous_readings
+  FROM f LEFT JOIN a ON a.machine_id = f.machine_id
+     AND CAST(a.timestamp AS DATE) >= CAST(f.window_start AS DATE)
+     AND CAST(a.timestamp AS DATE) <= f.failure_date
+  GROUP BY 1, 2, 3, 4
+)
+SELECT failure_event_id, machine_id, failure_mode, failure_date, first_anomaly, anomalous_readings,
+       {sql_rounded_quotient("epoch_us(CAST(failure_date AS TIMESTAMP)) - epoch_us(first_anomaly)", "3600000000", 2, 10)}
+         AS lead_hours
+FROM g
+"""

@@ -85,3 +85,14 @@ def test_telemetry_ids_ignore_order_and_split(spark, sf001):
 
 def test_test_data_folder_is_configured():
     assert os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+
+
+def test_views_answer_sql(spark, sf001):
+    from fleetpulse.plans.views import register_views
+
+    register_views(FleetTables.read(spark, sf001))
+    register_views(FleetTables.read(spark, sf001))
+    hourly = spark.sql("SELECT count(*) AS n, sum(reading_count) AS r FROM sensor_telemetry_hourly").first()
+    cleaned = spark.sql("SELECT count(*) AS n FROM sensor_telemetry_cleaned").first()
+    assert hourly.r == cleaned.n
+    assert spark.sql("SELECT count(*) FROM equipment_master").first()[0] > 0
