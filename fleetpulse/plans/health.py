@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import dec, exact_mean, ratio_of_counts, ratio_of_decimals
 from ..functions.sqltext import sql_mean, sql_rounded_quotient
-from ..functions.timebuckets import day_start
+from ..functions.timebuckets import day_start, hour_start
 from ..operators.keys import attach, greatest_per_machine, registered_machines
 from ..operators.ordering import small_rank
 from ..sources.schemas import EQUIPMENT, FAILURES, TELEMETRY
@@ -103,17 +103,26 @@ def anomalies_by_shift(clean: DataFrame) -> DataFrame:
     return per_shift.withColumn("anomaly_share", ratio_of_counts(F.col("anomalies"), everything))
 
 
-def pressure_temperature_trend(clean: DataFrame) -> DataFrame:
-    """Fleet mean filled pressure and oil temperature per calendar day."""
-    return clean.groupBy(day_start("timestamp").alias("period_start")).agg(
+def period_start(grain: str) -> Column:
+    """Start of the reading's wall-clock period: ``"day"`` or ``"hour"``."""
+    if grain == "day":
+        return day_start("timestamp")
+    if grain == "hour":
+        return hour_start("timestamp")
+    raise ValueError(f"unknown grain {grain!r}; use 'day' or 'hour'")
+
+
+def pressure_temperature_trend(clean: DataFrame, grain: str = "day") -> DataFrame:
+    """Fleet mean filled pressure and oil temperature per calendar day (or hour)."""
+    return clean.groupBy(period_start(grain).alias("period_start")).agg(
         exact_mean("pressure_bar", 2, 10).alias("avg_pressure"),
         exact_mean("temp_celsius", 2, 8).alias("avg_temp"),
     )
 
 
-def anomaly_rate_trend(clean: DataFrame) -> DataFrame:
-    """Fleet share of anomalous readings per calendar day."""
-    return clean.groupBy(day_start("timestamp").alias("period_start")).agg(
+def anomaly_rate_trend(clean: DataFrame, grain: str = "day") -> DataFrame:
+    """Fleet share of anomalous readings per calendar day (or hour)."""
+    return clean.groupBy(period_start(grain).alias("period_start")).agg(
         anomaly_rate().alias("anomaly_rate")
     )
 

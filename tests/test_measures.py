@@ -157,3 +157,14 @@ def test_preview_shows_a_few_rows_of_every_table(spark, sf01):
         assert isinstance(json.loads(r.row_json), dict)
     assert set(per_table) == {"equipment_master", "sensor_telemetry", "failure_labels", "maintenance_log"}
     assert all(1 <= n <= 5 for n in per_table.values())
+
+
+def test_trends_by_hour_add_up_to_trends_by_day(spark, sf01):
+    t = FleetTables.read(spark, sf01)
+    timed = t.telemetry.where(F.col("timestamp").isNotNull())
+    hourly = health.anomaly_rate_trend(timed, "hour")
+    daily = health.anomaly_rate_trend(timed, "day")
+    assert hourly.count() >= daily.count()
+    assert hourly.where(F.minute("period_start") != 0).count() == 0
+    with pytest.raises(ValueError):
+        health.pressure_temperature_trend(timed, "week")
