@@ -7,4 +7,4 @@ and cost measures a maintenance dashboard shows. Every job is a DataFrame
 plan, so the same code runs on a laptop or on a cluster.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -55,7 +55,12 @@ def _same_machine(left: DataFrame, right: DataFrame, right_col: str = "_m") -> C
 
 
 class HourlyRefresh:
-    """An incrementally maintained hourly table under ``root``."""
+    """An incrementally maintained hourly table under ``root``.
+
+    One writer applies batches at a time (a stream's ``foreachBatch`` or a
+    scheduled job); readers may read :meth:`hourly` at any time and see the
+    table as of the last committed batch.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
