@@ -84,7 +84,7 @@ def test_rows_without_timestamp_are_left_out(spark):
 
 
 def _brute_force(rows):
-    """Reference fill by direct search over all earlier rows."""
+    """Brute-force fill by direct search over all earlier rows."""
     out = {}
     for r in rows:
         same = [o for o in rows if o["machine_id"] == r["machine_id"] and o["t"] <= r["t"] and o["v"] is not None]
