@@ -9,7 +9,8 @@ Each batch is applied exactly once. Applying a batch:
    in which every channel already had a valid value (a fill never reaches
    past it), or to the end of the machine's data;
 3. recomputes those hours from the received readings, seeding the fill with
-   each channel's last valid value before the range, taken from a small
+   each channel's last valid value before the range: from a per-machine
+   latest-value state when the batch arrives in order, else from a small
    per-(machine, hour) summary kept as state instead of the full history;
 4. upserts only the hourly rows whose values changed and commits the new
    hourly table and summary together with the batch id.
@@ -143,19 +144,19 @@ class HourlyRefresh:
         )
         new = spark.read.parquet(new_path).select(*cols)
         manifest = self._manifest(runs[-1] if runs else None)
-        old_summary = self._read_state(manifest, "summary", self._empty_summary())
-
-        # One row per machine of the batch, used four times below: written once.
-        ranges = spark.read.parquet(self.state.write(run, "ranges", self._affected_ranges(new, old_summary)))
-        first_hour = ranges.agg(F.min("_h0")).first()[0]
-        if first_hour is None:  # a batch without timed readings changes nothing
+        first_reading = new.agg(F.min("timestamp")).first()[0]
+        if first_reading is None:  # a batch without timed readings changes nothing
             self.state.write(run, "manifest", self._manifest_frame(manifest))
             self.state.commit(run)
             return True
-        since = first_hour.date()
-
-        # Only dates from the batch's first affected hour on can change; older
-        # date partitions of the received readings are pruned.
+        # Nothing before the day of the batch's first reading can change, and
+        # the fills that end a machine's affected range lie after it: older
+        # date partitions of the state and of the received readings are pruned.
+        since = first_reading.date()
+        recent_summary = self._read_state(manifest, "summary", self._empty_summary(), since=since.isoformat())
+
+        # One row per machine of the batch, used several times below: written once.
+        ranges = spark.read.parquet(self.state.write(run, "ranges", self._affected_ranges(new, recent_summary)))
         paths = [self.received.completed(self._batch_of(r))["rows"] for r in runs] + [new_path]
         received = reduce(
             DataFrame.unionByName,
@@ -171,7 +172,8 @@ class HourlyRefresh:
         old_hourly = self._read_state(manifest, "hourly", self._empty_hourly(), since=since.isoformat())
         hour_in_range = (F.col(_HOUR) >= F.col("_h0")) & (F.col("_h1").isNull() | (F.col(_HOUR) <= F.col("_h1")))
         old_in_range = old_hourly.join(ranges, _same_machine(old_hourly, ranges) & hour_in_range, "left_semi")
-        recomputed = self._recompute(rows, old_summary, ranges)
+        old_latest = self._read_state(manifest, "latest", self._empty_latest())
+        recomputed = self._recompute(rows, self._carry(manifest, ranges, old_latest))
         unchanged = reduce(lambda x, y: x & y, [recomputed[c].eqNullSafe(old_in_range[c]) for c in HOURLY_COLUMNS])
         changed = recomputed.join(old_in_range, unchanged, "left_anti")
         changes = spark.read.parquet(self.state.write(run, "changes", changed))
@@ -180,10 +182,42 @@ class HourlyRefresh:
         updated = dict(manifest)
         updated.update(self._merge_dates(run, "hourly", manifest, changes, self._empty_hourly()))
         updated.update(self._merge_dates(run, "summary", manifest, fresh_summary, self._empty_summary()))
+        latest = old_latest.unionByName(self._latest_of(new)).groupBy("machine_id").agg(
+            *[F.max(c).alias(c) for c in CHANNELS]
+        )
+        updated[("latest", "all")] = self.state.write(run, "latest", latest)
         self.state.write(run, "manifest", self._manifest_frame(updated))
         self.state.commit(run)
         return True
 
+    @staticmethod
+    def _latest_of(rows: DataFrame) -> DataFrame:
+        """Per machine: each channel's latest valid (time, largest value)."""
+        return rows.groupBy("machine_id").agg(*[_latest(c).alias(c) for c in CHANNELS])
+
+    def _empty_latest(self) -> DataFrame:
+        return self._latest_of(self._empty_rows())
+
+    def _carry(self, manifest: dict, ranges: DataFrame, old_latest: DataFrame) -> DataFrame:
+        """Per machine of the batch: each channel's last valid value before its first affected hour.
+
+        A machine whose latest valid values all predate that hour (readings
+        arriving in order) takes them from the per-machine latest state; only
+        machines receiving late readings search the per-hour summary history.
+        """
+        joined = ranges.join(old_latest, _same_machine(old_latest, ranges), "left")
+        in_order = reduce(
+            lambda a, b: a & b, [F.col(c).isNull() | (F.col(c)["t"] < F.col("_h0")) for c in CHANNELS]
+        )
+        fast = joined.where(in_order).select(F.col("_m").alias("machine_id"), *CHANNELS)
+        late = joined.where(~in_order).select("_m", "_h0", "_h1")
+        if late.limit(1).count() == 0:
+            return fast
+        history = self._read_state(manifest, "summary", self._empty_summary())
+        before = history.join(late, _same_machine(history, late), "inner").where(F.col(_HOUR) < F.col("_h0"))
+        slow = before.groupBy("machine_id").agg(*[F.max(c).alias(c) for c in CHANNELS])
+        return fast.unionByName(slow)
+
     def _manifest_frame(self, manifest: dict[tuple[str, str], str]) -> DataFrame:
         rows = [(t, day, p) for (t, day), p in sorted(manifest.items())]
         return self.spark.createDataFrame(rows, "table string, day string, path string")
@@ -226,12 +260,8 @@ class HourlyRefresh:
         )
 
     @staticmethod
-    def _recompute(rows: DataFrame, old_summary: DataFrame, ranges: DataFrame) -> DataFrame:
-        """Hourly rows of the affected ranges, filled with carry-in from earlier hours."""
-        before = old_summary.join(ranges, _same_machine(old_summary, ranges), "inner").where(
-            F.col(_HOUR) < F.col("_h0")
-        )
-        carry = before.groupBy("machine_id").agg(*[F.max(c).alias(c) for c in CHANNELS])
+    def _recompute(rows: DataFrame, carry: DataFrame) -> DataFrame:
+        """Hourly rows of the affected ranges, filled with ``carry`` as the values before them."""
         # One seed reading per channel at the time of its last valid value.
         seeds = carry.select(
             "machine_id",
