@@ -174,6 +174,67 @@ def target_scorecard(
     )
 
 
+LOOKBACK_DAYS = 30
+
+
+def maintenance_before_failure(maint: DataFrame, fail: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The maintenance a machine received in the days before each of its failures.
+
+    One row per failure event with a machine and a date (copies of an event
+    collapse). Actions count when their machine matches exactly and they fall
+    on one of the ``lookback_days`` days before the failure day; repeats
+    count as given. ``days_since_preventive`` is the number of days from the
+    latest preventive action in that window to the failure day, null without
+    one; ``maintenance_cost`` sums the non-null costs, 0 without any.
+
+    The log is reduced to one row per machine and day before the range join
+    with the failures, so each event meets at most ``lookback_days`` rows.
+    """
+    per_day = (
+        maint.where(F.col("machine_id").isNotNull() & F.col("action_timestamp").isNotNull())
+        .groupBy("machine_id", F.col("action_timestamp").cast("date").alias("_day"))
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.count_if(_is("action_type", "Preventive")).alias("_prev"),
+            F.count_if(_is("action_type", REACTIVE_TYPE)).alias("_react"),
+            F.sum("cost_usd").alias("_cost"),
+        )
+    )
+    events = (
+        fail.where(F.col("machine_id").isNotNull() & F.col("failure_timestamp").isNotNull())
+        .select(
+            "failure_event_id",
+            F.col("machine_id").alias("_m"),
+            "failure_mode",
+            F.col("failure_timestamp").alias("failure_date"),
+        )
+        .dropDuplicates(["failure_event_id"])
+    )
+    in_window = (
+        (events["_m"] == per_day["machine_id"])
+        & (per_day["_day"] >= F.date_sub(events["failure_date"], lookback_days))
+        & (per_day["_day"] < events["failure_date"])
+    )
+    grouped = events.join(per_day, in_window, "left").groupBy("failure_event_id", "_m", "failure_mode", "failure_date")
+    return grouped.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("actions"),
+        F.coalesce(F.sum("_prev"), F.lit(0)).cast("bigint").alias("preventive_actions"),
+        F.coalesce(F.sum("_react"), F.lit(0)).cast("bigint").alias("reactive_actions"),
+        F.coalesce(F.sum("_cost"), F.lit(0)).cast(dec(20, 2)).alias("maintenance_cost"),
+        F.max(F.when(F.col("_prev") > 0, F.col("_day"))).alias("_last_preventive"),
+    ).select(
+        "failure_event_id",
+        F.col("_m").alias("machine_id"),
+        "failure_mode",
+        "failure_date",
+        "actions",
+        "preventive_actions",
+        "reactive_actions",
+        "maintenance_cost",
+        F.datediff("failure_date", "_last_preventive").alias("days_since_preventive"),
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -219,6 +280,10 @@ def run_target_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     return target_scorecard(read_table(spark, source_dir, FAILURES), _maint(spark, source_dir))
 
 
+def run_maintenance_before_failure(spark: SparkSession, source_dir: str) -> DataFrame:
+    return maintenance_before_failure(_maint(spark, source_dir), read_table(spark, source_dir, FAILURES))
+
+
 # ---------------------------------------------------------------- SQL restatements
 
 _MACHINES = "(SELECT DISTINCT machine_id FROM equipment_master)"
@@ -296,3 +361,21 @@ SELECT f.n AS unplanned_failure_baseline, f.avg_down AS avg_downtime_hours,
        CAST(r.ratio - 0.20 AS DECIMAL(6,4)) AS reactive_gap, CAST(NULL AS DECIMAL(5,4)) AS safety_stock_target
 FROM f, r
 """
+
+MAINTENANCE_BEFORE_FAILURE_SQL = """
+WITH f AS (
+  SELECT DISTINCT ON (failure_event_id) failure_event_id, machine_id, failure_mode, failure_timestamp AS failure_date
+  FROM failure_labels WHERE machine_id IS NOT NULL AND failure_timestamp IS NOT NULL
+),
+m AS (SELECT machine_id, CAST(action_timestamp AS DATE) AS day, action_type, cost_usd
+      FROM maintenance_log WHERE machine_id IS NOT NULL AND action_timestamp IS NOT NULL)
+SELECT f.failure_event_id, f.machine_id, f.failure_mode, f.failure_date,
+       CAST(count(m.day) AS BIGINT) AS actions,
+       CAST(count(m.day) FILTER (WHERE m.action_type = 'Preventive') AS BIGINT) AS preventive_actions,
+       CAST(count(m.day) FILTER (WHERE m.action_type = 'Reactive') AS BIGINT) AS reactive_actions,
+       CAST(coalesce(sum(m.cost_usd), 0) AS DECIMAL(20,2)) AS maintenance_cost,
+       CAST(f.failure_date - max(m.day) FILTER (WHERE m.action_type = 'Preventive') AS INTEGER) AS days_since_preventive
+FROM f LEFT JOIN m ON m.machine_id = f.machine_id
+   AND m.day >= f.failure_date - INTERVAL 30 DAY AND m.day < f.failure_date
+GROUP BY f.failure_event_id, f.machine_id, f.failure_mode, f.failure_date
+"""
