@@ -168,3 +168,58 @@ def test_trends_by_hour_add_up_to_trends_by_day(spark, sf01):
     assert hourly.where(F.minute("period_start") != 0).count() == 0
     with pytest.raises(ValueError):
         health.pressure_temperature_trend(timed, "week")
+
+
+def test_warning_lead_uses_the_degradation_window(spark):
+    tel = telemetry(
+        spark,
+        [
+            {"timestamp": "2024-01-01 06:00:00", "machine_id": "A", "is_anomaly": 1},  # before the window
+            {"timestamp": "2024-01-05 12:00:00", "machine_id": "A", "is_anomaly": 1},
+            {"timestamp": "2024-01-06 00:00:00", "machine_id": "A", "is_anomaly": 0},
+            {"timestamp": "2024-01-10 23:00:00", "machine_id": "A", "is_anomaly": 1},
+            {"timestamp": "2024-01-09 00:00:00", "machine_id": "B", "is_anomaly": 1},
+        ],
+    )
+    fail = failures(
+        spark,
+        [
+            ("F1", "A", date(2024, 1, 10), "pump_wear", date(2024, 1, 5), 100, 5),
+            ("F1", "A", date(2024, 1, 10), "pump_wear", date(2024, 1, 5), 100, 5),
+            ("F2", "B", date(2024, 1, 10), "valve_leakage", None, 100, 5),
+            ("F3", "C", date(2024, 1, 10), "valve_leakage", None, 100, 5),
+        ],
+    )
+    got = {r.failure_event_id: r for r in findings.failure_warning_lead(tel, fail).collect()}
+    assert set(got) == {"F1", "F2", "F3"}
+    assert got["F1"].first_anomaly == datetime(2024, 1, 5, 12) and got["F1"].anomalous_readings == 2
+    assert got["F1"].lead_hours == Decimal("108.00")
+    assert got["F2"].lead_hours == Decimal("24.00")
+    assert got["F3"].first_anomaly is None and got["F3"].anomalous_readings == 0 and got["F3"].lead_hours is None
+
+
+def test_maintenance_before_failure_counts_the_lookback_days_only(spark):
+    log = maintenance(
+        spark,
+        [
+            ("M1", "A", datetime(2023, 12, 10, 9), "Preventive", "Seal", "T", 10),  # 31 days before: outside
+            ("M2", "A", datetime(2023, 12, 11, 9), "Preventive", "Seal", "T", 20),
+            ("M3", "A", datetime(2024, 1, 5, 9), "Reactive", "Valve", "T", None),
+            ("M3", "A", datetime(2024, 1, 5, 9), "Reactive", "Valve", "T", None),
+            ("M4", "A", datetime(2024, 1, 10, 9), "Preventive", "Oil", "T", 40),  # the failure day: outside
+            ("M5", "a", datetime(2024, 1, 5, 9), "Preventive", "Oil", "T", 40),
+        ],
+    )
+    fail = failures(
+        spark,
+        [
+            ("F1", "A", date(2024, 1, 10), "pump_wear", None, 100, 5),
+            ("F2", "B", date(2024, 1, 10), "pump_wear", None, 100, 5),
+        ],
+    )
+    got = {r.failure_event_id: r for r in maint_plan.maintenance_before_failure(log, fail).collect()}
+    a = got["F1"]
+    assert (a.actions, a.preventive_actions, a.reactive_actions) == (3, 1, 2)
+    assert a.maintenance_cost == Decimal("20.00") and a.days_since_preventive == 30
+    b = got["F2"]
+    assert (b.actions, b.maintenance_cost, b.days_since_preventive) == (0, Decimal("0.00"), None)
