@@ -1,4 +1,4 @@
-"""Small telemetry and fleet tables built in the tests, with the declared schemas."""
+"""Small made-up telemetry and fleet tables built in the tests, with the declared schemas."""
 
 from __future__ import annotations
 

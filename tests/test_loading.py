@@ -11,6 +11,7 @@ from fleetpulse.sources.tables import FleetTables, load_csv
 
 
 def test_csv_load_rounds_to_declared_scale_and_rejects_overflow(spark, tmp_path):
+    # Made-up failure records for the test; the second holds an overflowing downtime.
     good = tmp_path / "good.csv"
     good.write_text(
         "failure_event_id,machine_id,failure_timestamp,failure_mode,degradation_start_timestamp,repair_cost_usd,downtime_hours\n"
@@ -28,6 +29,7 @@ def test_csv_load_rounds_to_declared_scale_and_rejects_overflow(spark, tmp_path)
 
 
 def test_csv_keeps_the_none_text(spark, tmp_path):
+    # A made-up maintenance record for the test.
     path = tmp_path / "m.csv"
     path.write_text(
         "maintenance_id,machine_id,action_timestamp,action_type,component_replaced,technician_id,cost_usd\n"
