@@ -137,22 +137,16 @@ def rul_per_machine(clean: DataFrame, equip: DataFrame) -> DataFrame:
     return attach(registered_machines(equip), per)
 
 
-def sensor_drift_by_rul(
-    clean: DataFrame,
-    channels: tuple[str, ...] = DRIFT_CHANNELS,
-    bucket_hours: int = DRIFT_BUCKET_HOURS,
-) -> DataFrame:
-    """Channel means per remaining-useful-life bucket against the channel's healthy level.
+def _drift(clean: DataFrame, keys: list[str], channels: tuple[str, ...], bucket_hours: int) -> DataFrame:
+    """Per ``keys``, channel and RUL bucket: readings, mean, healthy baseline and deviation.
 
-    ``baseline`` is the channel's mean over readings with ``is_anomaly = 0``
-    (RUL or not); ``deviation`` compares the rounded bucket mean with the
-    rounded baseline. One scan groups by bucket with per-channel sums; the
-    small per-bucket table is then unpivoted, so the readings are never
-    multiplied by the number of channels.
+    One scan groups by (keys, bucket) with per-channel sums; the much smaller
+    per-bucket table is then unpivoted, so the readings are never multiplied
+    by the number of channels. Baselines are summed from the same table.
     """
     rul_bucket = (F.floor(F.col("rul_hours") / bucket_hours) * bucket_hours).cast("int")
     healthy = F.col("is_anomaly") == 0
-    per_bucket = clean.groupBy(rul_bucket.alias("rul_bucket")).agg(
+    per_bucket = clean.groupBy(*keys, rul_bucket.alias("rul_bucket")).agg(
         *[
             agg
             for c in channels
@@ -165,6 +159,7 @@ def sensor_drift_by_rul(
         ]
     )
     long = per_bucket.select(
+        *keys,
         "rul_bucket",
         F.inline(
             F.array(
@@ -181,20 +176,24 @@ def sensor_drift_by_rul(
             )
         ),
     )
-    # One row per channel: bounded by the channel list, so broadcast is safe.
-    baselines = long.groupBy("channel").agg(
+    baselines = long.groupBy(*keys, "channel").agg(
         F.round(F.try_divide(F.sum("base_total").cast(dec(24, 4)), F.sum("base_n")), 2)
         .cast(dec(10, 2))
         .alias("baseline")
     )
+    if not keys:
+        # One row per channel: bounded by the channel list, so broadcast is safe.
+        baselines = F.broadcast(baselines)
     buckets = long.where(F.col("rul_bucket").isNotNull() & (F.col("n") > 0)).select(
+        *keys,
         "channel",
         "rul_bucket",
         F.col("n").alias("readings"),
         F.round(F.try_divide(F.col("total"), F.col("n")), 2).cast(dec(10, 2)).alias("avg_value"),
     )
-    drift = buckets.join(F.broadcast(baselines), "channel")
+    drift = buckets.join(baselines, [*keys, "channel"])
     return drift.select(
+        *keys,
         "channel",
         "rul_bucket",
         "readings",
@@ -209,6 +208,34 @@ def sensor_drift_by_rul(
     )
 
 
+def sensor_drift_by_rul(
+    clean: DataFrame,
+    channels: tuple[str, ...] = DRIFT_CHANNELS,
+    bucket_hours: int = DRIFT_BUCKET_HOURS,
+) -> DataFrame:
+    """Channel means per remaining-useful-life bucket against the channel's healthy level.
+
+    ``baseline`` is the channel's mean over readings with ``is_anomaly = 0``
+    (RUL or not); ``deviation`` compares the rounded bucket mean with the
+    rounded baseline.
+    """
+    return _drift(clean, [], channels, bucket_hours)
+
+
+def sensor_drift_by_machine(
+    clean: DataFrame,
+    channels: tuple[str, ...] = DRIFT_CHANNELS,
+    bucket_hours: int = DRIFT_BUCKET_HOURS,
+) -> DataFrame:
+    """The drift of each machine against its own healthy level, per RUL bucket.
+
+    A fleet-wide baseline mixes machines whose normal levels differ; here the
+    baseline is the machine's own mean over its readings with
+    ``is_anomaly = 0``. Readings without a machine id are left out.
+    """
+    return _drift(clean.where(F.col("machine_id").isNotNull()), ["machine_id"], channels, bucket_hours)
+
+
 def earliest_warning_sensor(
     drift: DataFrame, threshold: float = WARNING_THRESHOLD, bucket_hours: int = DRIFT_BUCKET_HOURS
 ) -> DataFrame:
@@ -326,6 +353,10 @@ def run_sensor_drift_by_rul(spark: SparkSession, source_dir: str) -> DataFrame:
     return sensor_drift_by_rul(_cleaned(spark, source_dir))
 
 
+def run_sensor_drift_by_machine(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sensor_drift_by_machine(_cleaned(spark, source_dir))
+
+
 def run_earliest_warning_sensor(spark: SparkSession, source_dir: str) -> DataFrame:
     return earliest_warning_sensor(sensor_drift_by_rul(_cleaned(spark, source_dir)))
 
@@ -446,3 +477,22 @@ SELECT m.cohort, CAST(count(*) AS BIGINT) AS machines,
 FROM m LEFT JOIN r ON r.machine_id = m.machine_id LEFT JOIN f ON f.machine_id = m.machine_id
 GROUP BY m.cohort
 """
+
+SENSOR_DRIFT_BY_MACHINE_SQL = f"""
+WITH c AS (SELECT * FROM {_CLEAN} WHERE machine_id IS NOT NULL),
+long AS (
+  SELECT machine_id, 'pressure_bar' AS channel, rul_hours, is_anomaly, CAST(pressure_bar AS DECIMAL(18,4)) AS v FROM c
+  UNION ALL SELECT machine_id, 'temp_celsius', rul_hours, is_anomaly, CAST(temp_celsius AS DECIMAL(18,4)) FROM c
+  UNION ALL SELECT machine_id, 'flow_lpm', rul_hours, is_anomaly, CAST(flow_lpm AS DECIMAL(18,4)) FROM c
+),
+base AS (SELECT machine_id, channel, {sql_mean("v", 2, 10, 4)} AS baseline
+         FROM long WHERE is_anomaly = 0 GROUP BY machine_id, channel),
+b AS (
+  SELECT machine_id, channel, CAST(floor(rul_hours / 24) * 24 AS INTEGER) AS rul_bucket,
+         CAST(count(*) AS BIGINT) AS readings, {sql_mean("v", 2, 10, 4)} AS avg_value
+  FROM long WHERE rul_hours IS NOT NULL AND v IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT b.machine_id, b.channel, b.rul_bucket, b.readings, b.avg_value, base.baseline,
+       {sql_rounded_quotient("b.avg_value - base.baseline", "base.baseline", 4, 10, 2, 2)} AS deviation
+FROM b LEFT JOIN base ON b.machine_id = base.machine_id AND b.channel = base.channel
+"""
