@@ -10,10 +10,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.llm import exact_dedup, packing, simhash
+from fleetpulse.llm import exact_dedup, language_id, packing, simhash, substring_dedup
 from fleetpulse.llm.common import store
 
 
+def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that are in none of the corpus's languages."""
+    return language_id.keep_known_languages(docs)
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of equal texts."""
     return exact_dedup.keep_first_copies(docs)
@@ -24,14 +29,21 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return simhash.keep_one_per_group(docs)
 
 
+def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut passages of 50 words and more that an earlier document already holds."""
+    return substring_dedup.without_repeats(docs)
+
+
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack what is left into training sequences."""
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 STAGES = [
+    ("language_id", drop_unknown_languages),
     ("exact_dedup", drop_copies),
     ("simhash_near_dedup", drop_near_copies),
+    ("substring_dedup", cut_repeats),
     ("best_fit_packing", pack),
 ]
 
