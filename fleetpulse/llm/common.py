@@ -7,6 +7,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-ROW_KEY = "row_key"
+ROW_KEY = "document_row_key"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,17 +40,31 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def store(frame: DataFrame, name: str) -> DataFrame:
-    """Write a frame that holds texts as a compressed table in the shared folder
-    and read it back."""
+def _written(frame: DataFrame, name: str) -> tuple[str, DataFrame]:
     spark = frame.sparkSession
     path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
     frame.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return path, spark.read.schema(frame.schema).parquet(path)
+
+
+def store(frame: DataFrame, name: str) -> DataFrame:
+    """Write a large frame as a compressed table in the shared folder and read it back."""
+    return _written(frame, name)[1]
+
+
+@contextmanager
+def stored(frame: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like ``store``, for a table that only the steps inside the block need; the
+    folder written here is removed after them."""
+    path, table = _written(frame, name)
+    yield table
+    jvm = frame.sparkSession._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(frame.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def with_row_key(frame: DataFrame) -> DataFrame:
-    """Add ``row_key``, a struct that names each physical row and stays the same
+    """Add ``document_row_key``, a struct that names each physical row and stays the same
     however often the frame is read.
 
     Rows of files are named by file and position. Any other frame is stored

@@ -9,8 +9,9 @@ from fleetpulse.llm.common import cut_lineage
 
 
 def _nearest(links: DataFrame) -> DataFrame:
-    """Per node a: itself or its smallest neighbour."""
-    return links.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("root"))
+    """Per node a: itself or its smallest neighbour. They are stored, so that Spark can
+    split the links of a node with very many of them when it joins the two."""
+    return cut_lineage(links.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("root")))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -32,8 +33,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             )
         state = now
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = both.filter("b > a").join(_nearest(both), "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
-        large = large.unionByName(_nearest(both).filter("root < a").select("a", F.col("root").alias("b")))
+        nearest = _nearest(both)
+        large = both.filter("b > a").join(nearest, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
+        large = large.unionByName(nearest.filter("root < a").select("a", F.col("root").alias("b")))
         small = large.join(_nearest(large), "a")
         stars = cut_lineage(
             small.select("a", F.col("root").alias("b"))

@@ -196,8 +196,8 @@ def _bucketed(contents: DataFrame, bucket_bytes: int) -> DataFrame:
 def exact_duplicates(documents: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Group documents whose texts are equal up to the kind and length of white space.
 
-    ``documents`` needs doc_id, text and ``row_key`` (see ``with_row_key``). Returns per
-    row: row_key, doc_id, keep_id (the smallest doc_id of its group), group_size, kept
+    ``documents`` needs doc_id, text and ``document_row_key`` (see ``with_row_key``). Returns per
+    row: document_row_key, doc_id, keep_id (the smallest doc_id of its group), group_size, kept
     and text_sha256 of the normalised text. A missing text counts as an empty one.
     Rows without a doc_id come last in their group. Exactly one row of a group is kept,
     also where rows repeat. An empty table gives an empty result.

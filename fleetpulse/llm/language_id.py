@@ -130,7 +130,7 @@ def held_out() -> Column:
 def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Tell the language of every whole text.
 
-    ``documents`` needs doc_id, text and ``row_key``. Returns per row: row_key, doc_id,
+    ``documents`` needs doc_id, text and ``document_row_key``. Returns per row: document_row_key, doc_id,
     lang_pred (``und`` for a text that is missing or has no letter), score (0 to 1) and
     known, the share of n-grams typical of that language. Filters learned from nothing
     answer ``und`` throughout.

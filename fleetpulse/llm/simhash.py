@@ -49,7 +49,7 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """row_key, doc_id and the fingerprint as a signed long."""
+    """Its row key, doc_id and the fingerprint as a signed long."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,7 +136,7 @@ def near_duplicates(
 ) -> DataFrame:
     """Group documents whose fingerprints are connected by steps of at most ``radius`` bits.
 
-    ``documents`` needs doc_id, text and ``row_key`` (see ``with_row_key``). Returns per
+    ``documents`` needs doc_id, text and ``document_row_key`` (see ``with_row_key``). Returns per
     row: file and row of its key, doc_id, fingerprint (16 hexadecimal digits) and
     component_id, the smallest doc_id of its group. Missing and empty texts have
     fingerprint zero and link like any other. A group without any doc_id has a missing

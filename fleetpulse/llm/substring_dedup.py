@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.common import ROW_KEY, mix64, store, text_bytes, with_row_key
+from fleetpulse.llm.common import ROW_KEY, mix64, store, stored, text_bytes, with_row_key
 
 WINDOW_WORDS = 50
 NODE_WORDS = 16
@@ -128,13 +128,15 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS, node: int =
     last starts of stretches of windows that also start in a document with a smaller
     doc_id."""
     texts = _sources(documents)
-    edges = store(texts.mapInArrow(functools.partial(_edges, window=window, node=node), EDGE_DDL), "edges")
-    nodes = edges.groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"),
-        (F.min("edge") < F.max("edge")).alias("branches"),
-    )
-    nodes = nodes.filter("first_id < last_id").select("node", "first_id", "branches")
-    met = store(edges.join(nodes, "node"), "repeats")
+    found = texts.mapInArrow(functools.partial(_edges, window=window, node=node), EDGE_DDL)
+    with stored(found, "edges") as edges:
+        nodes = edges.groupBy("node").agg(
+            F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"),
+            (F.min("edge") < F.max("edge")).alias("branches"),
+        )
+        # Both sides of these joins are tables, so that Spark can split a frequent key.
+        with stored(nodes.filter("first_id < last_id").drop("last_id"), "nodes") as repeated:
+            met = store(edges.drop("edge").join(repeated, "node"), "repeats")
     compact = met.filter("not branches and doc_id > first_id").select("file", "row", "first", "last")
 
     place = F.struct("node", "first", "last")
@@ -144,7 +146,7 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS, node: int =
     firsts = windows.groupBy("node", "words_hash").agg(
         F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
     )
-    firsts = firsts.filter("first_id < last_id").drop("last_id")
+    firsts = store(firsts.filter("first_id < last_id").drop("last_id"), "firsts")
     single = windows.join(firsts, ["node", "words_hash"]).filter("doc_id > first_id")
     found = compact.unionByName(single.select("file", "row", "first", "last"))
     return found.groupBy("file", "row").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
@@ -167,7 +169,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
 
     A word goes if a window of ``window`` consecutive words that covers it also starts
     in a document with a smaller doc_id; windows are judged on the input. ``documents``
-    needs doc_id, text and ``row_key``. Returns per row: row_key, doc_id, n_words,
+    needs doc_id, text and ``document_row_key``. Returns per row: document_row_key, doc_id, n_words,
     n_removed and kept_text, the kept words joined by one space. Missing and empty texts
     have no words. Rows without a doc_id come after all others and leave each other
     alone, as do rows that share a doc_id. An empty table gives an empty result.
