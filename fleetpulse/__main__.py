@@ -17,6 +17,8 @@ import inspect
 import sys
 from collections.abc import Callable
 
+from fleetpulse.plans.quality import assert_checks_pass, assert_no_violations
+
 PLAN_MODULES = (
     "profiling",
     "quality",
@@ -30,6 +32,10 @@ PLAN_MODULES = (
 )
 
 
+#: Jobs that can fail a run, and what decides it.
+STRICT_JOBS = {"quality_audit": assert_no_violations, "post_load_checks": assert_checks_pass}
+
+
 def jobs() -> dict[str, Callable]:
     """Every batch job by name."""
     found = {}
@@ -50,6 +56,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("source_dir", help="folder with one Parquet dataset per fleet table")
     run.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     run.add_argument("--write", help="write the result as Parquet to this new folder instead of printing")
+    run.add_argument("--strict", action="store_true", help="exit with 1 if an audit or check finds a fault")
     args = parser.parse_args(argv)
 
     available = jobs()
@@ -68,6 +75,15 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(f"fleetpulse-{args.job}")
     result = available[args.job](spark, args.source_dir)
+    if args.strict:
+        if args.job not in STRICT_JOBS:
+            print(f"--strict goes with {' and '.join(STRICT_JOBS)}", file=sys.stderr)
+            return 2
+        try:
+            STRICT_JOBS[args.job](result)
+        except ValueError as fault:
+            print(fault, file=sys.stderr)
+            return 1
     if args.write:
         result.write.mode("errorifexists").parquet(args.write)
     else:

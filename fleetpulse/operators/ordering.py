@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.snapshots import written_once
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
@@ -25,12 +27,13 @@ def sequence_numbers(
     """Add ``name`` numbering the rows 1..n in ``order`` (ascending positions, no gaps)."""
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # An explicit partition count keeps adaptive execution from coalescing
-    # these partitions, so partition ids are stable across re-executions.
+    # Counting and numbering must see the same partitions. Range boundaries are
+    # sampled anew whenever the exchange runs, so its result is stored first.
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
         "_mono", F.monotonically_increasing_id()
     )
+    tagged = written_once(tagged)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = sizes.select(
         "_part",

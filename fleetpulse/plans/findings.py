@@ -141,7 +141,10 @@ def failure_warning_lead(tel: DataFrame, fail: DataFrame, degradation_days: int
         F.min("_first").alias("first_anomaly"),
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("anomalous_readings"),
     )
-    micros = F.timestamp_diff("MICROSECOND", F.col("first_anomaly"), F.col("failure_date").cast("timestamp_ntz"))
+    # From wall-clock parts, so that no time zone's clock changes count.
+    first = F.col("first_anomaly")
+    second_of_day = F.hour(first) * 3600 + F.minute(first) * 60 + F.date_part(F.lit("SECOND"), first)
+    micros = (F.date_diff("failure_date", F.to_date(first)) * 86_400 - second_of_day) * 1_000_000
     return per_event.select(
         "failure_event_id",
         F.col("_m").alias("machine_id"),

@@ -103,6 +103,15 @@ def anomalies_by_shift(clean: DataFrame) -> DataFrame:
     return per_shift.withColumn("anomaly_share", ratio_of_counts(F.col("anomalies"), everything))
 
 
+def shift_anomaly_rate(tel: DataFrame) -> DataFrame:
+    """Anomalous share of each shift's own readings, comparable between shifts of any size."""
+    return tel.groupBy("shift").agg(
+        F.coalesce(F.sum("is_anomaly"), F.lit(0)).cast("bigint").alias("anomalies"),
+        F.count("is_anomaly").alias("readings"),
+        exact_mean("is_anomaly", 4, 5, integral=True).alias("anomaly_rate"),
+    )
+
+
 def period_start(grain: str) -> Column:
     """Start of the reading's wall-clock period: ``"day"`` or ``"hour"``."""
     if grain == "day":
@@ -337,6 +346,10 @@ def run_anomalies_by_shift(spark: SparkSession, source_dir: str) -> DataFrame:
     return anomalies_by_shift(_timed(spark, source_dir))
 
 
+def run_shift_anomaly_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return shift_anomaly_rate(timed_readings(read_table(spark, source_dir, TELEMETRY)))
+
+
 def run_pressure_temperature_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return pressure_temperature_trend(_cleaned(spark, source_dir))
 
@@ -412,6 +425,12 @@ SELECT failure_mode, {sql_mean("vibration_x_g", 4, 10, 4)} AS avg_vibration_x
 FROM {_CLEAN} WHERE failure_mode IS NOT NULL GROUP BY failure_mode
 """
 
+SHIFT_ANOMALY_RATE_SQL = f"""
+SELECT shift, CAST(coalesce(sum(is_anomaly), 0) AS BIGINT) AS anomalies,
+       CAST(count(is_anomaly) AS BIGINT) AS readings, {sql_mean("is_anomaly", 4, 5)} AS anomaly_rate
+FROM sensor_telemetry WHERE timestamp IS NOT NULL GROUP BY shift
+"""
+
 ANOMALIES_BY_SHIFT_SQL = f"""
 WITH s AS (SELECT shift, coalesce(sum(is_anomaly), 0) AS anomalies FROM {_TIMED} GROUP BY shift)
 SELECT shift, CAST(anomalies AS BIGINT) AS anomalies,

@@ -106,8 +106,8 @@ def ingest_store(spark: SparkSession) -> TableSet:
 def load_run_name(spark: SparkSession, source_dir: str) -> str:
     """Name of the load of ``source_dir`` as it is now.
 
-    A rerun on the same files with the same library version resumes it; new
-    files or a new version start a fresh run.
+    A load of the same files with the same library version that was stopped goes on
+    under this name; see ``TableSet.open_run``.
     """
     fingerprint = input_fingerprint(spark, [table_path(source_dir, t) for t in TABLES])
     return f"{fingerprint}v{__version__}"
@@ -132,7 +132,8 @@ def assign_telemetry_id(tel: DataFrame, num_partitions: int | None = None) -> Da
 
 def run_ingest_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the raw tables of ``source_dir`` and publish them; return the load report."""
-    return ingest_tables(FleetTables.read(spark, source_dir), ingest_store(spark), load_run_name(spark, source_dir))
+    store = ingest_store(spark)
+    return ingest_tables(FleetTables.read(spark, source_dir), store, store.open_run(load_run_name(spark, source_dir)))
 
 
 def run_assign_telemetry_id(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -79,26 +79,27 @@ def dashboard_store(spark: SparkSession) -> TableSet:
     return TableSet(spark, f"{output_root(spark)}/dashboard")
 
 
+def refresh_run(spark: SparkSession, source_dir: str) -> str:
+    """The run that a refresh of ``source_dir`` writes now: a stopped one, else a new one."""
+    return dashboard_store(spark).open_run(f"{load_run_name(spark, source_dir)}n")
+
+
 def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild and publish every dashboard table from the raw tables of ``source_dir``.
 
     Returns one row per published table with its row count.
     """
-    run = load_run_name(spark, source_dir)
+    store = dashboard_store(spark)
+    run = refresh_run(spark, source_dir)
     loads = ingest_store(spark)
     ingest_tables(FleetTables.read(spark, source_dir), loads, run)
     tables = loaded_tables(spark, loads, run)
 
-    store = dashboard_store(spark)
-    clean_path = store.write(
-        run,
-        "telemetry_cleaned",
-        telemetry.telemetry_cleaned(tables.telemetry, time_major=True).withColumn(
-            "reading_date", reading_date("timestamp")
-        ),
-        partition_by=["reading_date"],
+    dated = telemetry.telemetry_cleaned(tables.telemetry, time_major=True).withColumn(
+        "reading_date", reading_date("timestamp")
     )
-    clean = spark.read.parquet(clean_path).select(*telemetry.CLEANED_COLUMNS)
+    clean_path = store.write(run, "telemetry_cleaned", dated, partition_by=["reading_date"])
+    clean = spark.read.schema(dated.schema).parquet(clean_path).select(*telemetry.CLEANED_COLUMNS)
     derived = {"telemetry_hourly": telemetry.hourly_from_cleaned(clean)}
     derived.update({name: measure(clean, tables) for name, measure in MEASURES.items()})
     store.write_all(run, derived)
@@ -106,7 +107,7 @@ def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
     written = store.completed(run)
     counts = [
-        spark.read.parquet(written[name])
+        (clean if name == "telemetry_cleaned" else spark.read.parquet(written[name]))
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("table_name"), "row_count")
         for name in PUBLISHED

@@ -19,6 +19,8 @@ local folder, HDFS or an object store.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import time
 import uuid
 
@@ -28,10 +30,16 @@ OUTPUT_DIR_CONF = "spark.fleetpulse.outputDir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    A local session without one gets a temporary folder of its own.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
+    if not configured and spark.sparkContext.master.startswith("local"):
+        configured = tempfile.mkdtemp(prefix="fleetpulse-")
+        spark.sparkContext.setCheckpointDir(configured)
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
@@ -39,6 +47,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def written_once(df: DataFrame) -> DataFrame:
+    """``df`` stored in the shared folder, so that every later use sees the same rows in
+    the same partitions."""
+    folder = checkpoint_dir(df.sparkSession)
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(folder)
+    return df.checkpoint()
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder under which tables are published.
 
@@ -75,6 +92,14 @@ class FileStore:
         if not fs.exists(p):
             fs.create(p, False).close()
 
+    def read_text(self, path: str) -> str:
+        fs, p = self._path(path)
+        stream = fs.open(p)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def list_names(self, folder: str) -> list[str]:
         fs, p = self._path(folder)
         if not fs.exists(p):
@@ -212,6 +237,13 @@ class TableSet:
         """Make ``run`` the published set."""
         self.files.touch(f"{self.root}/_commits/{time.time_ns():020d}-{run}")
 
+    def open_run(self, name: str) -> str:
+        """The run to write for ``name``: an unfinished one goes on, and after a
+        committed one a new one starts."""
+        commits = self.files.list_names(f"{self.root}/_commits")
+        done = sum(re.fullmatch(re.escape(name) + r"r\d+", c.split("-", 1)[-1]) is not None for c in commits)
+        return f"{name}r{done}"
+
     def latest_run(self) -> str | None:
         names = [n for n in self.files.list_names(f"{self.root}/_commits") if not n.startswith(".")]
         return max(names).split("-", 1)[1] if names else None

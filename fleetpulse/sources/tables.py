@@ -11,7 +11,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from ..operators.ordering import sequence_numbers
 from .schemas import EQUIPMENT, FAILURES, MAINTENANCE, SCHEMAS, TELEMETRY
 
 
@@ -28,19 +31,29 @@ def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 def load_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Load a headed CSV export of ``table`` under its declared types.
 
-    Columns are matched by header name, and a malformed value (an unparsable
+    Columns are matched by header name, in any order, and columns that the table does
+    not have are left out; those that the file lacks are null. Telemetry exports may lack ``telemetry_id``; readings are
+    then numbered from 1 in the order of their values. A malformed value (an unparsable
     number or a decimal that overflows its declared precision) fails the read
     instead of turning into a null. The literal text ``None`` stays a value:
     in the maintenance log it means "no component replaced".
     """
-    return (
-        spark.read.schema(SCHEMAS[table])
+    declared = SCHEMAS[table]
+    header = spark.read.option("header", True).csv(path).columns
+    found = [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]
+    loaded = (
+        spark.read.schema(StructType(found))
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .csv(path)
     )
+    if table == TELEMETRY and "telemetry_id" not in header:
+        order = [F.col(name).asc_nulls_first() for name in header]
+        loaded = sequence_numbers(loaded, order, "telemetry_id")
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in declared if f.name not in loaded.columns}
+    return loaded.withColumns(missing).select(*declared.names)
 
 
 @dataclass(frozen=True)

@@ -8,15 +8,20 @@ without holding every open hour in streaming state; the per-(machine,
 hour) last-valid summary it keeps is the state that carries fills across
 batches. The streaming checkpoint replays an unfinished micro-batch with
 the same id after a restart, and the refresh skips a batch id it has
-already committed, so the result equals an uninterrupted run.
+already committed, so the result equals an uninterrupted run. Batch ids
+carry the checkpoint's own id: a stream with a new checkpoint applies all
+that it reads, also to a table that another stream has filled.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ..sources.schemas import TELEMETRY_SCHEMA
+from ..sources.snapshots import FileStore
 from .incremental import HourlyRefresh
 
 
@@ -43,9 +48,11 @@ def start_hourly_rollup_stream(
     query runs until stopped, triggering every ``processing_time``.
     """
     refresh = HourlyRefresh(spark, table_root)
+    files = FileStore(spark)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        refresh.apply(batch, f"s{batch_id}")
+        stream_id = json.loads(files.read_text(f"{checkpoint_location}/metadata"))["id"].replace("-", "")
+        refresh.apply(batch, f"{stream_id}s{batch_id}")
 
     writer = (
         telemetry_stream(spark, source_dir, files_per_trigger)

@@ -29,6 +29,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ..functions.timebuckets import hour_start, reading_date
 from ..operators.timeseries import forward_fill
@@ -54,6 +55,8 @@ def bucket_summary(rows: DataFrame) -> DataFrame:
 def _same_machine(left: DataFrame, right: DataFrame, right_col: str = "_m") -> Column:
     return left["machine_id"].eqNullSafe(right[right_col])
 
+_RECEIVED_SCHEMA = StructType([*TELEMETRY_SCHEMA.fields, StructField("reading_date", DateType())])
+
 
 class HourlyRefresh:
     """An incrementally maintained hourly table under ``root``.
@@ -139,13 +142,19 @@ class HourlyRefresh:
         new_path = self.received.write(
             batch_id,
             "rows",
-            timed_readings(batch.select(*cols)).withColumn("reading_date", reading_date("timestamp")),
+            timed_readings(batch.select(*cols))
+            .withColumn("reading_date", reading_date("timestamp"))
+            .hint("rebalance", "reading_date"),
             partition_by=["reading_date"],
         )
-        new = spark.read.parquet(new_path).select(*cols)
+        new = spark.read.schema(_RECEIVED_SCHEMA).parquet(new_path).select(*cols)
         manifest = self._manifest(runs[-1] if runs else None)
+        for folder in self.state.files.list_names(new_path):
+            if folder.startswith("reading_date="):
+                manifest[f"received {batch_id}", folder.split("=", 1)[1]] = f"{new_path}/{folder}"
         first_reading = new.agg(F.min("timestamp")).first()[0]
         if first_reading is None:  # a batch without timed readings changes nothing
+            self.state.write(run, "changes", self._empty_hourly())
             self.state.write(run, "manifest", self._manifest_frame(manifest))
             self.state.commit(run)
             return True
@@ -157,11 +166,12 @@ class HourlyRefresh:
 
         # One row per machine of the batch, used several times below: written once.
         ranges = spark.read.parquet(self.state.write(run, "ranges", self._affected_ranges(new, recent_summary)))
-        paths = [self.received.completed(self._batch_of(r))["rows"] for r in runs] + [new_path]
-        received = reduce(
-            DataFrame.unionByName,
-            [spark.read.parquet(p).where(F.col("reading_date") >= F.lit(since)).select(*cols) for p in paths],
-        )
+        paths = [
+            path
+            for (table, day), path in sorted(manifest.items())
+            if table.startswith("received ") and day >= since.isoformat()
+        ]
+        received = spark.read.schema(TELEMETRY_SCHEMA).option("recursiveFileLookup", "true").parquet(*paths)
         in_range = F.col("timestamp") >= F.col("_h0")
         in_range = in_range & (
             F.col("_h1").isNull() | (F.col("timestamp") < F.col("_h1") + F.expr("INTERVAL 1 HOUR"))
@@ -236,6 +246,7 @@ class HourlyRefresh:
         keys = upserts.select(F.col("machine_id").alias("_m"), F.col(_HOUR).alias("_k"))
         kept = old.join(keys, _same_machine(old, keys) & (old[_HOUR] == keys["_k"]), "left_anti")
         merged = kept.unionByName(upserts.select(*empty.columns)).withColumn("state_day", F.to_date(_HOUR))
+        merged = merged.hint("rebalance", "state_day")
         folder = self.state.write(run, table, merged, partition_by=["state_day"])
         return {(table, day): f"{folder}/state_day={day}" for day in days}
 
