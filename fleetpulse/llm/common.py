@@ -4,7 +4,6 @@ keys and small numpy routines.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,34 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-ROW_KEY = "document_row_key"
-
+from fleetpulse.sources.snapshots import checkpoint_dir
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that the driver and all executors can reach.
-
-    It is the session's ``spark.checkpoint.dir``. A session without one (a local
-    run) gets a temporary folder of its own.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        folder = tempfile.mkdtemp(prefix="fleetpulse-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
-
-
-def cut_lineage(frame: DataFrame) -> DataFrame:
-    """The same rows, stored once in the shared folder so that a lost executor
-    costs a read and no recomputation."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+ROW_KEY = "document_row_key"
 
 
 def _written(frame: DataFrame, name: str) -> tuple[str, DataFrame]:
     spark = frame.sparkSession
-    path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
     frame.write.option("compression", "zstd").parquet(path)
     return path, spark.read.schema(frame.schema).parquet(path)
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.common import cut_lineage
+from fleetpulse.sources.snapshots import written_once
 
 
 def _nearest(links: DataFrame) -> DataFrame:
     """Per node a: itself or its smallest neighbour. They are stored, so that Spark can
     split the links of a node with very many of them when it joins the two."""
-    return cut_lineage(links.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("root")))
+    return written_once(links.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("root")))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternating star steps hang every node under a smaller one until each component
     is a star around its smallest node. Rounds grow with the logarithm of the size.
     """
-    stars = cut_lineage(
+    stars = written_once(
         links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
     state = None
@@ -37,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = both.filter("b > a").join(nearest, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
         large = large.unionByName(nearest.filter("root < a").select("a", F.col("root").alias("b")))
         small = large.join(_nearest(large), "a")
-        stars = cut_lineage(
+        stars = written_once(
             small.select("a", F.col("root").alias("b"))
             .unionByName(small.filter("b <> root").select(F.col("b").alias("a"), F.col("root").alias("b")))
             .distinct()

@@ -19,7 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.common import ROW_KEY, cut_lineage, store, text_bytes, with_row_key
+from fleetpulse.llm.common import ROW_KEY, store, text_bytes, with_row_key
+from fleetpulse.sources.snapshots import written_once
 
 BUCKET_BYTES = 16 << 20
 #: A task holds texts of this size at most before it passes its entries on.
@@ -183,7 +184,7 @@ def _bucketed(contents: DataFrame, bucket_bytes: int) -> DataFrame:
         sizes = keyed.groupBy("bucket").agg(
             F.sum("bytes").alias("size"), F.min("hash").alias("low"), F.max("hash").alias("high")
         )
-        large = cut_lineage(sizes.filter((F.col("size") > bucket_bytes) & (F.col("low") < F.col("high"))).select("bucket"))
+        large = written_once(sizes.filter((F.col("size") > bucket_bytes) & (F.col("low") < F.col("high"))).select("bucket"))
         if used == 63 or large.isEmpty():
             break
         done.append(keyed.join(large, "bucket", "left_anti"))

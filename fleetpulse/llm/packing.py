@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.common import cut_lineage
+from fleetpulse.sources.snapshots import written_once
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
@@ -283,7 +283,7 @@ def pack_documents(
     missing doc_ids are packed like any other row; other columns are ignored. An empty
     table gives an empty result.
     """
-    pieces = cut_lineage(token_pieces(documents, tokenizer_file, capacity))
+    pieces = written_once(token_pieces(documents, tokenizer_file, capacity))
     by_task = pieces.groupBy("task", "length").agg(F.count("*").alias("pieces"))
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     firsts = by_task.select("task", "length", F.coalesce(F.sum("pieces").over(before), F.lit(0)).alias("first"))

@@ -18,8 +18,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.common import ROW_KEY, cut_lineage, text_bytes, whole_groups, with_row_key
+from fleetpulse.llm.common import ROW_KEY, text_bytes, whole_groups, with_row_key
 from fleetpulse.llm.components import connected_components
+from fleetpulse.sources.snapshots import written_once
 
 SHINGLE_WORDS = 3
 RADIUS = 3
@@ -142,14 +143,14 @@ def near_duplicates(
     fingerprint zero and link like any other. A group without any doc_id has a missing
     component_id. Repeated rows share a group. An empty table gives an empty result.
     """
-    found = cut_lineage(fingerprints(documents, shingle_words))
-    distinct = cut_lineage(found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    found = written_once(fingerprints(documents, shingle_words))
+    distinct = written_once(found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     linked = connected_components(fingerprint_links(distinct, radius)).withColumnRenamed("node", "fingerprint")
     classes = distinct.join(linked, "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )
     firsts = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = cut_lineage(classes.join(firsts, "component").select("fingerprint", "component_id"))
+    classes = written_once(classes.join(firsts, "component").select("fingerprint", "component_id"))
     return found.join(classes, "fingerprint").select(
         "file", "row", "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )

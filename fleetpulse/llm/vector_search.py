@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.common import cut_lineage
+from fleetpulse.sources.snapshots import written_once
 
 PIVOTS = 24
 SCALE = 256
@@ -76,7 +76,7 @@ def nearest_vectors(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>"), is_query.alias("is_query")
     )
     rows = rows.filter(F.col("vec_id").isNotNull() & whole).groupBy("vec_id", "is_query").agg(F.max("embedding").alias("embedding"))
-    rows = cut_lineage(rows)
+    rows = written_once(rows)
     number, queries, width = rows.agg(
         F.count("*"), F.count_if("is_query"), F.coalesce(F.max(F.size("embedding")), F.lit(0))
     ).first()
@@ -97,7 +97,7 @@ def nearest_vectors(
             blobs = [pa.array([row.tobytes() for row in table], pa.binary()) for table in (vectors, distances)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], *blobs], ["vec_id", "is_query", "vector", "distances"])
 
-    table = cut_lineage(rows.mapInArrow(index, "vec_id long, is_query boolean, vector binary, distances binary"))
+    table = written_once(rows.mapInArrow(index, "vec_id long, is_query boolean, vector binary, distances binary"))
     candidate_blocks, query_blocks = -(-number // CANDIDATE_ROWS) or 1, -(-queries // QUERY_ROWS) or 1
 
     def blocks(count: int) -> Column:
