@@ -23,7 +23,7 @@ from fleetpulse.llm.substring_dedup import LAST_ID, Spans, window_edges
 from fleetpulse.llm.suffix_array import common_prefixes, suffix_array
 
 WINDOW_BYTES = 100
-NODE_BYTES = 16
+NODE_BYTES = 24
 SHARD_BYTES = 2 << 20
 
 STRETCHES = ["node", "edge", "doc_id", "file", "row", "first", "last", "loops"]
