@@ -13,9 +13,10 @@ levels instead:
    machine as a *seed row* that sorts before its first reading.
 
 The seeds are unioned into the readings, so the readings go through exactly
-one shuffle, hash-partitioned by (machine, bucket). An hourly rollup grouped
-by the same two columns reuses that partitioning without another exchange.
-Null machine ids form one machine of their own, as in SQL grouping.
+one shuffle, hash-partitioned by (machine, bucket). Buckets are ten minutes
+wide, so that even a machine that sends a large share of all rows is spread
+over thousands of small window partitions. Null machine ids form one machine
+of their own, as in SQL grouping.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ from pyspark.sql.types import DecimalType
 
 from ..functions.timebuckets import minute_bucket_start
 
+#: Width of a time bucket: the largest stretch of one machine that a task handles at once.
+BUCKET_MINUTES = 10
+
 _AGGREGATES = {"max": F.max, "sum": F.sum}
 _SEED_FLAG = "_seed_row"
 
@@ -37,8 +41,7 @@ def running_aggregate(
     key: str,
     ts: str,
     measures: Mapping[str, tuple[str, Column]],
-    bucket_minutes: int = 60,
-    bucket_col: str | None = None,
+    bucket_minutes: int = BUCKET_MINUTES,
 ) -> DataFrame:
     """Add one running aggregate column per measure.
 
@@ -47,11 +50,11 @@ def running_aggregate(
     The value on a row aggregates the expression over every row of the same
     ``key`` whose ``ts`` is at or before the row's own (rows at the same time
     are peers and share the value). Rows with a null ``ts`` must be removed
-    beforehand. The bucket column is kept under ``bucket_col`` when given.
+    beforehand.
     """
-    bucket = bucket_col or "_time_bucket"
+    bucket = "_time_bucket"
     rows = df.withColumn(bucket, minute_bucket_start(ts, bucket_minutes))
-    columns = [c for c in rows.columns]
+    columns = list(rows.columns)
 
     # One summary row per (key, bucket), pre-aggregated on the map side.
     per_bucket = rows.groupBy(key, bucket).agg(
@@ -81,8 +84,7 @@ def running_aggregate(
         ],
         F.col(_SEED_FLAG),
     ).where(F.col(_SEED_FLAG).isNull())
-    keep = columns if bucket_col else [c for c in columns if c != bucket]
-    return out.select(*keep, *measures.keys())
+    return out.select(*df.columns, *measures.keys())
 
 
 _LONG_LIMIT = 2**63 - 1
@@ -115,8 +117,7 @@ def forward_fill(
     channels: Sequence[str],
     key: str = "machine_id",
     ts: str = "timestamp",
-    bucket_minutes: int = 60,
-    bucket_col: str | None = None,
+    bucket_minutes: int = BUCKET_MINUTES,
     time_major: bool = False,
 ) -> DataFrame:
     """Carry each channel's last valid value forward within its key.
@@ -147,9 +148,8 @@ def forward_fill(
         span = bucket_minutes * 60 * 1_000_000
         if not isinstance(t, DecimalType) or span * width + 2 * offset > _LONG_LIMIT:
             raise TypeError(f"channel {c} of type {t} does not fit a {bucket_minutes}-minute bucket key")
-    bucket = bucket_col or "_time_bucket"
+    bucket = "_time_bucket"
     rows = df.withColumn(bucket, minute_bucket_start(ts, bucket_minutes))
-    columns = list(rows.columns)
 
     per_bucket = rows.groupBy(key, bucket).agg(
         *[F.max(_bucket_key(ts, bucket, c, types[c])).alias(f"_last_{c}") for c in channels]
@@ -181,14 +181,11 @@ def forward_fill(
 
     within = Window.partitionBy(key, bucket).orderBy(F.col(ts).asc_nulls_first())
     filled = combined.select(
-        *[F.col(c) for c in columns],
+        *[F.col(c) for c in df.columns],
         *[F.max(latest(c)).over(within)["v"].alias(f"_filled_{c}") for c in channels],
         F.col(_SEED_FLAG),
     ).where(F.col(_SEED_FLAG).isNull())
-    return filled.select(
-        *[F.col(f"_filled_{c}").alias(c) if c in channels else F.col(c) for c in df.columns],
-        *([bucket_col] if bucket_col else []),
-    )
+    return filled.select(*[F.col(f"_filled_{c}").alias(c) if c in channels else F.col(c) for c in df.columns])
 
 
 def valid_counts(
@@ -196,7 +193,7 @@ def valid_counts(
     channels: Mapping[str, str],
     key: str = "machine_id",
     ts: str = "timestamp",
-    bucket_minutes: int = 60,
+    bucket_minutes: int = BUCKET_MINUTES,
 ) -> DataFrame:
     """Running count of non-null values per channel within each key.
 

@@ -185,23 +185,18 @@ def _drift(clean: DataFrame, keys: list[str], channels: tuple[str, ...], bucket_
             )
         ),
     )
-    baselines = long.groupBy(*keys, "channel").agg(
-        F.round(F.try_divide(F.sum("base_total").cast(dec(24, 4)), F.sum("base_n")), 2)
-        .cast(dec(10, 2))
-        .alias("baseline")
-    )
-    if not keys:
-        # One row per channel: bounded by the channel list, so broadcast is safe.
-        baselines = F.broadcast(baselines)
-    buckets = long.where(F.col("rul_bucket").isNotNull() & (F.col("n") > 0)).select(
+    # A window over the small bucket table, so that the readings are filled and read once.
+    all_buckets = Window.partitionBy(*keys, "channel")
+    base_total, base_n = (F.sum(c).over(all_buckets) for c in ("base_total", "base_n"))
+    buckets = long.select(
         *keys,
         "channel",
         "rul_bucket",
         F.col("n").alias("readings"),
         F.round(F.try_divide(F.col("total"), F.col("n")), 2).cast(dec(10, 2)).alias("avg_value"),
+        F.round(F.try_divide(base_total.cast(dec(24, 4)), base_n), 2).cast(dec(10, 2)).alias("baseline"),
     )
-    drift = buckets.join(baselines, [*keys, "channel"])
-    return drift.select(
+    return buckets.where(F.col("rul_bucket").isNotNull() & (F.col("readings") > 0)).select(
         *keys,
         "channel",
         "rul_bucket",

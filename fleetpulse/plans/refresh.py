@@ -43,7 +43,6 @@ MEASURES: dict[str, Measure] = {
     ),
     "repair_cost_vs_downtime": lambda c, t: reliability.repair_cost_vs_downtime(t.failures),
     "sensor_drift_by_rul": lambda c, t: health.sensor_drift_by_rul(c),
-    "earliest_warning_sensor": lambda c, t: health.earliest_warning_sensor(health.sensor_drift_by_rul(c)),
     "sensor_health_kpis": lambda c, t: health.sensor_health_kpis(c),
     "anomaly_rate_per_machine": lambda c, t: health.anomaly_rate_per_machine(c, t.equipment),
     "vibration_per_machine": lambda c, t: health.vibration_per_machine(c, t.equipment),
@@ -72,7 +71,7 @@ MEASURES: dict[str, Measure] = {
     "failure_mode_criticality": lambda c, t: reliability.failure_mode_criticality(t.failures),
 }
 
-PUBLISHED = ("telemetry_cleaned", "telemetry_hourly", *MEASURES)
+PUBLISHED = ("telemetry_cleaned", "telemetry_hourly", *MEASURES, "earliest_warning_sensor")
 
 
 def dashboard_store(spark: SparkSession) -> TableSet:
@@ -102,7 +101,9 @@ def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     clean = spark.read.schema(dated.schema).parquet(clean_path).select(*telemetry.CLEANED_COLUMNS)
     derived = {"telemetry_hourly": telemetry.hourly_from_cleaned(clean)}
     derived.update({name: measure(clean, tables) for name, measure in MEASURES.items()})
-    store.write_all(run, derived)
+    written = store.write_all(run, derived)
+    drift = spark.read.parquet(written["sensor_drift_by_rul"])
+    store.write(run, "earliest_warning_sensor", health.earliest_warning_sensor(drift))
     store.commit(run)
 
     written = store.completed(run)

@@ -33,7 +33,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from ..functions.timebuckets import hour_start, reading_date
 from ..operators.timeseries import forward_fill
-from ..plans.telemetry import HOURLY_COLUMNS, hourly_rollup, timed_readings
+from ..plans.telemetry import HOURLY_COLUMNS, hourly_from_cleaned, timed_readings
 from ..sources.schemas import CHANNELS, TELEMETRY_SCHEMA
 from ..sources.snapshots import TableSet
 
@@ -119,9 +119,7 @@ class HourlyRefresh:
         return self.spark.createDataFrame([], TELEMETRY_SCHEMA)
 
     def _empty_hourly(self) -> DataFrame:
-        return hourly_rollup(self._empty_rows().withColumn(_HOUR, hour_start("timestamp")), _HOUR).select(
-            *HOURLY_COLUMNS
-        )
+        return hourly_from_cleaned(self._empty_rows())
 
     def _empty_summary(self) -> DataFrame:
         return bucket_summary(self._empty_rows())
@@ -294,5 +292,4 @@ class HourlyRefresh:
         seed_rows = seeds.withColumn(_CARRY, F.lit(True))
         readings = rows.withColumn(_CARRY, F.lit(None).cast("boolean"))
         combined = readings.unionByName(seed_rows, allowMissingColumns=True)
-        filled = forward_fill(combined, CHANNELS, bucket_col=_HOUR).where(F.col(_CARRY).isNull())
-        return hourly_rollup(filled, _HOUR).select(*HOURLY_COLUMNS)
+        return hourly_from_cleaned(forward_fill(combined, CHANNELS).where(F.col(_CARRY).isNull()))
