@@ -1,133 +1,91 @@
 """Forward fill on a telemetry stream, as readings arrive.
 
-Each machine's last valid value per channel is kept in streaming state
-(``applyInPandasWithState`` grouped by machine), so a dropout is filled the
-moment it arrives, even when the last valid reading came in an earlier
-micro-batch. Within a micro-batch readings are taken in time order and the
-same tie rule as the batch fill applies: at one time, the largest value
-wins. A reading older than everything the stream has already seen for its
-machine (a late arrival) is filled from the batch's own earlier readings
-when there are any, else from the last value the stream knows; the exact
-event-time fill of late data is the batch ``telemetry_cleaned``.
-
-The per-machine work is vectorised pandas inside Spark tasks; Spark
-partitions the machines across executors and checkpoints the state.
+Each micro-batch goes through the same fill as the batch job, so one machine's
+readings spread over many tasks. The last valid value of every machine and
+channel is kept beside the output, one row per machine, and carries the fill
+from one micro-batch to the next. A reading older than everything the stream
+has seen for its machine (a late arrival) is filled from the batch's own
+earlier readings when there are any, else from the last value the stream
+knows; the exact event-time fill of late data is the batch ``telemetry_cleaned``.
+
+A micro-batch's readings and latest values become visible together, by one
+commit marker. One that is replayed after a stop is skipped if its marker
+exists and written anew if not.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import DecimalType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from ..plans.telemetry import CLEANED_COLUMNS, timed_readings
 from ..sources.schemas import CHANNELS, TELEMETRY_SCHEMA
-from .hourly_stream import telemetry_stream
-
-# Decimal columns cross into pandas as their exact unscaled integers (all
-# fit in 53 bits, so a float64 column holds them exactly) and are turned back
-# into decimals by Spark afterwards: Python Decimal objects would be slow.
-_DECIMALS = {f.name: f.dataType for f in TELEMETRY_SCHEMA.fields if isinstance(f.dataType, DecimalType)}
-_SCALED = ("rul_hours", *CHANNELS)
-
-OUTPUT_SCHEMA = StructType(
-    [StructField(c, LongType()) if c in _SCALED else TELEMETRY_SCHEMA[c] for c in CLEANED_COLUMNS]
-)
-
-# Per channel: time of the last valid value (epoch microseconds) and its unscaled value.
-STATE_SCHEMA = StructType(
-    [f for c in CHANNELS for f in (StructField(f"{c}_t", LongType()), StructField(f"{c}_v", LongType()))]
-)
-
-
-def machine_filler(channels: tuple[str, ...] = CHANNELS, columns: tuple[str, ...] = CLEANED_COLUMNS):
-    """The per-machine function of the stream.
-
-    Built as a closure over plain values so that it travels to the Python
-    workers by value and needs no package installed there.
-    """
-
-    def fill_machine(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        saved = state.get if state.exists else tuple([None] * (2 * len(channels)))
-        rows = rows.sort_values("timestamp", kind="stable").reset_index(drop=True)
-        times = rows["timestamp"].astype("datetime64[us]").astype("int64").to_numpy()
-        probe = pd.DataFrame({"t": times})
-        new_state: list = []
-        for i, c in enumerate(channels):
-            seed_t, seed_v = saved[2 * i], saved[2 * i + 1]
-            values = rows[c].astype("float64").to_numpy()
-            valid = ~np.isnan(values)
-            candidates = pd.DataFrame({"t": times[valid], "v": values[valid]})
-            if seed_t is not None:
-                seed = pd.DataFrame({"t": np.array([seed_t], dtype="int64"), "v": [float(seed_v)]})
-                candidates = pd.concat([candidates, seed], ignore_index=True)
-            # Largest value at each time with a valid reading, then the latest such time.
-            best = candidates.groupby("t", sort=True)["v"].max().reset_index()
-            if len(best):
-                filled = pd.merge_asof(probe, best, on="t", direction="backward")["v"].to_numpy()
-                if seed_v is not None:
-                    filled = np.where(np.isnan(filled), float(seed_v), filled)
-                rows[c] = filled
-                new_state += [int(best["t"].iloc[-1]), int(best["v"].iloc[-1])]
-            else:
-                new_state += [None, None]
-        state.update(tuple(new_state))
-        yield rows[list(columns)]
-
-    return fill_machine
-
-
-def forward_fill_stream(stream: DataFrame) -> DataFrame:
-    """The filled readings of a telemetry stream, one output row per timed reading."""
-    unscaled = timed_readings(stream).select(
-        *[
-            (F.col(c) * F.lit(10 ** _DECIMALS[c].scale)).cast("long").alias(c) if c in _SCALED else F.col(c)
-            for c in stream.columns
-        ]
-    )
-    filled = unscaled.groupBy("machine_id").applyInPandasWithState(
-        machine_filler(),
-        outputStructType=OUTPUT_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return filled.select(
-        *[
-            (F.col(c) / F.lit(10 ** _DECIMALS[c].scale)).cast(_DECIMALS[c]).alias(c) if c in _SCALED else F.col(c)
-            for c in CLEANED_COLUMNS
-        ]
+from ..sources.snapshots import FileStore, new_version
+from .hourly_stream import batch_name, telemetry_stream
+from .latest_values import fill_from, latest_values, merge_latest
+
+
+def fill_arrivals(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """The timed readings of a batch, filled from each other and from ``known``, the
+    latest values of earlier batches."""
+    filled = fill_from(timed_readings(batch), known)
+    last = known.select(F.col("machine_id").alias("_m"), *[F.col(c)["v"].alias(f"_known_{c}") for c in CHANNELS])
+    late = filled.join(last, filled["machine_id"].eqNullSafe(last["_m"]), "left")
+    return late.select(
+        *[F.coalesce(c, f"_known_{c}").alias(c) if c in CHANNELS else F.col(c) for c in CLEANED_COLUMNS]
     )
 
 
+class FilledReadings:
+    """The filled readings that a stream writes under ``root``, a folder for each micro-batch."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root, self.files = spark, root.rstrip("/"), FileStore(spark)
+
+    def _read(self, table: str, versions: list[str], schema: StructType) -> DataFrame:
+        if not versions:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{table}/{v}" for v in versions])
+
+    def apply(self, batch: DataFrame, name: str) -> None:
+        """Fill and publish one micro-batch, unless it is published already."""
+        done = self.files.list_names(f"{self.root}/_commits")
+        if any(version.endswith(f"-{name}") for version in done):
+            return
+        arrived = latest_values(timed_readings(batch))
+        known = self._read("latest", done[-1:], arrived.schema)
+        version = f"{new_version()}-{name}"
+        fill_arrivals(batch, known).write.parquet(f"{self.root}/readings/{version}")
+        merge_latest(known, arrived).write.parquet(f"{self.root}/latest/{version}")
+        self.files.touch(f"{self.root}/_commits/{version}")
+
+    def read(self) -> DataFrame:
+        """All filled readings published so far."""
+        columns = StructType([TELEMETRY_SCHEMA[c] for c in CLEANED_COLUMNS])
+        return self._read("readings", self.files.list_names(f"{self.root}/_commits"), columns)
+
+
 def start_forward_fill_stream(
     spark: SparkSession,
     source_dir: str,
-    sink_dir: str,
+    table_root: str,
     checkpoint_location: str,
     files_per_trigger: int | None = None,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Stream filled readings from ``source_dir`` into Parquet files under ``sink_dir``.
+    """Stream filled readings from ``source_dir`` into the table under ``table_root``,
+    each reading exactly once across restarts. ``FilledReadings`` reads the table."""
+    table = FilledReadings(spark, table_root)
+
+    def fill(batch: DataFrame, batch_id: int) -> None:
+        table.apply(batch, batch_name(table.files, checkpoint_location, batch_id))
 
-    The file sink and the checkpoint together give exactly-once output
-    across restarts.
-    """
     writer = (
-        forward_fill_stream(telemetry_stream(spark, source_dir, files_per_trigger))
-        .writeStream.format("parquet")
-        .option("path", sink_dir)
+        telemetry_stream(spark, source_dir, files_per_trigger)
+        .writeStream.foreachBatch(fill)
         .option("checkpointLocation", checkpoint_location)
-        .outputMode("append")
         .queryName("fleetpulse_forward_fill")
     )
     if available_now:

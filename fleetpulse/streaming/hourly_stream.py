@@ -33,6 +33,12 @@ def telemetry_stream(spark: SparkSession, source_dir: str, files_per_trigger: in
     return reader.parquet(source_dir)
 
 
+def batch_name(files: FileStore, checkpoint_location: str, batch_id: int) -> str:
+    """A name for a micro-batch that no other checkpoint uses."""
+    stream_id = json.loads(files.read_text(f"{checkpoint_location}/metadata"))["id"]
+    return f"{stream_id.replace('-', '')}s{batch_id}"
+
+
 def start_hourly_rollup_stream(
     spark: SparkSession,
     source_dir: str,
@@ -51,8 +57,7 @@ def start_hourly_rollup_stream(
     files = FileStore(spark)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        stream_id = json.loads(files.read_text(f"{checkpoint_location}/metadata"))["id"].replace("-", "")
-        refresh.apply(batch, f"{stream_id}s{batch_id}")
+        refresh.apply(batch, batch_name(files, checkpoint_location, batch_id))
 
     writer = (
         telemetry_stream(spark, source_dir, files_per_trigger)

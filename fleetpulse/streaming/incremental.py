@@ -32,29 +32,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from ..functions.timebuckets import hour_start, reading_date
-from ..operators.timeseries import forward_fill
 from ..plans.telemetry import HOURLY_COLUMNS, hourly_from_cleaned, timed_readings
 from ..sources.schemas import CHANNELS, TELEMETRY_SCHEMA
 from ..sources.snapshots import TableSet
+from .latest_values import fill_from, latest_valid, latest_values, merge_latest
 
 _HOUR = "hour_timestamp"
-_CARRY = "_carry_row"
-
-
-def _latest(c: str) -> Column:
-    return F.max(F.when(F.col(c).isNotNull(), F.struct(F.col("timestamp").alias("t"), F.col(c).alias("v"))))
 
 
 def bucket_summary(rows: DataFrame) -> DataFrame:
     """Per (machine, hour): each channel's latest valid (time, largest value) in the hour."""
     return rows.groupBy("machine_id", hour_start("timestamp").alias(_HOUR)).agg(
-        *[_latest(c).alias(c) for c in CHANNELS]
+        *[latest_valid(c).alias(c) for c in CHANNELS]
     )
 
 
 def _same_machine(left: DataFrame, right: DataFrame, right_col: str = "_m") -> Column:
     return left["machine_id"].eqNullSafe(right[right_col])
 
+
 _RECEIVED_SCHEMA = StructType([*TELEMETRY_SCHEMA.fields, StructField("reading_date", DateType())])
 
 
@@ -100,7 +96,7 @@ class HourlyRefresh:
         if not paths:
             return empty
         # The folders are date partitions of different snapshots; read their files directly.
-        return self.spark.read.option("recursiveFileLookup", "true").parquet(*paths).select(*empty.columns)
+        return self.spark.read.schema(empty.schema).option("recursiveFileLookup", "true").parquet(*paths)
 
     def hourly(self) -> DataFrame:
         """The current published hourly table."""
@@ -181,7 +177,7 @@ class HourlyRefresh:
         hour_in_range = (F.col(_HOUR) >= F.col("_h0")) & (F.col("_h1").isNull() | (F.col(_HOUR) <= F.col("_h1")))
         old_in_range = old_hourly.join(ranges, _same_machine(old_hourly, ranges) & hour_in_range, "left_semi")
         old_latest = self._read_state(manifest, "latest", self._empty_latest())
-        recomputed = self._recompute(rows, self._carry(manifest, ranges, old_latest))
+        recomputed = hourly_from_cleaned(fill_from(rows, self._carry(manifest, ranges, old_latest)))
         unchanged = reduce(lambda x, y: x & y, [recomputed[c].eqNullSafe(old_in_range[c]) for c in HOURLY_COLUMNS])
         changed = recomputed.join(old_in_range, unchanged, "left_anti")
         changes = spark.read.parquet(self.state.write(run, "changes", changed))
@@ -190,21 +186,13 @@ class HourlyRefresh:
         updated = dict(manifest)
         updated.update(self._merge_dates(run, "hourly", manifest, changes, self._empty_hourly()))
         updated.update(self._merge_dates(run, "summary", manifest, fresh_summary, self._empty_summary()))
-        latest = old_latest.unionByName(self._latest_of(new)).groupBy("machine_id").agg(
-            *[F.max(c).alias(c) for c in CHANNELS]
-        )
-        updated[("latest", "all")] = self.state.write(run, "latest", latest)
+        updated[("latest", "all")] = self.state.write(run, "latest", merge_latest(old_latest, latest_values(new)))
         self.state.write(run, "manifest", self._manifest_frame(updated))
         self.state.commit(run)
         return True
 
-    @staticmethod
-    def _latest_of(rows: DataFrame) -> DataFrame:
-        """Per machine: each channel's latest valid (time, largest value)."""
-        return rows.groupBy("machine_id").agg(*[_latest(c).alias(c) for c in CHANNELS])
-
     def _empty_latest(self) -> DataFrame:
-        return self._latest_of(self._empty_rows())
+        return latest_values(self._empty_rows())
 
     def _carry(self, manifest: dict, ranges: DataFrame, old_latest: DataFrame) -> DataFrame:
         """Per machine of the batch: each channel's last valid value before its first affected hour.
@@ -267,29 +255,3 @@ class HourlyRefresh:
             hour_start("_tmin").alias("_h0"),
             F.when(all_found, F.greatest(*end_cols)).alias("_h1"),
         )
-
-    @staticmethod
-    def _recompute(rows: DataFrame, carry: DataFrame) -> DataFrame:
-        """Hourly rows of the affected ranges, filled with ``carry`` as the values before them."""
-        # One seed reading per channel at the time of its last valid value.
-        seeds = carry.select(
-            "machine_id",
-            F.inline(
-                F.array(
-                    *[
-                        F.struct(
-                            F.col(c)["t"].alias("timestamp"),
-                            *[
-                                (F.col(c)["v"] if o == c else F.lit(None).cast(TELEMETRY_SCHEMA[o].dataType)).alias(o)
-                                for o in CHANNELS
-                            ],
-                        )
-                        for c in CHANNELS
-                    ]
-                )
-            ),
-        ).where(F.col("timestamp").isNotNull())
-        seed_rows = seeds.withColumn(_CARRY, F.lit(True))
-        readings = rows.withColumn(_CARRY, F.lit(None).cast("boolean"))
-        combined = readings.unionByName(seed_rows, allowMissingColumns=True)
-        return hourly_from_cleaned(forward_fill(combined, CHANNELS).where(F.col(_CARRY).isNull()))

@@ -3,8 +3,8 @@ import random
 from pyspark.sql import functions as F
 
 from builders import telemetry
-from fleetpulse.plans.telemetry import CLEANED_COLUMNS, telemetry_cleaned, telemetry_hourly
-from fleetpulse.streaming.fill_stream import start_forward_fill_stream
+from fleetpulse.plans.telemetry import telemetry_cleaned, telemetry_hourly
+from fleetpulse.streaming.fill_stream import FilledReadings, start_forward_fill_stream
 from fleetpulse.streaming.hourly_stream import published_hourly, start_hourly_rollup_stream
 from fleetpulse.streaming.incremental import HourlyRefresh
 
@@ -108,8 +108,20 @@ def test_fill_stream_matches_batch_fill_for_in_order_arrivals(spark, tmp_path):
     tel.where(F.hour("timestamp") >= 12).coalesce(1).write.mode("append").parquet(source)
     q = start_forward_fill_stream(spark, source, f"{work}/out", f"{work}/c", available_now=True)
     q.awaitTermination()
-    streamed = spark.read.parquet(f"{work}/out").select(*CLEANED_COLUMNS)
-    assert _same(streamed, telemetry_cleaned(tel))
+    table = FilledReadings(spark, f"{work}/out")
+    assert _same(table.read(), telemetry_cleaned(tel))
+
+
+def test_filled_readings_of_a_replayed_batch_count_once(spark, tmp_path):
+    tel = _readings(spark, seed=17, n=100)
+    early, late = tel.where(F.hour("timestamp") < 12), tel.where(F.hour("timestamp") >= 12)
+    table = FilledReadings(spark, str(tmp_path / "t"))
+    assert table.read().count() == 0
+    for batch, name in [(late, "s0"), (late, "s0"), (early, "s1"), (tel.limit(0), "s2")]:
+        table.apply(batch, name)
+    assert table.read().count() == tel.count()
+    # The second batch arrives late: what it cannot fill itself takes the last known value.
+    assert table.read().where("machine_id = 'A' and pressure_bar is null and hour(timestamp) < 12").count() == 0
 
 
 def test_each_batch_emits_only_the_hours_it_changed(spark, tmp_path):
