@@ -7,6 +7,10 @@ go on: of stretches that are equal throughout, all but the first are repeats; th
 ones of those that differ are gathered by k-mer into shards. Each shard gets a suffix
 array by induced sorting, and where neighbours share a whole window, the later one is a
 repeat. The first step compares hashes of 128 bits, the second the bytes.
+
+No k-mer gathers in one task, however common. Each task settles the copies among its own
+texts before the shuffle, and a k-mer with more differing stretches than a shard holds has
+their windows compared one by one, spread by their hashes.
 """
 
 from __future__ import annotations
@@ -18,16 +22,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.common import ROW_KEY, store, text_bytes, whole_groups, with_row_key
+from fleetpulse.llm.common import ROW_KEY, mix64, store, text_bytes, whole_groups, with_row_key
 from fleetpulse.llm.substring_dedup import LAST_ID, Spans, window_edges
 from fleetpulse.llm.suffix_array import common_prefixes, suffix_array
+from fleetpulse.sources.snapshots import written_once
 
 WINDOW_BYTES = 100
 NODE_BYTES = 24
 SHARD_BYTES = 2 << 20
 
-STRETCHES = ["node", "edge", "doc_id", "file", "row", "first", "last", "loops"]
-STRETCH_DDL = "node long, edge long, doc_id long, file long, row long, first int, last int, loops boolean"
+STRETCHES = ["node", "edge", "doc_id", "file", "row", "first", "last", "loops", "repeated"]
+STRETCH_DDL = (
+    "node long, edge long, doc_id long, file long, row long, first int, last int, loops boolean, repeated boolean"
+)
+LISTED_DDL = "node long, doc_id long, file long, row long, first int, last int, repeated boolean"
 
 
 def _loops(grams: np.ndarray, nodes: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, width: int) -> np.ndarray:
@@ -52,11 +60,44 @@ def _stretches(batches: Iterator[pa.RecordBatch], window: int, node: int) -> Ite
                 found.append((nodes, spans.hashes(firsts, lasts + window), firsts, lasts, loops))
                 rows.append(np.full(len(nodes), i))
         if found:
-            nodes, edges, firsts, lasts, loops = map(np.concatenate, zip(*found, strict=True))
-            file, row, doc_id = (column.take(pa.array(np.concatenate(rows))) for column in batch.columns[:3])
-            numbers = [pa.array(x.view(np.int64)) for x in (nodes, edges)]
-            places = [pa.array(x.astype(np.int32)) for x in (firsts, lasts)]
-            yield pa.RecordBatch.from_arrays([*numbers, doc_id, file, row, *places, pa.array(loops)], STRETCHES)
+            yield _settled(batch, np.concatenate(rows), *map(np.concatenate, zip(*found, strict=True)))
+
+
+def _settled(
+    batch: pa.RecordBatch, rows: np.ndarray,
+    nodes: np.ndarray, edges: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, loops: np.ndarray,
+) -> pa.RecordBatch:
+    """Stretches of a batch of texts. Those that occur earlier in the batch are marked as
+    repeated and get nodes of their own, so that they need not meet the others."""
+    file, row, doc_id = (column.to_numpy()[rows] for column in batch.columns[:3])
+    by_edge = np.argsort(edges)
+    same = np.flatnonzero(edges[by_edge][1:] == edges[by_edge][:-1])
+    met = by_edge[np.union1d(same, same + 1)]
+    met = met[np.lexsort((firsts[met], row[met], file[met], doc_id[met], edges[met], nodes[met]))]
+    repeated = np.zeros(len(edges), dtype=bool)
+    repeated[met] = ~_changes(nodes[met], edges[met])
+    nodes = np.where(repeated, mix64(edges + np.arange(len(edges), dtype=np.uint64)), nodes)
+    numbers = [x.view(np.int64) for x in (nodes, edges)]
+    places = [x.astype(np.int32) for x in (firsts, lasts)]
+    columns = [*numbers, doc_id, file, row, *places, loops, repeated]
+    return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], STRETCHES)
+
+
+def _single_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Each window of the listed stretches of each text as a stretch with a node of its own."""
+    for batch in batches:
+        found, rows = [], []
+        for i, (text, listed) in enumerate(zip(batch.column(3), batch.column(4), strict=True)):
+            spans = Spans(np.frombuffer(text.as_py(), dtype=np.uint8).astype(np.uint64) + np.uint64(1))
+            firsts, lasts = (listed.values.field(name).to_numpy().astype(np.int64) for name in ("first", "last"))
+            counts = lasts - firsts + 1
+            starts = np.repeat(firsts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            edges = spans.hashes(starts, starts + window)
+            nodes = mix64(edges ^ mix64(spans.hashes(starts, starts + window // 2)))
+            found.append((nodes, edges, starts, starts, np.zeros(len(starts), dtype=bool)))
+            rows.append(np.full(len(starts), i))
+        if found:
+            yield _settled(batch, np.concatenate(rows), *map(np.concatenate, zip(*found, strict=True)))
 
 
 def _changes(*columns: np.ndarray) -> np.ndarray:
@@ -71,12 +112,13 @@ def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     stretches differ or loop."""
     for columns in whole_groups(batches):
         order = np.lexsort((columns[5], columns[4], columns[3], columns[2], columns[1], columns[0]))
-        node, edge, doc_id, file, row, first, last, loops = (column[order] for column in columns)
+        node, edge, doc_id, file, row, first, last, loops, repeated = (column[order] for column in columns)
         new_edge = _changes(node, edge)
         group = np.cumsum(_changes(node)) - 1
         edges = np.bincount(group, weights=new_edge)
-        listed = ~new_edge | (edges[group] > 1) | loops
-        kept = [column[listed] for column in (node, doc_id, file, row, first, last, ~new_edge)]
+        repeated |= ~new_edge
+        listed = repeated | (edges[group] > 1) | loops
+        kept = [column[listed] for column in (node, doc_id, file, row, first, last, repeated)]
         yield pa.RecordBatch.from_arrays(
             [pa.array(column) for column in kept], ["node", "doc_id", "file", "row", "first", "last", "repeated"]
         )
@@ -127,8 +169,8 @@ def _lowest_between(shared: np.ndarray, kept: np.ndarray) -> np.ndarray:
     return lowest
 
 
-def _search_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for node, file, row, doc_id, first, content in whole_groups(batches, SHARD_BYTES // (2 * window)):
+def _search_shards(batches: Iterator[pa.RecordBatch], window: int, rows: int) -> Iterator[pa.RecordBatch]:
+    for node, file, row, doc_id, first, content in whole_groups(batches, rows):
         order = np.lexsort((first, row, file, doc_id, node))
         found, start = repeated_windows([content[i] for i in order], window)
         if len(found):
@@ -146,33 +188,45 @@ def _sources(documents: DataFrame) -> DataFrame:
     )
 
 
-def repeated_bytes(documents: DataFrame, window: int = WINDOW_BYTES, node: int = NODE_BYTES) -> DataFrame:
+def repeated_bytes(
+    documents: DataFrame, window: int = WINDOW_BYTES, node: int = NODE_BYTES, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """Per document with a repeat: file, row and ``spans``, the first and last starts of
     stretches of windows that also start earlier in the corpus."""
-    texts = _sources(documents)
-    found = texts.mapInArrow(lambda batches: _stretches(batches, window, node), STRETCH_DDL)
-    by_node = found.repartition("node").sortWithinPartitions("node")
-    listed = store(
-        by_node.mapInArrow(
-            _sort_out, "node long, doc_id long, file long, row long, first int, last int, repeated boolean"
-        ),
-        "stretches",
-    )
-    open_ones = listed.filter("not repeated").groupBy("file", "row").agg(
-        F.collect_list(F.struct("node", "first", "last")).alias("stretches")
-    )
-    joined = texts.join(open_ones, ["file", "row"]).select("file", "row", "doc_id", "text", "stretches")
-    contents = joined.mapInArrow(
+    texts, shard_rows = _sources(documents), shard_bytes // (2 * window)
+
+    def sorted_out(found: DataFrame) -> DataFrame:
+        by_node = found.repartition("node").sortWithinPartitions("node")
+        return store(by_node.mapInArrow(_sort_out, LISTED_DDL), "stretches")
+
+    def with_texts(stretches: DataFrame) -> DataFrame:
+        place = F.struct("node", "first", "last")
+        listed = stretches.groupBy("file", "row").agg(F.collect_list(place).alias("stretches"))
+        return texts.join(listed, ["file", "row"]).select("file", "row", "doc_id", "text", "stretches")
+
+    listed = sorted_out(texts.mapInArrow(lambda batches: _stretches(batches, window, node), STRETCH_DDL))
+    repeats, open_ones = listed.filter("repeated"), listed.filter("not repeated")
+    crowded = written_once(open_ones.groupBy("node").count().filter(F.col("count") > shard_rows).select("node"))
+    if not crowded.isEmpty():
+        windows = with_texts(open_ones.join(crowded, "node", "left_semi"))
+        single = sorted_out(windows.mapInArrow(lambda batches: _single_windows(batches, window), STRETCH_DDL))
+        repeats = repeats.unionByName(single.filter("repeated"))
+        open_ones = open_ones.join(crowded, "node", "left_anti")
+    contents = with_texts(open_ones).mapInArrow(
         lambda batches: _contents(batches, window),
         "node long, file long, row long, doc_id long, first int, content binary",
     )
     shards = contents.repartition("node").sortWithinPartitions("node")
-    searched = shards.mapInArrow(lambda batches: _search_shards(batches, window), "file long, row long, first int, last int")
-    repeats = listed.filter("repeated").select("file", "row", "first", "last").unionByName(searched)
+    searched = shards.mapInArrow(
+        lambda batches: _search_shards(batches, window, shard_rows), "file long, row long, first int, last int"
+    )
+    repeats = repeats.select("file", "row", "first", "last").unionByName(searched)
     return store(repeats.groupBy("file", "row").agg(F.collect_list(F.struct("first", "last")).alias("spans")), "spans")
 
 
-def remove_repeated_bytes(documents: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
+def remove_repeated_bytes(
+    documents: DataFrame, window: int = WINDOW_BYTES, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """Each document without the byte strings that occur earlier in the corpus.
 
     A byte goes if a string of ``window`` bytes that covers it also starts earlier: in a
@@ -204,7 +258,7 @@ def remove_repeated_bytes(documents: DataFrame, window: int = WINDOW_BYTES) -> D
                 names = ["file", "row", "doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
                 yield pa.RecordBatch.from_arrays([*batch.columns[:3], *columns], names)
 
-    joined = _sources(documents).join(repeated_bytes(documents, window), ["file", "row"], "left")
+    joined = _sources(documents).join(repeated_bytes(documents, window, shard_bytes=shard_bytes), ["file", "row"], "left")
     result = joined.select("file", "row", "doc_id", "text", "spans").mapInArrow(
         cut, "file long, row long, doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )

@@ -104,10 +104,11 @@ def test_texts_without_repeats_stay_as_they_are(documents):
     assert cut.filter("text = ' ' or text = '\\n\\n'").count() == 2
 
 
-def test_repeated_bytes_match_comparing_all_strings(documents, rows):
+@pytest.mark.parametrize("shard_bytes", [400, byte_dedup.SHARD_BYTES])
+def test_repeated_bytes_match_comparing_all_strings(documents, rows, shard_bytes):
     keyed = [row for row in rows if row[0] is not None]
     once = documents.filter("doc_id is not null").dropDuplicates(["doc_id"])
-    found = {r.doc_id: r for r in byte_dedup.remove_repeated_bytes(with_row_key(once)).collect()}
+    found = {r.doc_id: r for r in byte_dedup.remove_repeated_bytes(with_row_key(once), shard_bytes=shard_bytes).collect()}
     seen = set()
     for doc_id, text in sorted({row[0]: row[1] for row in keyed}.items()):
         data, gone = (text or "").encode(), set()
