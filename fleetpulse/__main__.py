@@ -20,6 +20,9 @@ from collections.abc import Callable
 from fleetpulse.plans.quality import assert_checks_pass, assert_no_violations
 
 PLAN_MODULES = (
+    "alerts",
+    "machine_ids",
+    "survival",
     "profiling",
     "quality",
     "telemetry",
