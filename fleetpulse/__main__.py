@@ -21,6 +21,7 @@ from fleetpulse.plans.quality import assert_checks_pass, assert_no_violations
 
 PLAN_MODULES = (
     "alerts",
+    "fill_quality",
     "machine_ids",
     "survival",
     "profiling",
@@ -35,8 +36,10 @@ PLAN_MODULES = (
 )
 
 
-#: Jobs that can fail a run, and what decides it.
+#: Jobs whose result can fail a run, and what decides it.
 STRICT_JOBS = {"quality_audit": assert_no_violations, "post_load_checks": assert_checks_pass}
+#: Jobs that check their input themselves when they run strictly.
+STRICT_IMPORTS = ("import_csv_exports",)
 
 
 def jobs() -> dict[str, Callable]:
@@ -56,10 +59,10 @@ def main(argv: list[str] | None = None) -> int:
     commands.add_parser("list", help="list the jobs")
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job")
-    run.add_argument("source_dir", help="folder with one Parquet dataset per fleet table")
+    run.add_argument("source_dir", help="folder with one Parquet dataset (or CSV export, for an import) per fleet table")
     run.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     run.add_argument("--write", help="write the result as Parquet to this new folder instead of printing")
-    run.add_argument("--strict", action="store_true", help="exit with 1 if an audit or check finds a fault")
+    run.add_argument("--strict", action="store_true", help="exit with 1 if an audit, check or import finds a fault")
     args = parser.parse_args(argv)
 
     available = jobs()
@@ -74,19 +77,24 @@ def main(argv: list[str] | None = None) -> int:
         print(f"unknown job {args.job!r}; see 'python -m fleetpulse list'", file=sys.stderr)
         return 2
 
+    if args.strict and args.job not in (*STRICT_JOBS, *STRICT_IMPORTS):
+        print(f"--strict goes with {', '.join((*STRICT_JOBS, *STRICT_IMPORTS))}", file=sys.stderr)
+        return 2
+
     from .session import build_session
 
     spark = build_session(f"fleetpulse-{args.job}")
-    result = available[args.job](spark, args.source_dir)
-    if args.strict:
-        if args.job not in STRICT_JOBS:
-            print(f"--strict goes with {' and '.join(STRICT_JOBS)}", file=sys.stderr)
-            return 2
-        try:
+    job = available[args.job]
+    try:
+        if args.strict and args.job in STRICT_IMPORTS:
+            result = job(spark, args.source_dir, strict=True)
+        else:
+            result = job(spark, args.source_dir)
+        if args.strict and args.job in STRICT_JOBS:
             STRICT_JOBS[args.job](result)
-        except ValueError as fault:
-            print(fault, file=sys.stderr)
-            return 1
+    except ValueError as fault:
+        print(fault, file=sys.stderr)
+        return 1
     if args.write:
         result.write.mode("errorifexists").parquet(args.write)
     else:

@@ -4,7 +4,8 @@
 sets aside (quarantines) rows that break a rule the strict import enforces
 row by row, drops exact repeats and writes the loaded tables as one
 committed set. Key conflicts, orphan machine ids and other nulls load as
-they are; ``quality_audit`` reports them.
+they are; ``quality_audit`` reports them. ``import_csv_exports`` loads the tables
+from CSV files instead, every row as it is.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from .. import __version__
 from ..operators.ordering import sequence_numbers
 from ..sources.schemas import NOT_NULL, SCHEMAS, TABLES, TELEMETRY, string_limits
 from ..sources.snapshots import TableSet, input_fingerprint, output_root
-from ..sources.tables import FleetTables, read_table, table_path
+from ..sources.tables import FleetTables, load_csv, read_table, table_path
+from .quality import assert_no_violations, quality_audit
 
 REJECT_RULE = "rejected_rule"
 QUARANTINE_SUFFIX = "_quarantine"
@@ -113,6 +115,28 @@ def load_run_name(spark: SparkSession, source_dir: str) -> str:
     return f"{fingerprint}v{__version__}"
 
 
+def csv_path(source_dir: str, table: str) -> str:
+    """Location of the CSV export of ``table``: a file or a folder of files."""
+    return f"{source_dir.rstrip('/')}/{table}.csv"
+
+
+def import_csv_exports(spark: SparkSession, source_dir: str, strict: bool = False) -> FleetTables:
+    """Import the CSV exports of all four tables and publish them as one typed set.
+
+    Every row is kept as it is; see ``load_csv`` for what stops an import. A strict
+    import also stops if any declared rule is broken, and then publishes nothing.
+    """
+    store = TableSet(spark, f"{output_root(spark)}/imported")
+    files = input_fingerprint(spark, [csv_path(source_dir, t) for t in TABLES])
+    run = store.open_run(f"{files}v{__version__}")
+    store.write_all(run, {t: load_csv(spark, t, csv_path(source_dir, t)) for t in TABLES})
+    tables = loaded_tables(spark, store, run)
+    if strict:
+        assert_no_violations(quality_audit(tables))
+    store.commit(run)
+    return tables
+
+
 def assign_telemetry_id(tel: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Number every reading 1..n in a repeatable order that ignores load order and file split.
 
@@ -136,6 +160,11 @@ def run_ingest_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest_tables(FleetTables.read(spark, source_dir), store, store.open_run(load_run_name(spark, source_dir)))
 
 
+def run_import_csv_exports(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
+    """Import the CSV exports in ``source_dir`` and return the imported telemetry."""
+    return import_csv_exports(spark, source_dir, strict).telemetry
+
+
 def run_assign_telemetry_id(spark: SparkSession, source_dir: str) -> DataFrame:
     return assign_telemetry_id(read_table(spark, source_dir, TELEMETRY))
 

@@ -28,32 +28,39 @@ def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(source_dir, table))
 
 
+#: What the CSV reader puts for an empty field, to tell it from a quoted empty text.
+CSV_NULL = "\0null\0"
+
+
 def load_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Load a headed CSV export of ``table`` under its declared types.
 
-    Columns are matched by header name, in any order, and columns that the table does
-    not have are left out; those that the file lacks are null. Telemetry exports may lack ``telemetry_id``; readings are
-    then numbered from 1 in the order of their values. A malformed value (an unparsable
-    number or a decimal that overflows its declared precision) fails the read
-    instead of turning into a null. The literal text ``None`` stays a value:
-    in the maintenance log it means "no component replaced".
+    Columns are matched by header name, in any order; columns that the table does not
+    have are left out. A missing column stops the load, except ``telemetry_id``: such
+    readings are numbered from 1 in the order of their values. A malformed value (an
+    unparsable number or a decimal that overflows its declared precision) fails the read
+    instead of turning into a null. An empty field is null and ``""`` an empty text.
+    The literal text ``None`` stays a value: in the maintenance log it means "no
+    component replaced".
+
+    Quoted texts may hold line breaks, so Spark reads each file in one task. Export
+    large tables as many files.
     """
     declared = SCHEMAS[table]
-    header = spark.read.option("header", True).csv(path).columns
+    reader = spark.read.options(header=True, escape='"', multiLine=True, nullValue=CSV_NULL)
+    header = reader.csv(path).columns
+    numbered = table == TELEMETRY and "telemetry_id" not in header
+    missing = [name for name in declared.names if name not in header and not (numbered and name == "telemetry_id")]
+    if missing:
+        raise ValueError(f"{path} lacks columns of {table}: {', '.join(missing)}")
     found = [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]
-    loaded = (
-        spark.read.schema(StructType(found))
-        .option("header", True)
-        .option("mode", "FAILFAST")
-        .option("enforceSchema", False)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-        .csv(path)
-    )
-    if table == TELEMETRY and "telemetry_id" not in header:
+    loaded = reader.schema(StructType(found)).options(
+        mode="FAILFAST", enforceSchema=False, timestampNTZFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+    ).csv(path)
+    if numbered:
         order = [F.col(name).asc_nulls_first() for name in header]
         loaded = sequence_numbers(loaded, order, "telemetry_id")
-    missing = {f.name: F.lit(None).cast(f.dataType) for f in declared if f.name not in loaded.columns}
-    return loaded.withColumns(missing).select(*declared.names)
+    return loaded.select(*declared.names)
 
 
 @dataclass(frozen=True)

@@ -5,8 +5,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import telemetry
-from fleetpulse.plans.ingest import assign_telemetry_id, ingest_tables, loaded_tables, split_rows
-from fleetpulse.sources.snapshots import TableSet
+from fleetpulse.plans.ingest import (
+    assign_telemetry_id,
+    csv_path,
+    import_csv_exports,
+    ingest_tables,
+    loaded_tables,
+    split_rows,
+)
+from fleetpulse.sources.schemas import SCHEMAS
+from fleetpulse.sources.snapshots import TableSet, output_root
 from fleetpulse.sources.tables import FleetTables, load_csv
 
 
@@ -40,6 +48,36 @@ def test_csv_keeps_the_none_text(spark, tmp_path):
     assert row.action_timestamp.hour == 8
 
 
+def test_csv_without_a_declared_column_stops_the_load(spark, tmp_path):
+    path = tmp_path / "e.csv"
+    path.write_text("machine_id,fluid_type\nA,synthetic\n")  # a made-up register
+    with pytest.raises(ValueError, match="maintenance_priority"):
+        load_csv(spark, "equipment_master", str(path))
+
+
+def test_strict_import_publishes_nothing_when_a_rule_is_broken(spark, tmp_path):
+    # Made-up exports: one reading of an unregistered machine, with an empty and a missing text.
+    rows = {
+        "equipment_master": {"machine_id": "A"},
+        "sensor_telemetry": {"timestamp": "2024-01-01 00:00:00.25", "machine_id": "B", "shift": '""'},
+    }
+    for table, schema in SCHEMAS.items():
+        names = [name for name in reversed(schema.names) if name != "telemetry_id"]
+        lines = [",".join(names)]
+        if table in rows:
+            lines.append(",".join(rows[table].get(name, "") for name in names))
+        open(csv_path(str(tmp_path), table), "w").write("\n".join(lines) + "\n")
+    imported = TableSet(spark, f"{output_root(spark)}/imported")
+    before = imported.latest_run()
+    with pytest.raises(ValueError, match="foreign_key"):
+        import_csv_exports(spark, str(tmp_path), strict=True)
+    assert imported.latest_run() == before
+    reading = import_csv_exports(spark, str(tmp_path)).telemetry.first()
+    assert imported.latest_run() != before
+    assert (reading.telemetry_id, reading.shift, reading.failure_mode) == (1, "", None)
+    assert reading.timestamp.microsecond == 250_000
+
+
 def test_rejected_rows_carry_their_rule_and_repeats_load_once(spark):
     long_shift = "x" * 21  # made-up over-long label for the length rule
     tel = telemetry(

@@ -76,7 +76,8 @@ def test_a_stopped_run_goes_on_and_a_finished_one_is_not_reused(spark, tmp_path)
 def test_exports_load_by_header_and_get_missing_ids(spark, tmp_path):
     path = str(tmp_path / "export")
     rows = [reading("B", "2024-01-01 10:00:00", 5), reading("A", "2024-01-01 11:00:00", 6)]
-    reordered = telemetry(spark, rows).select("pressure_bar", "machine_id", "timestamp", F.lit("x").alias("extra"))
+    columns = ["pressure_bar", *[c for c in reversed(TELEMETRY_SCHEMA.names) if c not in ("pressure_bar", "telemetry_id")]]
+    reordered = telemetry(spark, rows).select(*columns, F.lit("x").alias("extra"))
     reordered.write.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
     loaded = load_csv(spark, TELEMETRY, path)
     assert [f.dataType for f in loaded.schema] == [f.dataType for f in TELEMETRY_SCHEMA]

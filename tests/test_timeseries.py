@@ -1,13 +1,16 @@
 import random
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from builders import telemetry
 from fleetpulse.operators.timeseries import forward_fill, valid_counts
+from fleetpulse.plans.fill_quality import fill_method_backtest
 from fleetpulse.plans.telemetry import GAP_GROUP_COLUMNS, gap_groups, telemetry_cleaned
 from fleetpulse.sources.schemas import CHANNELS
+from fleetpulse.sources.tables import read_table
 
 
 def _pressure(df):
@@ -144,3 +147,16 @@ def test_valid_counts_share_count_at_same_time(spark):
     counted = valid_counts(tel, {"n": "pressure_bar"}).orderBy("telemetry_id").collect()
     assert [r.n for r in counted] == [0, 1, 1, 2]
     assert set(GAP_GROUP_COLUMNS.values()) == set(CHANNELS)
+
+
+def test_backtest_does_not_depend_on_the_block_size(spark, sf001):
+    readings = read_table(spark, sf001, "sensor_telemetry")
+    whole, cut = (fill_method_backtest(readings, block_values=n).toPandas() for n in (1 << 16, 4))
+    columns = ["channel", "gap"]
+    pd.testing.assert_frame_equal(whole.sort_values(columns, ignore_index=True), cut.sort_values(columns, ignore_index=True))
+    assert len(whole) == 18 and (whole.readings > 0).all()
+
+
+def test_backtest_of_no_readings_has_a_row_per_channel_and_gap(spark):
+    rows = fill_method_backtest(telemetry(spark, [])).collect()
+    assert len(rows) == 18 and all(r.readings == 0 and r.forward_error is None for r in rows)
