@@ -15,10 +15,20 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in FLEET_TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
+        path = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
+#: DuckDB's names of types that Spark calls otherwise.
+SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+
+
+def sql_types(data_dir: str, sql: str) -> list[str]:
+    described = duck(data_dir).execute(f"DESCRIBE {sql}").fetchall()
+    return [SPARK_TYPES.get(row[1].lower(), row[1].lower()) for row in described]
+
+
 def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
@@ -48,6 +58,7 @@ def sql_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 def assert_matches_sql(df, data_dir: str, sql: str) -> None:
     names, expected = sql_rows(data_dir, sql)
     assert list(df.columns) == names, (df.columns, names)
+    assert [f.dataType.simpleString() for f in df.schema] == sql_types(data_dir, sql)
     got = rows_of(df)
     assert len(got) == len(expected), (len(got), len(expected))
     diffs = [(g, e) for g, e in zip(got, expected) if g != e]
