@@ -138,10 +138,11 @@ def near_duplicates(
     """Group documents whose fingerprints are connected by steps of at most ``radius`` bits.
 
     ``documents`` needs doc_id, text and ``document_row_key`` (see ``with_row_key``). Returns per
-    row: file and row of its key, doc_id, fingerprint (16 hexadecimal digits) and
-    component_id, the smallest doc_id of its group. Missing and empty texts have
-    fingerprint zero and link like any other. A group without any doc_id has a missing
-    component_id. Repeated rows share a group. An empty table gives an empty result.
+    row: file and row of its key, doc_id, fingerprint (16 hexadecimal digits),
+    component_id, the smallest doc_id of its group, and component, which names the group
+    even where doc_ids repeat or are missing. Missing and empty texts have fingerprint
+    zero and link like any other. A group without any doc_id has a missing component_id.
+    Repeated rows share a group. An empty table gives an empty result.
     """
     found = written_once(fingerprints(documents, shingle_words))
     distinct = written_once(found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
@@ -150,9 +151,10 @@ def near_duplicates(
         "component", F.coalesce("component", "fingerprint")
     )
     firsts = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = written_once(classes.join(firsts, "component").select("fingerprint", "component_id"))
+    classes = written_once(classes.join(firsts, "component").select("fingerprint", "component_id", "component"))
     return found.join(classes, "fingerprint").select(
-        "file", "row", "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+        "file", "row", "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        "component_id", "component",
     )
 
 
@@ -161,7 +163,7 @@ def keep_one_per_group(documents: DataFrame) -> DataFrame:
     and rows otherwise unchanged."""
     keyed = with_row_key(documents)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "file", "row")
-    kept = near_duplicates(keyed).groupBy("component_id").agg(F.min(order).alias("first"))
+    kept = near_duplicates(keyed).groupBy("component").agg(F.min(order).alias("first"))
     kept = kept.select(F.struct("first.file", "first.row").alias(ROW_KEY))
     return keyed.join(kept, ROW_KEY, "left_semi").select(*documents.columns)
 

@@ -69,6 +69,14 @@ def test_one_document_stays_of_each_near_duplicate_group(documents):
     assert kept.schema == documents.schema and kept.count() == groups
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_different_documents_stay_when_ids_are_missing_or_repeated(spark, doc_id):
+    # Made up for the test: texts without a common word, and a copy of the first.
+    texts = [" ".join(f"{letter}{i}" for i in range(60)) for letter in "abcdef"]
+    documents = spark.createDataFrame([(doc_id, text) for text in [*texts, texts[0]]], "doc_id long, text string")
+    assert sorted(row.text for row in simhash.keep_one_per_group(documents).collect()) == texts
+
+
 def test_long_chains_are_one_component(spark):
     links = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     links = links.unionByName(spark.createDataFrame([(900, 901), (902, 901), (5, 5)], "a long, b long"))
