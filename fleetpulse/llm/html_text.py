@@ -22,8 +22,11 @@ from fleetpulse.llm.boosting import BoostedTrees
 #: Pages that the element classifier is trained on, about this many at most.
 TRAINING_PAGES = 400
 
+#: Comments, elements whose content is skipped, and single tags. A self-closed svg has no
+#: content, whereas browsers ignore the slash in the other skipped elements.
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title|template|noscript|iframe|svg)\b.*?(?:</(?P=raw)\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title|template|noscript|iframe|svg)(?=[\s/>])"""
+    r"""(?:(?<=svg)(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>|.*?(?:</(?P=raw)\s*>|\Z))"""
     r"""|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<more>(?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""",
     re.IGNORECASE | re.DOTALL,
 )

@@ -101,6 +101,18 @@ def test_pages_without_an_example_keep_every_block(spark):
     assert html_text.extract_main_text(pages, None).first().text == "a\nb"
 
 
+@pytest.mark.parametrize(
+    "icon",
+    [
+        "<svg-icon></svg-icon>", "<svg-icon name='x'/>", "<title-bar></title-bar>", "<svg/>", '<svg class="a>b" />',
+        "<SVG\nviewBox='0 0 1 1'/>", "<svg><path d='M0'/><text>no</text></svg>", "<svg width='1'><g/>no</svg >",
+    ],
+)
+def test_text_behind_an_icon_stays(icon):
+    page = html_text.Page(f"<p>before {icon} beside<p>behind<svg>no</svg><p>last")
+    assert [text for _, text in page.blocks] == ["before beside", "behind", "last"]
+
+
 def test_nearest_vectors_match_comparing_all(spark):
     draw = np.random.default_rng(3)
     vectors = {i: np.round(draw.normal(0, 0.3, 8), 1).tolist() for i in range(300)}
