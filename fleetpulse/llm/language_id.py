@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fleetpulse.llm.common import ROW_KEY, with_row_key
 
 UNKNOWN = "und"
-#: Labelled documents that the filters are learned from, about this many at most.
+#: Labelled documents of each language that the filters are learned from, about this many at most.
 TRAINING_DOCUMENTS = 40_000
 #: N-grams rarer than this in every language are left out, which bounds the model.
 LEAST_SHARE = 2e-5
@@ -87,16 +87,19 @@ def _slots(grams: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def learn_filters(labelled: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> LanguageFilters:
-    """Learn the filters from the text and lang of a bounded sample of labelled rows.
+    """Learn the filters from doc_id, text and lang of labelled rows.
 
-    Rows without text or lang are left out. The sample is taken by a hash of the text,
-    and n-grams are counted by Spark; the driver gets those frequent enough in some
-    language, whose number ``LEAST_SHARE`` bounds.
+    Rows without text or lang are left out. Each language has a bounded sample of its
+    own, taken by a hash of doc_id and text, with at least one row however rare the
+    language is. N-grams are counted by Spark; the driver gets those frequent enough in
+    some language, whose number ``LEAST_SHARE`` bounds.
     """
-    labelled = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).dropna()
-    rows = labelled.count()
-    part = min(1.0, training_documents / max(1, rows))
-    sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(part * (1 << 20)) + 1)
+    draw = F.xxhash64("doc_id", "text") / F.lit(2.0**64) + 0.5
+    labelled = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string"), draw.alias("draw")).dropna()
+    limits = labelled.groupBy("lang").agg(
+        F.greatest(F.lit(float(training_documents)) / F.count("*"), F.min("draw")).alias("limit")
+    )
+    sample = labelled.join(F.broadcast(limits), "lang").filter("draw <= limit").select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,9 +159,13 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
 
 def keep_known_languages(documents: DataFrame) -> DataFrame:
     """The documents without those that are in no language: texts without letters and
-    texts that share hardly any n-grams with any language."""
+    texts that share hardly any n-grams with any language that ``lang`` names. If it
+    names none, only texts without letters go."""
+    filters = learn_filters(documents)
+    if not filters.languages:
+        return documents.filter(F.col("text").rlike(LETTER.pattern))
     keyed = with_row_key(documents)
-    found = identify_languages(keyed, learn_filters(documents.filter(~held_out())))
+    found = identify_languages(keyed, filters)
     kept = found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("known") >= LEAST_KNOWN)).select(ROW_KEY)
     return keyed.join(kept, ROW_KEY, "left_semi").select(*documents.columns)
 

@@ -33,6 +33,26 @@ def test_texts_without_letters_have_no_language(documents, no_documents, rows):
     assert untaught.filter("lang_pred <> 'und'").count() == 0
 
 
+def own_alphabet(i):
+    """A made-up text in letters that no other number's text has."""
+    letters = [chr(0x4E00 + 20 * i + k) for k in range(20)]
+    return " ".join("".join(letters[k:] + letters[:k]) for k in range(20))
+
+
+def test_a_rare_language_is_learned_beside_a_common_one(spark):
+    rows = [(i, f"the common words of document {i}", "en") for i in range(400)] + [(400, own_alphabet(0), "rare")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language_id.learn_filters(frame, training_documents=4).languages == ["en", "rare"]
+
+
+@pytest.mark.parametrize("labelled", [True, False])
+def test_documents_in_single_or_unlabelled_languages_stay(spark, labelled):
+    rows = [(i, own_alphabet(i), f"language {i}" if labelled else None) for i in range(30)]
+    rows += [(30, "12 34", None), (31, None, None), (32, "", None)]
+    kept = language_id.keep_known_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(30))
+
+
 def test_languages_need_no_labels_or_sources_to_be_told(documents):
     filters = language_id.learn_filters(documents)
     keyed = with_row_key(documents)
