@@ -1,7 +1,7 @@
 """Tell the language of documents with bit-sliced n-gram filters.
 
 One Bloom filter table holds all languages: each slot is a bitmask with one bit per
-language, and the masks at an n-gram's slots, joined by AND, name every language in
+language, in as many 64-bit words as that takes, and the masks at an n-gram's slots, joined by AND, name every language in
 which that n-gram is typical. A text's n-grams are looked up, hits are counted per
 language and corrected for the filter's false positives, and the language with the
 most hits wins.
@@ -30,7 +30,7 @@ LEAST_SHARE = 2e-5
 TYPICAL = 0.5
 #: A document with a smaller share of known n-grams is in none of the languages.
 LEAST_KNOWN = 0.05
-MOST_LANGUAGES = 63
+WORD_BITS = 64
 
 LETTER = regex.compile(r"\p{L}")
 
@@ -44,27 +44,40 @@ def text_grams(text: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """The bit-sliced filter table and what each language's false positives are."""
+    """The bit-sliced filter table and what each language's false positives are.
+
+    Row w of the table holds word w of every slot's bitmask.
+    """
 
     languages: list[str]
     table: np.ndarray
     false_positives: np.ndarray
 
     @staticmethod
-    def build(languages: list[str], grams: np.ndarray, masks: np.ndarray) -> LanguageFilters:
-        size = 1 << max(10, int(16 * len(grams)).bit_length())
-        table = np.zeros(size, dtype=np.uint64)
+    def build(languages: list[str], grams: np.ndarray, spoken: np.ndarray) -> LanguageFilters:
+        """``grams[i]`` is typical of the language numbered ``spoken[i]``."""
+        # A language only fills bits of its own, so the largest one bounds the slots needed.
+        needed = min(16 * len(grams), 64 * int(np.bincount(spoken).max(initial=0)))
+        size = 1 << max(10, needed.bit_length())
+        table = np.zeros((-(-len(languages) // WORD_BITS), size), dtype=np.uint64)
+        masks = np.left_shift(np.uint64(1), (spoken % WORD_BITS).astype(np.uint64))
         for slot in _slots(grams, size):
-            np.bitwise_or.at(table, slot, masks)
-        filled = [(table >> np.uint64(i) & np.uint64(1)).mean() for i in range(len(languages))]
+            np.bitwise_or.at(table.reshape(-1), spoken // WORD_BITS * size + slot, masks)
+        filled = [
+            (table[i // WORD_BITS] >> np.uint64(i % WORD_BITS) & np.uint64(1)).mean() for i in range(len(languages))
+        ]
         return LanguageFilters(languages, table, np.square(filled))
 
     def hits(self, text: str) -> np.ndarray:
         """Per language the share of the text's n-grams that are typical of it."""
-        first, second = _slots(text_grams(text), len(self.table))
-        masks, times = np.unique(self.table[first] & self.table[second], return_counts=True)
-        bits = masks[None, :] >> np.arange(len(self.languages), dtype=np.uint64)[:, None] & np.uint64(1)
-        found = bits.astype(np.int64) @ times / times.sum()
+        first, second = _slots(text_grams(text), self.table.shape[1])
+        found = []
+        for start, word in zip(range(0, len(self.languages), WORD_BITS), self.table, strict=True):
+            masks, times = np.unique(word[first] & word[second], return_counts=True)
+            own = np.arange(min(WORD_BITS, len(self.languages) - start), dtype=np.uint64)
+            bits = masks[None, :] >> own[:, None] & np.uint64(1)
+            found.append(bits.astype(np.int64) @ times / times.sum())
+        found = np.concatenate(found)
         return np.clip((found - self.false_positives) / (1 - self.false_positives), 0, 1)
 
     def predict(self, text: str | None) -> tuple[str, float, float]:
@@ -114,15 +127,14 @@ def learn_filters(labelled: DataFrame, training_documents: int = TRAINING_DOCUME
     counts = sample.mapInArrow(count, "lang string, gram long, times long").groupBy("lang", "gram")
     counts = counts.agg(F.sum("times").alias("times")).persist()
     totals = counts.groupBy("lang").agg(F.sum("times").alias("total"))
-    totals = totals.orderBy(F.desc("total"), "lang").limit(MOST_LANGUAGES)
     shares = counts.join(F.broadcast(totals), "lang").withColumn("share", F.col("times") / F.col("total"))
-    frequent = shares.filter(F.col("share") >= LEAST_SHARE).toPandas()
+    frequent = shares.filter(F.col("share") >= LEAST_SHARE).select("lang", "gram", "share").toArrow().to_pandas()
     counts.unpersist()
     languages = sorted(frequent["lang"].unique())
     top = frequent.groupby("gram")["share"].transform("max")
     typical = frequent[frequent["share"] >= TYPICAL * top]
-    bits = np.left_shift(np.uint64(1), np.searchsorted(languages, typical["lang"]).astype(np.uint64))
-    return LanguageFilters.build(languages, typical["gram"].to_numpy(np.uint32), bits)
+    spoken = typical["lang"].map({lang: i for i, lang in enumerate(languages)}).to_numpy(np.int64)
+    return LanguageFilters.build(languages, typical["gram"].to_numpy(np.uint32), spoken)
 
 
 def held_out() -> Column:

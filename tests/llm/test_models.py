@@ -45,6 +45,13 @@ def test_a_rare_language_is_learned_beside_a_common_one(spark):
     assert language_id.learn_filters(frame, training_documents=4).languages == ["en", "rare"]
 
 
+def test_any_number_of_languages_is_told_apart(spark):
+    rows = [(i, own_alphabet(i), f"language {i}") for i in range(150)]
+    frame = with_row_key(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    found = language_id.identify_languages(frame, language_id.learn_filters(frame)).collect()
+    assert {row.doc_id: row.lang_pred for row in found} == {i: lang for i, _, lang in rows}
+
+
 @pytest.mark.parametrize("labelled", [True, False])
 def test_documents_in_single_or_unlabelled_languages_stay(spark, labelled):
     rows = [(i, own_alphabet(i), f"language {i}" if labelled else None) for i in range(30)]
