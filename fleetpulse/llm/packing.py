@@ -15,6 +15,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -43,11 +44,20 @@ PIECE_SCHEMA = (
 )
 
 
+#: A space that belongs to other white space, and one that starts a word.
+LOOSE_SPACE, WORD_SPACE = re.compile(r" (?:\s|$)"), re.compile(r"(?<! ) (?=\S)")
+
+
+def space_led_words(text: str) -> list[str]:
+    """``text`` cut at each space that starts a word; the space itself is left out."""
+    return WORD_SPACE.split(text) if LOOSE_SPACE.search(text) else text.split(" ")
+
+
 class WordCachedEncoder:
     """Byte-level BPE ids of whole texts as little-endian 32-bit bytes.
 
-    A single space before a word always starts a new BPE unit, so a text is the
-    concatenation of its space-led words, and the ids of frequent words are kept.
+    A space before a word always starts a new BPE unit, so a text is the concatenation of
+    its space-led words, and the ids of frequent words are kept.
     """
 
     def __init__(self, tokenizer_file: str, cached_words: int = CACHED_WORDS):
@@ -77,9 +87,7 @@ class WordCachedEncoder:
         return ids
 
     def encode(self, text: str) -> bytes:
-        if "  " in text or text.endswith(" "):
-            return self._ids(text)
-        first, *words = text.split(" ")
+        first, *words = space_led_words(text)
         get, new = self._known.get, self._new_word
         return self._ids(first) + b"".join([get(word) or new(word) for word in words])
 
@@ -93,7 +101,8 @@ def _byte_of_character() -> dict[str, int]:
 
 
 @functools.lru_cache(maxsize=1)
-def _encoder(tokenizer_file: str) -> WordCachedEncoder:
+def tokenizer_of(tokenizer_file: str) -> WordCachedEncoder:
+    """The encoder of a tokenizer file, kept by each Python process."""
     return WordCachedEncoder(tokenizer_file)
 
 
@@ -106,7 +115,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = SEQU
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = _encoder(tokenizer_file), TaskContext.get().partitionId()
+        encoder, task = tokenizer_of(tokenizer_file), TaskContext.get().partitionId()
         end, seen = np.array([END_TOKEN], dtype="<u4").tobytes(), np.zeros(capacity + 1, dtype=np.int64)
         for batch in batches:
             rows = []
