@@ -44,12 +44,12 @@ PIECE_SCHEMA = (
 )
 
 
-#: A space that belongs to other white space, and one that starts a word.
-LOOSE_SPACE, WORD_SPACE = re.compile(r" (?:\s|$)"), re.compile(r"(?<! ) (?=\S)")
+#: A space at an end or before other white space, and one that starts a further word.
+LOOSE_SPACE, WORD_SPACE = re.compile(r"^ | (?:\s|$)"), re.compile(r"(?<=[^ ]) (?=\S)")
 
 
 def space_led_words(text: str) -> list[str]:
-    """``text`` cut at each space that starts a word; the space itself is left out."""
+    """``text`` cut at each single space between words; the space itself is left out."""
     return WORD_SPACE.split(text) if LOOSE_SPACE.search(text) else text.split(" ")
 
 
@@ -73,6 +73,7 @@ class WordCachedEncoder:
         self._encoding = tiktoken.Encoding(
             "byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
+        self.token_bytes = {rank: token for token, rank in ranks.items()}
         self._known: dict[str, bytes] = {}
         self._cached_words = cached_words
 
