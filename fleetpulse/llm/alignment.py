@@ -11,20 +11,22 @@ second pass aligns the documents again and looks up the count of each link. It h
 vectors of at most ``PASS_SHARDS`` shards; a corpus with more pairs takes a pass for each
 such set, whose results add up.
 
-Both tokenizers start a new token at a space before a word, so words are aligned on their
-own, and the alignments of words met before are kept.
+Both tokenizers start a new token at a space before a word, so each distinct word of a batch
+of texts is aligned once.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import pickle
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +41,11 @@ SHARD_PAIRS, PASS_SHARDS = 1 << 16, 128
 #: Tasks whose counts are summed by one task.
 SUMMED_TASKS = 64
 BUCKET_BITS = 20
-#: Characters of aligned words and their groups that a Python process keeps.
-KEPT_CHARACTERS = 1 << 26
+#: Bytes of text that are aligned at once, and words that are tokenised as one text.
+PART_BYTES, JOINED_WORDS = 1 << 24, 2000
+
+#: White space of any kind, as Arrow's regular expressions write it.
+SPACE = r"[\s\v\p{Z}\x{1C}-\x{1F}\x{85}]"
 
 SUMS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 ALIGNED_DDL = f"file long, row long, doc_id long, {' long, '.join(SUMS)} long, groups string"
@@ -48,76 +53,123 @@ SHARD_DDL = "shard long, slice long, function binary, counts binary"
 
 
 @dataclass
-class AlignedWords:
-    """Words by number, with their links (pairs of token ids as one 32-bit value) and groups."""
-
-    tokenizer_file: str
-    piece_model: str
-    kept: int = KEPT_CHARACTERS
-    _numbers: dict[str, int] = field(default_factory=dict)
-    links: list[np.ndarray] = field(default_factory=list)
-    groups: list[str] = field(default_factory=list)
-    sizes: list[tuple[int, int, int]] = field(default_factory=list)
-    _characters: int = 0
-
-    def __post_init__(self) -> None:
-        self._bytewise = tokenizer_of(self.tokenizer_file)
-        self._pieces = sentencepiece.SentencePieceProcessor(model_file=self.piece_model)
+class Alignment:
+    """The distinct words of some texts with their aligned tokens, and the texts as words."""
+
+    #: Numbers of the words of all texts, and how many of them come before each text's end.
+    words: np.ndarray
+    ends: np.ndarray
+    #: Per distinct word its tokens A and B, groups and links; the links (pairs of token ids
+    #: as one 32-bit value) follow each other in ``links``.
+    sizes: np.ndarray
+    links: np.ndarray
+    groups: list[str]
+
+
+class Aligner:
+    """Aligns the tokens of two tokenizers word by word."""
+
+    def __init__(self, tokenizer_file: str, piece_model: str):
+        self._bytewise = tokenizer_of(tokenizer_file)
+        self._pieces = sentencepiece.SentencePieceProcessor(model_file=piece_model)
         self.vocabulary = self._pieces.get_piece_size()
-        if (max(self._bytewise.token_bytes) + 1) * self.vocabulary > 1 << 32:
+        bytewise = self._bytewise.token_bytes
+        if (max(bytewise) + 1) * self.vocabulary > 1 << 32:
             raise ValueError("pairs of these vocabularies do not fit 32 bits")
-        self._piece_bytes = [
+        self._spelling = [
             bytes([int(piece[3:5], 16)]) if self._pieces.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(self._pieces.id_to_piece, range(self.vocabulary)))
         ]
+        self._lengths_a = np.array([len(bytewise.get(i, b"")) for i in range(max(bytewise) + 1)])
+        self._lengths_b = np.array([len(piece) for piece in self._spelling])
+        # Ids as they are written in groups: A before another A or a B, B before another B or a group.
+        ids_a, ids_b = range(len(self._lengths_a)), range(self.vocabulary)
+        self._written = [f"{i}{mark}" for ids, marks in ((ids_a, ",|"), (ids_b, ",;")) for mark in marks for i in ids]
+
+    def _aligned(
+        self, words: list[str], lengths: np.ndarray, with_groups: bool
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, list[str]]]:
+        """Sizes, links and groups of words, which are read as one text with single spaces.
+        ``lengths`` are in bytes. A word that the tokens of B do not spell has no tokens."""
+        text = " ".join(words)
+        a, b = np.frombuffer(self._bytewise.ids(f" {text}"), dtype="<u4"), np.array(self._pieces.encode(text), dtype=np.int64)
+        if b"".join(map(self._spelling.__getitem__, b.tolist())) != f" {text}".encode():
+            if len(words) == 1:
+                yield np.zeros((1, 4), dtype=np.int64), np.zeros(0, dtype=np.uint32), [""]
+            else:
+                half = len(words) // 2
+                yield from self._aligned(words[:half], lengths[:half], with_groups)
+                yield from self._aligned(words[half:], lengths[half:], with_groups)
+            return
+        # Between two neighbouring token ends lies exactly one link.
+        ends_a, ends_b = np.cumsum(self._lengths_a[a]), np.cumsum(self._lengths_b[b])
+        stops = np.zeros((4, ends_a[-1] + 1), dtype=np.int64)
+        stops[0, ends_a] = stops[1, ends_b] = 1
+        stops[2], stops[3] = stops[0] & stops[1], stops[0] | stops[1]
+        up_to, ends = np.cumsum(stops, axis=1), np.flatnonzero(stops[3])
+        at_a, at_b = (up_to[:2] - stops[:2])[:, ends]
+        links = (a[at_a].astype(np.int64) * self.vocabulary + b[at_b]).astype(np.uint32)
+        counts, groups = up_to[:, np.cumsum(lengths + 1)].T, []
+        if with_groups:
+            before = up_to[2] - stops[2]
+            group_a, group_b = before[ends_a], before[ends_b]
+            order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
+            closes_a, closes_b = stops[2, ends_a], stops[2, ends_b]
+            first_b = 2 * len(self._lengths_a)
+            forms = np.concatenate([a + closes_a * len(self._lengths_a), first_b + b + closes_b * self.vocabulary])[order]
+            written = list(map(self._written.__getitem__, forms.tolist()))
+            cuts = [0, *(counts[:, 0] + counts[:, 1]).tolist()]
+            groups = ["".join(written[start:stop]) for start, stop in itertools.pairwise(cuts)]
+        yield np.diff(counts, axis=0, prepend=0), links, groups
+
+    def align(self, texts: pa.StringArray, with_groups: bool = True) -> Alignment:
+        """Texts that are missing, empty or not spelled by the tokens have no words."""
+        in_texts = _words(texts)
+        lengths = in_texts.value_lengths().to_numpy().astype(np.int64)
+        coded = in_texts.flatten().dictionary_encode()
+        # Words with white space at an end are tokenised on their own.
+        alone = pc.match_substring_regex(coded.dictionary, f"^{SPACE}|{SPACE}$").to_numpy(zero_copy_only=False)
+        order, joined = np.argsort(alone, kind="stable"), int(np.count_nonzero(~alone))
+        distinct = coded.dictionary.take(pa.array(order))
+        numbers = np.empty(len(order), dtype=np.int64)
+        numbers[order] = np.arange(len(order))
+        words = numbers[coded.indices.to_numpy()]
+
+        sizes_in_bytes, spelled = pc.binary_length(distinct).to_numpy().astype(np.int64), distinct.to_pylist()
+        cuts = [*range(0, joined, JOINED_WORDS), *range(joined, len(order) + 1)]
+        parts = [
+            part for start, stop in itertools.pairwise(cuts)
+            for part in self._aligned(spelled[start:stop], sizes_in_bytes[start:stop], with_groups)
+        ]
+        sizes = np.concatenate([np.zeros((0, 4), dtype=np.int64), *[part[0] for part in parts]])
+        links = np.concatenate([np.zeros(0, dtype=np.uint32), *[part[1] for part in parts]])
+
+        unspelled = np.diff(np.cumsum(np.append(0, sizes[words, 0] == 0))[np.cumsum(np.append(0, lengths))]) > 0
+        words, lengths = words[~np.repeat(unspelled, lengths)], np.where(unspelled, 0, lengths)
+        return Alignment(words, np.cumsum(np.append(0, lengths)), sizes, links, [g for part in parts for g in part[2]])
 
-    def _align(self, word: str) -> int:
-        """Number a word that follows a space; -1 if the tokens do not spell it."""
-        spelled = f" {word}".encode()
-        a = np.frombuffer(self._bytewise.encode(f" {word}"), dtype="<u4").tolist()
-        b = self._pieces.encode(word)
-        bytes_a, bytes_b = [self._bytewise.token_bytes[i] for i in a], [self._piece_bytes[i] for i in b]
-        if b"".join(bytes_a) != spelled or b"".join(bytes_b) != spelled:
-            return -1
-        links, groups, i, j, first_a, first_b = [], [], 0, 0, 0, 0
-        end_a, end_b = len(bytes_a[0]), len(bytes_b[0])
-        while True:
-            links.append(a[i] * self.vocabulary + b[j])
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
-                first_a, first_b = i, j
-                if i == len(a):
-                    break
-            end_a += len(bytes_a[i]) if step_a else 0
-            end_b += len(bytes_b[j]) if step_b else 0
-        self.links.append(np.array(links, dtype=np.uint32))
-        self.groups.append(";".join(groups))
-        self.sizes.append((len(a), len(b), len(groups)))
-        self._characters += len(word) + len(self.groups[-1]) + 4 * len(links)
-        return len(self.links) - 1
-
-    def read(self, texts: Iterator[str]) -> list[np.ndarray]:
-        """The numbers of the words of each text, none where a text cannot be aligned.
-
-        Numbers hold until the next call.
-        """
-        if self._characters > self.kept:
-            self._numbers, self.links, self.groups, self.sizes, self._characters = {}, [], [], [], 0
-        known, found = self._numbers, []
-        for text in texts:
-            words = space_led_words(text) if text else []
-            for word in set(words).difference(known):
-                known[word] = self._align(word)
-            numbers = np.fromiter(map(known.__getitem__, words), dtype=np.int64, count=len(words))
-            found.append(numbers if len(numbers) and numbers.min() >= 0 else numbers[:0])
-        return found
+
+def _words(texts: pa.StringArray) -> pa.ListArray:
+    """``space_led_words`` of each text, none for missing and empty ones."""
+    texts = texts.fill_null("")
+    plain = pc.invert(pc.match_substring_regex(texts, f"^$|^ | ({SPACE}|$)")).to_numpy(zero_copy_only=False)
+    others = [space_led_words(text) if text else [] for text in texts.filter(pa.array(~plain)).to_pylist()]
+    split = pa.concat_arrays([pc.split_pattern(texts.filter(pa.array(plain)), " "), pa.array(others, pa.list_(pa.string()))])
+    return split.take(pa.array(np.argsort(np.argsort(~plain, kind="stable"), kind="stable")))
 
 
 @functools.lru_cache(maxsize=1)
-def _aligned_words(tokenizer_file: str, piece_model: str) -> AlignedWords:
-    return AlignedWords(tokenizer_file, piece_model)
+def _aligner(tokenizer_file: str, piece_model: str) -> Aligner:
+    return Aligner(tokenizer_file, piece_model)
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of about ``PART_BYTES`` of text, the last column."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.columns[-1]), 0).to_numpy().astype(np.int64)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PART_BYTES)) + 1
+        for start, stop in itertools.pairwise([0, *cuts.tolist(), batch.num_rows]):
+            yield batch.slice(start, stop - start)
 
 
 def _bucket(pairs: np.ndarray) -> np.ndarray:
@@ -135,15 +187,11 @@ def _link_counts(texts: DataFrame, files: tuple[str, str]) -> DataFrame:
     """Links per pair of tokens, counted by each task: pair, bucket, links and task."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _aligned_words(*files)
         pairs, links = np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.int64)
-        for batch in batches:
-            met = np.concatenate([np.zeros(0, dtype=np.int64), *words.read(text.as_py() for text in batch.column("text"))])
-            times = np.bincount(met)
-            used = np.flatnonzero(times)
-            own = [words.links[word] for word in used.tolist()]
-            weights = np.repeat(times[used], [len(links) for links in own])
-            pairs, links = _summed(np.concatenate([pairs, *own]), np.concatenate([links, weights]))
+        for part in _parts(batches):
+            found = _aligner(*files).align(part.column("text"), with_groups=False)
+            times = np.repeat(np.bincount(found.words, minlength=len(found.sizes)), found.sizes[:, 3])
+            pairs, links = _summed(np.append(pairs, found.links[times > 0]), np.append(links, times[times > 0]))
         task = np.full(len(pairs), TaskContext.get().partitionId(), dtype=np.int64)
         yield pa.RecordBatch.from_arrays(
             [pa.array(pairs.astype(np.int64)), pa.array(_bucket(pairs)), pa.array(links), pa.array(task)],
@@ -219,6 +267,11 @@ def _highest_counts(counts: DataFrame, vocabulary: int) -> np.ndarray:
     return best
 
 
+def _sums_up_to(rows: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Column sums of the stretches of rows between neighbouring ``ends``."""
+    return np.diff(np.cumsum(np.concatenate([np.zeros((1, rows.shape[1]), dtype=np.int64), rows]), axis=0)[ends], axis=0)
+
+
 class PairCounts:
     """The counts of some shards, to look up."""
 
@@ -250,26 +303,20 @@ def _looked_up(texts: DataFrame, files: tuple[str, str], counts, best, with_grou
     """Align the documents and sum the counts of their links, as far as ``counts`` has them."""
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _aligned_words(*files)
-        for batch in batches:
-            texts_of_words = words.read(text.as_py() for text in batch.column("text"))
-            met = np.concatenate([np.zeros(0, dtype=np.int64), *texts_of_words])
-            used, places = np.unique(met, return_inverse=True)
-            own = [words.links[word] for word in used.tolist()]
-            links = np.concatenate([np.zeros(0, dtype=np.uint32), *own])
-            found = counts.value.of(links)
-            is_best = (found > 0) & (found == best.value[links % words.vocabulary])
-            ends = np.cumsum([0, *map(len, own)])
-            per_link = np.concatenate([np.zeros((1, 2), dtype=np.int64), np.cumsum(np.stack([is_best, found], 1), axis=0)])
-            scores = np.diff(per_link[ends], axis=0)
-            sizes = np.array([words.sizes[word] for word in used.tolist()], dtype=np.int64).reshape(-1, 3)
-            table = np.column_stack([sizes, np.diff(ends), scores])
-            stops = np.cumsum([0, *map(len, texts_of_words)])
-            running = np.concatenate([np.zeros((1, len(SUMS)), dtype=np.int64), np.cumsum(table[places], axis=0)])
-            sums = np.diff(running[stops], axis=0)
-            groups = [";".join(map(words.groups.__getitem__, numbers.tolist())) if with_groups else None for numbers in texts_of_words]
+        aligner = _aligner(*files)
+        for part in _parts(batches):
+            found = aligner.align(part.column("text"), with_groups)
+            pairs, places = np.unique(found.links, return_inverse=True)
+            times = counts.value.of(pairs)
+            is_best = (times > 0) & (times == best.value[pairs % aligner.vocabulary])
+            scores = _sums_up_to(np.stack([is_best, times], axis=1)[places], np.cumsum(np.append(0, found.sizes[:, 3])))
+            sums = _sums_up_to(np.concatenate([found.sizes, scores], axis=1)[found.words], found.ends)
+            groups = [None] * part.num_rows
+            if with_groups:
+                of_words = list(map(found.groups.__getitem__, found.words.tolist()))
+                groups = ["".join(of_words[start:stop])[:-1] for start, stop in itertools.pairwise(found.ends.tolist())]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], *map(pa.array, sums.T), pa.array(groups, pa.string())],
+                [*part.columns[:3], *map(pa.array, sums.T), pa.array(groups, pa.string())],
                 ["file", "row", "doc_id", *SUMS, "groups"],
             )
 
@@ -295,7 +342,7 @@ def align_tokenizers(
         f"{ROW_KEY}.file", f"{ROW_KEY}.row", F.col("doc_id").cast("long"), F.col("text").cast("string")
     )
     counts, shards = pair_counts(texts, files, shard_pairs)
-    best = spark.sparkContext.broadcast(_highest_counts(counts, AlignedWords(*files).vocabulary))
+    best = spark.sparkContext.broadcast(_highest_counts(counts, Aligner(*files).vocabulary))
     passes = []
     for first in range(0, max(shards, 1), pass_shards):
         held = counts.filter(F.col("shard").between(first, first + pass_shards - 1)).collect()

@@ -77,11 +77,12 @@ class WordCachedEncoder:
         self._known: dict[str, bytes] = {}
         self._cached_words = cached_words
 
-    def _ids(self, text: str) -> bytes:
+    def ids(self, text: str) -> bytes:
+        """The ids of a text, without looking at its words."""
         return array("I", self._encoding.encode_ordinary(text)).tobytes()
 
     def _new_word(self, word: str) -> bytes:
-        ids = self._ids(" " + word)
+        ids = self.ids(" " + word)
         if len(self._known) >= self._cached_words:
             self._known.clear()
         self._known[word] = ids
@@ -90,7 +91,7 @@ class WordCachedEncoder:
     def encode(self, text: str) -> bytes:
         first, *words = space_led_words(text)
         get, new = self._known.get, self._new_word
-        return self._ids(first) + b"".join([get(word) or new(word) for word in words])
+        return self.ids(first) + b"".join([get(word) or new(word) for word in words])
 
 
 def _byte_of_character() -> dict[str, int]:
