@@ -42,7 +42,7 @@ SHARD_PAIRS, PASS_SHARDS = 1 << 16, 128
 SUMMED_TASKS = 64
 BUCKET_BITS = 20
 #: Bytes of text that are aligned at once, and words that are tokenised as one text.
-PART_BYTES, JOINED_WORDS = 1 << 24, 2000
+PART_BYTES, JOINED_WORDS = 1 << 22, 2000
 
 #: White space of any kind, as Arrow's regular expressions write it.
 SPACE = r"[\s\v\p{Z}\x{1C}-\x{1F}\x{85}]"
