@@ -174,11 +174,10 @@ def _search_shards(batches: Iterator[pa.RecordBatch], window: int, rows: int) ->
         order = np.lexsort((first, row, file, doc_id, node))
         found, start = repeated_windows([content[i] for i in order], window)
         if len(found):
-            at = order[found]
-            place = pa.array((first[at] + start).astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(file[at]), pa.array(row[at]), place, place], ["file", "row", "first", "last"]
-            )
+            begins = np.flatnonzero((np.diff(found, prepend=-1) != 0) | (np.diff(start, prepend=-1) != 1))
+            at, start, length = order[found[begins]], start[begins], np.diff(begins, append=len(start))
+            places = [pa.array((first[at] + start + more).astype(np.int32)) for more in (0, length - 1)]
+            yield pa.RecordBatch.from_arrays([pa.array(file[at]), pa.array(row[at]), *places], ["file", "row", "first", "last"])
 
 
 def _sources(documents: DataFrame) -> DataFrame:
@@ -192,7 +191,11 @@ def repeated_bytes(
     documents: DataFrame, window: int = WINDOW_BYTES, node: int = NODE_BYTES, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """Per document with a repeat: file, row and ``spans``, the first and last starts of
-    stretches of windows that also start earlier in the corpus."""
+    stretches of windows that also start earlier in the corpus.
+
+    The result isn't stored, so that a join of it with the same texts can use the exchange
+    that brought them together with their stretches.
+    """
     texts, shard_rows = _sources(documents), shard_bytes // (2 * window)
 
     def sorted_out(found: DataFrame) -> DataFrame:
@@ -221,7 +224,7 @@ def repeated_bytes(
         lambda batches: _search_shards(batches, window, shard_rows), "file long, row long, first int, last int"
     )
     repeats = repeats.select("file", "row", "first", "last").unionByName(searched)
-    return store(repeats.groupBy("file", "row").agg(F.collect_list(F.struct("first", "last")).alias("spans")), "spans")
+    return repeats.groupBy("file", "row").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
 def remove_repeated_bytes(
