@@ -18,6 +18,7 @@ import os
 import re
 import zlib
 from array import array
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +32,7 @@ from fleetpulse.sources.snapshots import written_once
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
-SEARCH_NODES = 4_000
+SEARCH_NODES = 20_000
 CACHED_WORDS = 400_000
 #: Ranks of pieces of one length stay below this.
 RANK_SPAN = 1 << 50
@@ -158,43 +159,69 @@ def fewest_bins(counts: np.ndarray) -> int:
     return int(max((alone + shared + more).max(), -(-tokens[capacity] // capacity)))
 
 
-def _fillings(counts: np.ndarray, room: int, most_waste: int) -> list[tuple[int, ...]]:
-    """Undominated fillings of ``room``, least waste first.
-
-    One piece dominates any two that fit into its place, and so on, so a filling
-    with more pieces is listed only if it wastes less than all with fewer.
-    """
-    lengths = np.flatnonzero(counts[: room + 1])
-    if not len(lengths):
-        return [()]
-    fits = np.zeros(room + 1, dtype=np.int64)
-    fits[lengths] = lengths
-    fits = np.maximum.accumulate(fits)
-    best = int(fits[room])
-    found, waste = [(best,)], room - best
-    base: list[tuple[tuple[int, ...], np.ndarray]] = [((), lengths)]
-    for _ in range(3):
-        if not waste:
-            break
-        longer, grown = [], []
-        for chosen, options in base:
-            left = room - sum(chosen) - options
-            options, left = options[left > 0], left[left > 0]
-            second = np.minimum(fits[left], options)
-            second = np.where(counts[second] > (second == options), second, 0)
-            gaps = left - second
-            for i in np.argsort(gaps, kind="stable")[:4]:
-                if second[i] and gaps[i] < waste:
-                    longer.append((int(gaps[i]), (*chosen, int(options[i]), int(second[i]))))
-            grown += [((*chosen, int(x)), options[options <= x]) for x in options[-6:]]
-        for gap, filling in sorted(longer)[:3]:
-            if all(counts[x] >= filling.count(x) for x in filling):
-                found.append(filling)
-                waste = min(waste, gap)
-        base = grown[:24]
-    found.sort(key=lambda filling: room - sum(filling))
-    allowed = [filling for filling in found if room - sum(filling) <= most_waste]
-    return allowed or found[:1]
+def _sums_below(lengths: list[int], numbers: list[int], room: int) -> list[int]:
+    """Per length, the sums up to ``room`` that shorter pieces can make, as bits; the last
+    entry has those of all pieces."""
+    sums, below, within = 1, [], (1 << (room + 1)) - 1
+    for length, number in zip(lengths, numbers, strict=True):
+        below.append(sums)
+        left, step = min(number, room // length), 1
+        while left:
+            taken = min(step, left)
+            sums |= sums << (taken * length) & within
+            left, step = left - taken, 2 * step
+    return [*below, sums]
+
+
+def _with_sum(
+    lengths: list[int], numbers: list[int], below: list[int], total: int, shorter_than: int
+) -> Iterator[tuple[int, ...]]:
+    """Sets of pieces that add up to ``total``, longest pieces first."""
+    if not total:
+        yield ()
+        return
+    for i in range(bisect_right(lengths, total, hi=shorter_than) - 1, -1, -1):
+        for copies in range(min(numbers[i], total // lengths[i]), 0, -1):
+            rest = total - copies * lengths[i]
+            if below[i] >> rest & 1:
+                for others in _with_sum(lengths, numbers, below, rest, i):
+                    yield (lengths[i],) * copies + others
+        if not below[i] >> total & 1:
+            return
+
+
+def _dominated(filling: tuple[int, ...], left: int, waste: int) -> bool:
+    """Whether one of the pieces ``left`` (lengths as bits) fits in place of some pieces of a
+    filling that are together no longer. Those would fit wherever it goes, so the filling
+    with that piece is never worse."""
+    single, several = 0, 0
+    for length in filling:
+        several |= (several | single) << length
+        single |= 1 << length
+    longer, covered = (single | 1) << 1, 1
+    while covered < waste:
+        step = min(covered, waste - covered)
+        longer |= longer << step
+        covered += step
+    places, covered = several, 0
+    while covered < waste:
+        step = min(covered + 1, waste - covered)
+        places |= places << step
+        covered += step
+    return bool(((longer if waste else 0) | places) & left)
+
+
+def fillings(counts: np.ndarray, room: int, most_waste: int) -> Iterator[tuple[int, ...] | None]:
+    """Undominated fillings of ``room``, least waste first; None for each dominated one, so
+    that a search can count its steps."""
+    lengths = np.flatnonzero(counts[: room + 1]).tolist()
+    numbers = counts[lengths].tolist()
+    below, available = _sums_below(lengths, numbers, room), sum(1 << length for length in lengths)
+    for waste in range(min(most_waste, room) + 1):
+        if below[-1] >> (room - waste) & 1:
+            for filling in _with_sum(lengths, numbers, below, room - waste, len(lengths)):
+                used_up = sum(1 << x for x in set(filling) if counts[x] == filling.count(x))
+                yield None if _dominated(filling, available & ~used_up, waste) else filling
 
 
 def best_fit(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
@@ -219,45 +246,54 @@ def best_fit(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     return [entry for groups in open_bins.values() for entry in groups]
 
 
+def _branches(counts: np.ndarray, most_waste: int) -> Iterator[tuple[tuple[int, ...], int] | None]:
+    """Sequences that the largest piece can begin, each as often as the pieces allow and once."""
+    largest, rest = int(np.flatnonzero(counts)[-1]), counts.copy()
+    rest[largest] -= 1
+    for filling in fillings(rest, len(counts) - 1 - largest, most_waste):
+        if filling is None:
+            yield None
+            continue
+        group = (largest, *filling)
+        times = min(int(counts[x]) // group.count(x) for x in set(group))
+        yield group, times
+        if times > 1:
+            yield group, 1
+
+
 def pack_lengths(counts: np.ndarray, nodes: int = SEARCH_NODES) -> list[tuple[tuple[int, ...], int]]:
     """Which lengths share a sequence: ``(lengths, number of such sequences)``.
 
-    ``counts[n]`` pieces have length n; the last index is the sequence length. The
-    best-fit packing is the first to beat. Each branch applies a filling as often as the pieces allow. The search ends when the
-    best packing meets the lower bound or after ``nodes`` steps, and then returns the
-    best complete packing found; every piece is always packed.
+    ``counts[n]`` pieces have length n; the last index is the sequence length. The best-fit
+    packing is the first to beat. The search ends when the best packing meets the lower
+    bound, when nothing is left to try, or after ``nodes`` steps, and then returns the best
+    complete packing found; every piece is always packed.
     """
     counts = np.asarray(counts, dtype=np.int64)
     capacity, least = len(counts) - 1, fewest_bins(counts)
     tokens = int((counts * np.arange(capacity + 1)).sum())
     plan = best_fit(counts)
-    best, best_bins = None, sum(times for _, times in plan)
-    stack: list[tuple[np.ndarray, int, int, tuple | None]] = [(counts, 0, 0, None)]
-    steps = 0
-    while stack and best_bins > least and steps < nodes:
-        left, bins, waste, chain = stack.pop()
+    best, best_bins, steps = None, sum(times for _, times in plan), 0
+
+    def spare(waste: int) -> int:
+        return (best_bins - 1) * capacity - tokens - waste
+
+    path = [(counts, 0, 0, None, _branches(counts, spare(0)))] if best_bins > least else []
+    while path and best_bins > least and steps < nodes:
+        left, bins, waste, chain, branches = path[-1]
         steps += 1
-        present = np.flatnonzero(left)
-        if not len(present):
-            if bins < best_bins:
-                best, best_bins = chain, bins
-            continue
-        spare = (best_bins - 1) * capacity - tokens - waste
-        if spare < 0 or bins + fewest_bins(left) >= best_bins:
-            continue
-        largest = int(present[-1])
-        rest = left.copy()
-        rest[largest] -= 1
-        branches = []
-        for filling in _fillings(rest, capacity - largest, spare):
-            group = (largest, *filling)
-            times = min(int(left[x]) // group.count(x) for x in set(group))
+        branch = next(branches, ())
+        if branch == () or spare(waste) < 0:
+            path.pop()
+        elif branch:
+            group, times = branch
             after = left.copy()
-            for x in group:
-                after[x] -= times
-            lost = (capacity - sum(group)) * times
-            branches.append((after, bins + times, waste + lost, (chain, group, times)))
-        stack.extend(reversed(branches))
+            np.subtract.at(after, list(group), times)
+            bins, waste, chain = bins + times, waste + (capacity - sum(group)) * times, (chain, group, times)
+            if not after.any():
+                best, best_bins = (chain, bins) if bins < best_bins else (best, best_bins)
+            elif spare(waste) >= 0 and bins + fewest_bins(after) < best_bins:
+                path.append((after, bins, waste, chain, _branches(after, spare(waste))))
     if best is None:
         return plan
     plan = []

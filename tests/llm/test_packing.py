@@ -32,6 +32,51 @@ def test_search_beats_best_fit():
     assert sum(times for _, times in packing.pack_lengths(counts)) == 4
 
 
+def planted(draw, sequences, pieces, capacity=1024):
+    """Lengths cut from full sequences, so that the fewest sequences are known."""
+    cuts = [np.sort(draw.choice(np.arange(1, capacity), pieces - 1, replace=False)) for _ in range(sequences)]
+    return np.concatenate([np.diff(cut, prepend=0, append=capacity) for cut in cuts])
+
+
+@pytest.mark.parametrize("pieces", range(2, 9))
+def test_search_finds_planted_packings(pieces):
+    draw = np.random.default_rng(pieces)
+    for sequences in (3, 6, 12):
+        counts = np.bincount(planted(draw, sequences, pieces), minlength=1025)
+        plan = packing.pack_lengths(counts)
+        assert packed_tokens(counts, plan) and sum(times for _, times in plan) == sequences
+
+
+def fewest_by_trying_all(lengths, capacity):
+    """Sequences needed, by putting each piece into every room it fits."""
+    best = len(lengths)
+
+    def place(i, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if i == len(lengths):
+            best = len(rooms)
+            return
+        for room in set(rooms):
+            if room >= lengths[i]:
+                rest = list(rooms)
+                rest.remove(room)
+                place(i + 1, [*rest, room - lengths[i]])
+        place(i + 1, [*rooms, capacity - lengths[i]])
+
+    place(0, [])
+    return best
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_search_needs_no_more_than_trying_everything(seed):
+    draw = np.random.default_rng(seed)
+    lengths = np.sort(draw.integers(1, draw.choice([12, 20, 31]), 9))[::-1].tolist()
+    plan = packing.pack_lengths(np.bincount(lengths, minlength=31), nodes=10**6)
+    assert sum(times for _, times in plan) == fewest_by_trying_all(lengths, 30)
+
+
 def test_pieces_hold_the_tokenizers_ids_and_fill_sequences_without_gaps(documents, rows):
     pieces = packing.pack_documents(documents, TOKENIZER, 64).toPandas()
     tokenizer = Tokenizer.from_file(TOKENIZER)
