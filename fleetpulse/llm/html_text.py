@@ -9,7 +9,9 @@ elements and ends at some inside them, and nothing below a rejected element come
 from __future__ import annotations
 
 import html
+import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +23,8 @@ from fleetpulse.llm.boosting import BoostedTrees
 
 #: Pages that the element classifier is trained on, about this many at most.
 TRAINING_PAGES = 400
+#: Other layouts in which each training article is shown.
+LAYOUTS = 3
 
 #: Comments, elements whose content is skipped, and single tags. A self-closed svg has no
 #: content, whereas browsers ignore the slash in the other skipped elements.
@@ -43,14 +47,21 @@ VOID = {"hr"}
 #: An opening tag ends an open element of these kinds.
 ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}}
 ENDS |= {"td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}, "body": {"head"}}
-#: Words in tags, classes and ids that main text and page furniture go by.
-MAIN_WORDS = set("article articlebody body content entry main post story text".split())
-OTHER_WORDS = set(
-    "ad ads advert advertisement aside banner breadcrumb breadcrumbs button comment comments consent cookie "
-    "cookies disqus footer form header login menu modal nav navbar navigation newsletter notice option pagination "
-    "popup promo related reply replies search select share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar widget".split()
-)
+#: Words in tags, classes and ids, by what they often name. None decides on its own.
+NAMES = {
+    "main": set("article articlebody body content entry main post prose story text".split()),
+    "comments": set("comment comments discussion disqus reply replies respond".split()),
+    "notices": set(
+        "ad ads advert advertisement banner consent cookie cookies dialog footer login modal newsletter notice popup "
+        "promo signup sponsor sponsored subscribe".split()
+    ),
+    "lists": set(
+        "aside breadcrumb breadcrumbs button form header menu nav navbar navigation option pagination related search "
+        "select share sharing sidebar social toolbar widget".split()
+    ),
+}
+#: Elements that hold no main text even inside an article.
+NEVER_MAIN = set("aside button dialog footer form menu nav option select".split())
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
@@ -62,6 +73,7 @@ class Page:
         self.blocks: list[tuple[int, str]] = []
         self.linked = [0]
         self._open, self._pending, self._link = [0], [], False
+        self._number_open = Counter(["html"])
         at = 0
         for found in TOKEN.finditer(source):
             self._text(source[at : found.start()])
@@ -93,11 +105,15 @@ class Page:
             self.blocks.append((self._open[-1], text))
 
     def _close(self, tags: set[str]) -> None:
+        if not any(self._number_open[tag] for tag in tags):
+            return
         for depth in range(len(self._open) - 1, 0, -1):
-            if self.tags[self._open[depth]] in tags:
+            tag = self.tags[self._open[depth]]
+            if tag in tags:
+                self._number_open.subtract(self.tags[element] for element in self._open[depth:])
                 del self._open[depth:]
                 return
-            if self.tags[self._open[depth]] in ("table", "ul", "ol", "article", "section", "div") and "p" in tags:
+            if tag in ("table", "ul", "ol", "article", "section", "div") and "p" in tags:
                 return
 
     def _begin(self, tag: str, more: str) -> None:
@@ -113,6 +129,7 @@ class Page:
         self.words.append(words)
         self.linked.append(0)
         self._open.append(len(self.tags) - 1)
+        self._number_open[tag] += 1
 
     def features(self) -> np.ndarray:
         """One row of numbers per element."""
@@ -123,31 +140,33 @@ class Page:
             blocks[element] += 1
             if np.isnan(place[element]):
                 place[element] = at / len(self.blocks)
-        whole, links, below = own.copy(), np.array(self.linked, dtype=float), np.ones(number)
+        parents = np.maximum(self.parents, 0)
+        links = np.array(self.linked, dtype=float)
+        # Plain text right below an element: the most of it is usually where the article is.
+        plain = np.bincount(parents, np.maximum(own - links, 0) * (own > 80), number)
+        whole, below, depth = own.copy(), np.ones(number), np.zeros(number)
         for element in range(number - 1, 0, -1):
-            parent = self.parents[element]
+            parent = parents[element]
             whole[parent] += whole[element]
             links[parent] += links[element]
             below[parent] += below[element]
             place[parent] = np.fmin(place[parent], place[element])
-        parents = np.maximum(self.parents, 0)
-        main = np.array([bool(words & MAIN_WORDS - {"body"} if tag == "body" else words & MAIN_WORDS) for tag, words in zip(self.tags, self.words, strict=True)], dtype=float)
-        other = np.array([bool(words & OTHER_WORDS) for words in self.words], dtype=float)
-        depth, in_main, in_other = np.zeros(number), main.copy(), other.copy()
+        named = np.array([[not words.isdisjoint(names) for names in NAMES.values()] for words in self.words], dtype=float)
+        named[[tag == "body" for tag in self.tags], 0] = 0
+        above = np.column_stack([named, plain / max(1, plain.max())])
         for element in range(1, number):
-            parent = self.parents[element]
-            depth[element] = depth[parent] + 1
-            in_main[element] = max(main[element], in_main[parent])
-            in_other[element] = 0 if main[element] and not other[element] else max(other[element], in_other[parent])
+            depth[element] = depth[parents[element]] + 1
+            above[element] = np.maximum(above[element], above[parents[element]])
         siblings = np.bincount(parents, minlength=number)[parents]
         headings = np.array([tag in HEADINGS for tag in self.tags], dtype=float)
-        return np.stack(
+        never = np.array([tag in NEVER_MAIN for tag in self.tags], dtype=float)
+        return np.column_stack(
             [
-                own, whole, whole / max(1, whole[0]), links / np.maximum(1, whole), whole / below, depth, below,
-                siblings, whole / np.maximum(1, whole[parents]), links[parents] / np.maximum(1, whole[parents]),
-                np.nan_to_num(place), headings, main, other, in_main, in_other, blocks,
-            ],
-            axis=1,
+                own, whole, whole / max(1, whole[0]), links / np.maximum(1, whole), whole / below, depth, below, siblings,
+                whole / np.maximum(1, whole[parents]), links[parents] / np.maximum(1, whole[parents]),
+                whole[parents] / max(1, whole[0]), np.nan_to_num(place), headings, never, blocks, named, above,
+                plain[parents] / max(1, plain.max()),
+            ]
         )
 
     def main_text(self, scores: np.ndarray) -> str:
@@ -175,43 +194,85 @@ class Page:
         return "\n".join(text for element, text in self.blocks if state[element] == 1)
 
 
-def _marked_main(page: Page) -> np.ndarray:
-    """Whether each element is main text by the page's own markup."""
+def _marked_main(page: Page) -> set[str]:
+    """The blocks that lie in the article by the page's own markup."""
     found = [False]
     for element in range(1, len(page.tags)):
         inside = found[page.parents[element]] or page.tags[element] in ("article", "main")
-        found.append(inside and not page.words[element] & OTHER_WORDS)
-    return np.array(found)
+        found.append(inside and page.tags[element] not in NEVER_MAIN and page.words[element].isdisjoint(NAMES["comments"]))
+    return {text for element, text in page.blocks if found[element]}
+
+
+def _labels(page: Page, main: set[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Per element whether most of the text below it is main text, and whether it has any."""
+    sums = np.zeros((len(page.tags), 2))
+    for element, text in page.blocks:
+        sums[element] += (len(text) * (text in main), len(text))
+    for element in range(len(sums) - 1, 0, -1):
+        sums[page.parents[element]] += sums[element]
+    return (sums[:, 0] > sums[:, 1] / 2).astype(float), sums[:, 1] > 0
+
+
+def _retold(article: str, others: list[str], draw: random.Random) -> str:
+    """The page of a site with another layout around the same article.
+
+    Its parts have telling names, meaningless ones or none. ``others`` are texts of other
+    pages, from which menus, notices and reader comments are made.
+    """
+
+    def part(kinds: str, content: str, hidden: float = 0.5) -> str:
+        tag, name = draw.choice(["div", "section"]), f"{draw.choice('abcx')}{draw.randrange(99)}"
+        if draw.random() >= hidden:
+            name = draw.choice(sorted(NAMES[kinds])) + draw.choice(["", "-box", " wide", f"-{name}"])
+        return draw.choice([f'<{tag} class="{name}">', f'<{tag} id="{name}">', f"<{tag}>"] if hidden else [f'<{tag} class="{name}">']) + f"{content}</{tag}>"
+
+    def words(most: int) -> str:
+        return " ".join(draw.choice(others).split()[: draw.randint(2, most)])
 
+    def links(most: int) -> str:
+        items = [f"<a href='/{i}'>{words(6)}</a>" for i in range(draw.randint(2, most))]
+        return "<ul>" + "".join(f"<li>{item}</li>" for item in items) + "</ul>" if draw.random() < 0.6 else " ".join(items)
 
-def _restyled(source: str, k: int) -> str:
-    """The page as a site would write it that names its parts by class, with reader
-    comments and a notice inside the article."""
-    main, other = sorted(MAIN_WORDS - {"body"}), sorted(OTHER_WORDS)
-    extra = re.findall(r"<p>[^<]{40,}", source)[: 1 + k % 4]
-    comments = f'<section class="{other[k % len(other)]}">{"".join(extra)}</section>'
-    source = source.replace("</article>", f"{comments}</div>").replace("<article", f'<div class="{main[k % len(main)]}"')
-    source = source.replace("<nav", f'<div class="{other[(7 * k + 3) % len(other)]}"').replace("</nav>", "</div>")
-    return source.replace("<footer", f'<div id="{other[(5 * k + 1) % len(other)]}"').replace("</footer>", "</div>")
+    paragraphs = re.split(r"(?=<p[ >])", article)
+    for i in range(1, len(paragraphs)):
+        if draw.random() < 0.15:
+            paragraphs[i] = part("lists", paragraphs[i])
+        elif draw.random() < 0.05:
+            paragraphs[i] += draw.choice([part("lists", links(5)), part("notices", words(12), 0), f"<form>{words(8)}</form>"])
+    body = "".join(paragraphs)
+    comments = part("comments", "".join(f"<p>{words(60)}</p>" for _ in range(draw.randint(1, 6))), 0)
+    if draw.random() < 0.3:
+        body += comments
+        comments = ""
+    for _ in range(draw.randint(0, 3)):
+        body = part("main", body, 0.7)
+    before = [part("lists", links(12)), part("notices", words(15)), f"<header>{words(8)}</header>", f"<nav>{links(9)}</nav>"]
+    after = [part("lists", links(9)), part("notices", words(25)), f"<footer>&copy; {words(20)}</footer>", f"<aside>{words(30)}</aside>", comments]
+    before, after = ([x for x in parts if draw.random() < 0.6] for parts in (before, after))
+    return f"<html><body>{''.join(before)}{body}{''.join(after)}</body></html>"
 
 
 def train_extractor(pages: DataFrame, training_pages: int = TRAINING_PAGES) -> BoostedTrees | None:
-    """Learn from pages whose markup names their article, and from the same pages with
-    that markup turned into classes. None if no page does."""
+    """Learn from pages whose markup names their article, and from the same articles in
+    other layouts. An element's label depends on where its text comes from, not on names.
+    None if no page marks an article."""
     marked = pages.select(F.col("html").cast("string").alias("html")).filter(F.col("html").rlike("(?i)<(article|main)\\b"))
     part = min(1.0, training_pages / max(1, marked.count()))
     sample = marked.filter(F.pmod(F.xxhash64("html"), F.lit(1 << 20)) <= int(part * (1 << 20)))
-    rows, labels = [], []
-    for k, row in enumerate(sample.limit(2 * training_pages).collect()):
-        plain, styled = Page(row["html"]), Page(_restyled(row["html"], k))
-        rows += [plain.features(), styled.features()]
-        labels.append(_marked_main(plain))
-        inside = [False]
-        for element in range(1, len(styled.tags)):
-            words = styled.words[element] - {"body"}
-            inside.append((inside[styled.parents[element]] or bool(words & MAIN_WORDS)) and not words & OTHER_WORDS)
-        labels.append(np.array(inside))
-    return BoostedTrees().fit(np.concatenate(rows), np.concatenate(labels).astype(float)) if rows else None
+    sources = [row["html"] for row in sample.limit(2 * training_pages).collect()]
+    draw, rows, labels = random.Random(1), [], []
+    read = [Page(source) for source in sources]
+    texts = [text for page in read for _, text in page.blocks] or [""]
+    for source, page in zip(sources, read, strict=True):
+        main = _marked_main(page)
+        article = re.search(r"<(article|main)\b[^>]*>(.*)</\1\s*>", source, re.IGNORECASE | re.DOTALL)
+        others = [text for text in draw.choices(texts, k=40) if text not in main] or [""]
+        retold = [Page(_retold(article[2], others, draw)) for _ in range(LAYOUTS)] if article else []
+        for laid_out in (page, *retold):
+            label, known = _labels(laid_out, main)
+            rows.append(laid_out.features()[known])
+            labels.append(label[known])
+    return BoostedTrees(trees=60, depth=4).fit(np.concatenate(rows), np.concatenate(labels)) if rows else None
 
 
 def extract_main_text(pages: DataFrame, extractor: BoostedTrees | None) -> DataFrame:
