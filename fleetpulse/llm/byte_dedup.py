@@ -200,14 +200,14 @@ def repeated_bytes(
 
     def sorted_out(found: DataFrame) -> DataFrame:
         by_node = found.repartition("node").sortWithinPartitions("node")
-        return store(by_node.mapInArrow(_sort_out, LISTED_DDL), "stretches")
+        return by_node.mapInArrow(_sort_out, LISTED_DDL)
 
     def with_texts(stretches: DataFrame) -> DataFrame:
         place = F.struct("node", "first", "last")
         listed = stretches.groupBy("file", "row").agg(F.collect_list(place).alias("stretches"))
         return texts.join(listed, ["file", "row"]).select("file", "row", "doc_id", "text", "stretches")
 
-    listed = sorted_out(texts.mapInArrow(lambda batches: _stretches(batches, window, node), STRETCH_DDL))
+    listed = store(sorted_out(texts.mapInArrow(lambda batches: _stretches(batches, window, node), STRETCH_DDL)), "stretches")
     repeats, open_ones = listed.filter("repeated"), listed.filter("not repeated")
     crowded = written_once(open_ones.groupBy("node").count().filter(F.col("count") > shard_rows).select("node"))
     if not crowded.isEmpty():
