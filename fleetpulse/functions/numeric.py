@@ -25,6 +25,11 @@ def _as_decimal_sum(total: Column, integral: bool) -> Column:
     return total.cast(DecimalType(20, 0)) if integral else total
 
 
+def quotient(total: Column, number: Column, scale: int, precision: int, integral: bool = False) -> Column:
+    """``total / number``, exact and rounded half away from zero to ``scale`` decimals."""
+    return F.round(F.try_divide(_as_decimal_sum(total, integral), number), scale).cast(dec(precision, scale))
+
+
 def exact_mean(
     col: str | Column, scale: int, precision: int = 10, integral: bool = False
 ) -> Column:
@@ -34,8 +39,7 @@ def exact_mean(
     the 0/1 flags.
     """
     c = F.col(col) if isinstance(col, str) else col
-    total = _as_decimal_sum(F.sum(c), integral)
-    return F.round(F.try_divide(total, F.count(c)), scale).cast(dec(precision, scale))
+    return quotient(F.sum(c), F.count(c), scale, precision, integral)
 
 
 def ratio_of_counts(numerator: Column, denominator: Column, scale: int = 4, precision: int = 5) -> Column:

@@ -25,25 +25,19 @@ def sequence_numbers(
     df: DataFrame, order: list[Column], name: str, num_partitions: int | None = None
 ) -> DataFrame:
     """Add ``name`` numbering the rows 1..n in ``order`` (ascending positions, no gaps)."""
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Counting and numbering must see the same partitions. Range boundaries are
-    # sampled anew whenever the exchange runs, so its result is stored first.
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_mono", F.monotonically_increasing_id()
-    )
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return arrival_numbers(df.repartitionByRange(n, *order).sortWithinPartitions(*order), name)
+
+
+def arrival_numbers(df: DataFrame, name: str) -> DataFrame:
+    """Add ``name`` numbering the rows 1..n as they come, without moving or sorting them."""
+    tagged = df.withColumn("_part", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
+    # Counting and numbering must see the same partitions. Range boundaries are sampled
+    # and files may be split anew whenever a plan runs, so its result is stored first.
     tagged = written_once(tagged)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = sizes.select(
-        "_part",
-        F.coalesce(
-            F.sum("_rows").over(
-                Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_offset"),
-    )
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
     position = F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), _ROW_BITS)
     return (
         tagged.join(F.broadcast(offsets), "_part")

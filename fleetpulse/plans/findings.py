@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.aggregates import READINGS, Readings
 from ..functions.numeric import dec
 from ..functions.sqltext import sql_mean, sql_rounded_quotient
 from ..operators.keys import greatest_per_machine, registered_machines
@@ -28,12 +29,12 @@ def _telemetry_per_machine(clean: DataFrame) -> DataFrame:
 
 
 def machine_risk_profile(
-    clean: DataFrame, fail: DataFrame, maint: DataFrame, equip: DataFrame
+    clean: DataFrame, fail: DataFrame, maint: DataFrame, equip: DataFrame, of: Readings = READINGS
 ) -> DataFrame:
     """Registered machines ranked by anomaly rate, then repair cost, then fewest preventive actions."""
     machines = (
         registered_machines(equip)
-        .join(_telemetry_per_machine(clean).select("machine_id", "anomaly_rate"), "machine_id", "left")
+        .join(clean.groupBy("machine_id").agg(anomaly_rate(of).alias("anomaly_rate")), "machine_id", "left")
         .join(failures_per_machine(fail).select("machine_id", "repair_cost"), "machine_id", "left")
         .join(actions_per_machine(maint).select("machine_id", "preventive_actions"), "machine_id", "left")
         .select(

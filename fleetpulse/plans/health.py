@@ -5,6 +5,9 @@ repeats counted, with dropouts filled. Measures that use only the flags and
 labels (anomaly, dropout, RUL, shift, failure mode), which the fill passes
 through unchanged, read the timed readings directly and skip the fill.
 
+``of`` says what the rows are: single readings, or summaries per machine, day, shift
+and failure mode.
+
 Per-machine results list every registered machine, matched exactly; fleet
 results include orphan and null machine ids.
 """
@@ -16,6 +19,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.aggregates import READINGS, Readings
 from ..functions.numeric import dec, exact_mean, ratio_of_counts, ratio_of_decimals
 from ..functions.sqltext import sql_mean, sql_rounded_quotient
 from ..functions.timebuckets import day_start, hour_start
@@ -30,12 +34,12 @@ DRIFT_BUCKET_HOURS = 24
 WARNING_THRESHOLD = 0.02
 
 
-def anomaly_rate(flag: str = "is_anomaly") -> Column:
+def anomaly_rate(of: Readings = READINGS) -> Column:
     """Mean of the non-null 0/1 anomaly flags, 4 decimals."""
-    return exact_mean(flag, 4, 5, integral=True)
+    return of.mean("is_anomaly", 4, 5)
 
 
-def sensor_health_kpis(clean: DataFrame) -> DataFrame:
+def sensor_health_kpis(clean: DataFrame, of: Readings = READINGS) -> DataFrame:
     """Fleet dropouts, dropout rate, anomaly rate, mean RUL and the most anomalous machine.
 
     The worst machine is chosen on exact per-machine rates (ties to the
@@ -43,12 +47,12 @@ def sensor_health_kpis(clean: DataFrame) -> DataFrame:
     come from one scan with a per-machine partial aggregation.
     """
     per_machine = clean.groupBy("machine_id").agg(
-        F.sum("is_sensor_dropout").alias("dropouts"),
-        F.count("is_sensor_dropout").alias("flags"),
-        F.sum("is_anomaly").alias("anomalies"),
-        F.count("is_anomaly").alias("anomaly_flags"),
-        F.sum("rul_hours").alias("rul_sum"),
-        F.count("rul_hours").alias("rul_count"),
+        of.total("is_sensor_dropout").alias("dropouts"),
+        of.number("is_sensor_dropout").alias("flags"),
+        of.total("is_anomaly").alias("anomalies"),
+        of.number("is_anomaly").alias("anomaly_flags"),
+        of.total("rul_hours").alias("rul_sum"),
+        of.number("rul_hours").alias("rul_count"),
     )
     exact_rate = F.try_divide(
         F.col("anomalies").cast(dec(20, 0)), F.col("anomaly_flags").cast(dec(20, 0))
@@ -70,34 +74,34 @@ def sensor_health_kpis(clean: DataFrame) -> DataFrame:
     )
 
 
-def anomaly_rate_per_machine(clean: DataFrame, equip: DataFrame) -> DataFrame:
+def anomaly_rate_per_machine(clean: DataFrame, equip: DataFrame, of: Readings = READINGS) -> DataFrame:
     """Share of anomalous readings per registered machine; null without telemetry."""
-    per = clean.groupBy("machine_id").agg(anomaly_rate().alias("anomaly_rate"))
+    per = clean.groupBy("machine_id").agg(anomaly_rate(of).alias("anomaly_rate"))
     return attach(registered_machines(equip), per)
 
 
-def vibration_per_machine(clean: DataFrame, equip: DataFrame) -> DataFrame:
+def vibration_per_machine(clean: DataFrame, equip: DataFrame, of: Readings = READINGS) -> DataFrame:
     """Mean and peak filled X-axis vibration per registered machine."""
     per = clean.groupBy("machine_id").agg(
-        exact_mean("vibration_x_g", 4, 10).alias("avg_vibration_x"),
-        F.max("vibration_x_g").alias("max_vibration_x"),
+        of.mean("vibration_x_g", 4).alias("avg_vibration_x"),
+        of.greatest("vibration_x_g").alias("max_vibration_x"),
     )
     return attach(registered_machines(equip), per)
 
 
-def vibration_by_failure_mode(clean: DataFrame) -> DataFrame:
+def vibration_by_failure_mode(clean: DataFrame, of: Readings = READINGS) -> DataFrame:
     """Mean filled X-axis vibration of the readings labelled with each failure mode."""
     return (
         clean.where(F.col("failure_mode").isNotNull())
         .groupBy("failure_mode")
-        .agg(exact_mean("vibration_x_g", 4, 10).alias("avg_vibration_x"))
+        .agg(of.mean("vibration_x_g", 4).alias("avg_vibration_x"))
     )
 
 
-def anomalies_by_shift(clean: DataFrame) -> DataFrame:
+def anomalies_by_shift(clean: DataFrame, of: Readings = READINGS) -> DataFrame:
     """Anomalous readings per shift and their share of all anomalies."""
     per_shift = clean.groupBy("shift").agg(
-        F.coalesce(F.sum("is_anomaly"), F.lit(0)).cast("bigint").alias("anomalies")
+        F.coalesce(of.total("is_anomaly"), F.lit(0)).cast("bigint").alias("anomalies")
     )
     everything = F.sum("anomalies").over(Window.partitionBy())
     return per_shift.withColumn("anomaly_share", ratio_of_counts(F.col("anomalies"), everything))
@@ -121,27 +125,27 @@ def period_start(grain: str) -> Column:
     raise ValueError(f"unknown grain {grain!r}; use 'day' or 'hour'")
 
 
-def pressure_temperature_trend(clean: DataFrame, grain: str = "day") -> DataFrame:
+def pressure_temperature_trend(clean: DataFrame, grain: str = "day", of: Readings = READINGS) -> DataFrame:
     """Fleet mean filled pressure and oil temperature per calendar day (or hour)."""
     return clean.groupBy(period_start(grain).alias("period_start")).agg(
-        exact_mean("pressure_bar", 2, 10).alias("avg_pressure"),
-        exact_mean("temp_celsius", 2, 8).alias("avg_temp"),
+        of.mean("pressure_bar", 2).alias("avg_pressure"),
+        of.mean("temp_celsius", 2, 8).alias("avg_temp"),
     )
 
 
-def anomaly_rate_trend(clean: DataFrame, grain: str = "day") -> DataFrame:
+def anomaly_rate_trend(clean: DataFrame, grain: str = "day", of: Readings = READINGS) -> DataFrame:
     """Fleet share of anomalous readings per calendar day (or hour)."""
     return clean.groupBy(period_start(grain).alias("period_start")).agg(
-        anomaly_rate().alias("anomaly_rate")
+        anomaly_rate(of).alias("anomaly_rate")
     )
 
 
-def rul_per_machine(clean: DataFrame, equip: DataFrame) -> DataFrame:
+def rul_per_machine(clean: DataFrame, equip: DataFrame, of: Readings = READINGS) -> DataFrame:
     """Mean, lowest and highest remaining useful life per registered machine."""
     per = clean.groupBy("machine_id").agg(
-        exact_mean("rul_hours", 2, 10).alias("avg_rul_hours"),
-        F.min("rul_hours").alias("min_rul_hours"),
-        F.max("rul_hours").alias("max_rul_hours"),
+        of.mean("rul_hours", 2).alias("avg_rul_hours"),
+        of.least("rul_hours").alias("min_rul_hours"),
+        of.greatest("rul_hours").alias("max_rul_hours"),
     )
     return attach(registered_machines(equip), per)
 
@@ -262,7 +266,7 @@ def earliest_warning_sensor(
 
 
 def anomaly_rate_by_fluid(
-    clean: DataFrame, fail: DataFrame, equip: DataFrame, focus_machine: str | None = None
+    clean: DataFrame, fail: DataFrame, equip: DataFrame, focus_machine: str | None = None, of: Readings = READINGS
 ) -> DataFrame:
     """Compare machine anomaly rates and failures by hydraulic fluid cohort.
 
@@ -274,7 +278,7 @@ def anomaly_rate_by_fluid(
     cohort = F.col("fluid_type")
     if focus_machine is not None:
         cohort = F.when(F.col("machine_id") == F.lit(focus_machine), F.col("machine_id")).otherwise(cohort)
-    rates = clean.groupBy("machine_id").agg(anomaly_rate().alias("anomaly_rate"))
+    rates = clean.groupBy("machine_id").agg(anomaly_rate(of).alias("anomaly_rate"))
     failures = fail.groupBy("machine_id").agg(F.count(F.lit(1)).alias("failures"))
     machines = fluid.join(rates, "machine_id", "left").join(failures, "machine_id", "left")
     return machines.groupBy(cohort.alias("cohort")).agg(

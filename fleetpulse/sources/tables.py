@@ -11,10 +11,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ..operators.ordering import sequence_numbers
+from ..operators.ordering import arrival_numbers
 from .schemas import EQUIPMENT, FAILURES, MAINTENANCE, SCHEMAS, TELEMETRY
 
 
@@ -37,7 +36,7 @@ def load_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
 
     Columns are matched by header name, in any order; columns that the table does not
     have are left out. A missing column stops the load, except ``telemetry_id``: such
-    readings are numbered from 1 in the order of their values. A malformed value (an
+    readings are numbered from 1 as they are read, without a sort. A malformed value (an
     unparsable number or a decimal that overflows its declared precision) fails the read
     instead of turning into a null. An empty field is null and ``""`` an empty text.
     The literal text ``None`` stays a value: in the maintenance log it means "no
@@ -58,8 +57,7 @@ def load_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
         mode="FAILFAST", enforceSchema=False, timestampNTZFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]"
     ).csv(path)
     if numbered:
-        order = [F.col(name).asc_nulls_first() for name in header]
-        loaded = sequence_numbers(loaded, order, "telemetry_id")
+        loaded = arrival_numbers(loaded, "telemetry_id")
     return loaded.select(*declared.names)
 
 
