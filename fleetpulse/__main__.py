@@ -24,6 +24,8 @@ PLAN_MODULES = (
     "fill_quality",
     "machine_ids",
     "survival",
+    "fluid_effect",
+    "star_schema",
     "profiling",
     "quality",
     "telemetry",
