@@ -1,16 +1,18 @@
 """Near-duplicate documents by the distance of their SimHash fingerprints.
 
-Two fingerprints that differ in at most three bits agree in one of four 16-bit
-blocks. Distinct fingerprints are therefore dealt out by block, and within a block
-value compared exactly: rows ordered by population count are cut into tiles, and
-tile pairs are compared with exclusive-or and bit counts unless their population
-counts already differ by more than the radius.
+Two fingerprints that differ in at most three bits agree in two of five blocks.
+Distinct fingerprints are therefore dealt out by each pair of blocks, ten times, and
+those with equal values there compared exactly: rows ordered by population count are
+cut into tiles, and tile pairs are compared with exclusive-or and bit counts unless
+their population counts already differ by more than the radius. Two blocks hold 25
+bits, so groups stay small and the ten copies stay ten up to tens of billions of
+texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ SHINGLE_WORDS = 3
 RADIUS = 3
 HASH_SEED = 42
 TILE_ROWS = 256
-#: Block values with more fingerprints than this are compared by several tasks.
+#: Values of a pair of blocks with more fingerprints than this are compared by several tasks.
 GROUP_ROWS = 1024
 
 
@@ -102,21 +104,20 @@ def link_within_groups(groups: np.ndarray, prints: np.ndarray, radius: int) -> n
 
 def fingerprint_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints within ``radius`` bits."""
-    blocks = radius + 1
+    blocks = radius + 2
     edges = [round(i * 64 / blocks) for i in range(blocks + 1)]
     values = [
         F.shiftrightunsigned("fingerprint", low).bitwiseAND(F.lit((1 << (high - low)) - 1))
         for low, high in zip(edges, edges[1:], strict=False)
     ]
-    dealt = prints.select("fingerprint", F.posexplode(F.array(*values)).alias("block", "value"))
-    sizes = prints.select(F.posexplode(F.array(*values)).alias("block", "value")).groupBy("block", "value").count()
-    large = sizes.filter(F.col("count") > GROUP_ROWS).select(
-        "block", "value", F.ceil(F.col("count") / GROUP_ROWS).cast("int").alias("parts")
-    )
-    dealt = dealt.join(large, ["block", "value"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    keys = [F.xxhash64(F.lit(i), F.lit(j), values[i], values[j]) for i, j in combinations(range(blocks), 2)]
+    dealt = prints.select("fingerprint", F.explode(F.array(*keys)).alias("key"))
+    sizes = dealt.groupBy("key").count().filter(F.col("count") > GROUP_ROWS)
+    large = sizes.select("key", F.ceil(F.col("count") / GROUP_ROWS).cast("int").alias("parts"))
+    dealt = dealt.join(large, "key", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
     own = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int")
     dealt = dealt.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    group = F.xxhash64("block", "value", F.least("own", "other"), F.greatest("own", "other"))
+    group = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
     grouped = dealt.select(group.alias("group"), "fingerprint").repartition("group")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -63,6 +63,23 @@ def test_near_duplicates_match_comparing_all_pairs(documents, rows, monkeypatch)
     assert len(set(component.tolist())) < len(set(ids.tolist()))
 
 
+@pytest.mark.parametrize("group_rows", [2, 1024])
+def test_links_connect_what_comparing_all_fingerprints_connects(spark, monkeypatch, group_rows):
+    monkeypatch.setattr(simhash, "GROUP_ROWS", group_rows)
+    draw = np.random.default_rng(3)
+    centres = draw.integers(0, 1 << 63, 60, dtype=np.uint64)
+    flips = [sum(1 << int(bit) for bit in draw.choice(64, n, replace=False)) for n in range(1, 7) for _ in range(40)]
+    prints = np.unique([*centres, *(draw.choice(centres) ^ np.uint64(flip) for flip in flips), np.uint64(0), ~np.uint64(0)])
+    frame = spark.createDataFrame([(int(p),) for p in prints.view(np.int64)], "fingerprint long")
+    found = {r.node: r.component for r in connected_components(simhash.fingerprint_links(frame)).collect()}
+    near = np.bitwise_count(prints[:, None] ^ prints[None, :]) <= simhash.RADIUS
+    signed = prints.view(np.int64)
+    component = signed.copy()
+    for _ in prints:
+        component = np.array([component[linked].min() for linked in near])
+    assert [found.get(int(p), int(p)) for p in signed] == component.tolist()
+
+
 def test_one_document_stays_of_each_near_duplicate_group(documents):
     kept = simhash.keep_one_per_group(documents)
     groups = simhash.near_duplicates(with_row_key(documents)).select("component_id").distinct().count()
