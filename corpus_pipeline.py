@@ -1,7 +1,7 @@
 """Prepare the ``documents`` table for language-model training, stage by stage.
 
 Each stage takes the documents that its predecessor kept, written as a table and read
-again, so that a stopped run loses one stage at most.
+again. A run that was stopped goes on after its last finished stage.
 """
 
 from __future__ import annotations
@@ -10,8 +10,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetpulse import __version__
 from fleetpulse.llm import exact_dedup, language_id, packing, simhash, substring_dedup
-from fleetpulse.llm.common import store
+from fleetpulse.sources.snapshots import TableSet, checkpoint_dir, input_fingerprint
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +50,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Packed sequences of the documents that pass every stage."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+    """Packed sequences of the documents that pass every stage.
+
+    Finished stages are found again by the files of ``documents`` and the library's
+    version, so changed input starts afresh, and so does the next run after a finished
+    one. At the end the tables between the stages are removed; those of an earlier,
+    stopped run stay.
+    """
+    source = f"{sf_dir}/documents.parquet"
+    tables = TableSet(spark, f"{checkpoint_dir(spark)}/corpus")
+    name = tables.open_run(f"{input_fingerprint(spark, [source])}v{__version__}")
+    finished, docs = tables.completed(name), spark.read.parquet(source)
+    for table, stage in STAGES:
+        if table not in finished:
+            finished[table] = tables.write(name, table, stage(spark, docs, sf_dir), compression="zstd")
+        docs = spark.read.parquet(finished[table])
+    tables.commit(name)
+    for table, _ in STAGES[:-1]:
+        tables.discard(name, table)
     return docs

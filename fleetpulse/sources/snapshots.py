@@ -100,6 +100,20 @@ class FileStore:
         finally:
             stream.close()
 
+    def write_text(self, path: str, text: str) -> None:
+        """Write a new small file."""
+        fs, p = self._path(path)
+        stream = fs.create(p, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def remove(self, path: str) -> None:
+        """Remove a file or folder that the caller has made itself."""
+        fs, p = self._path(path)
+        fs.delete(p, True)
+
     def list_names(self, folder: str) -> list[str]:
         fs, p = self._path(folder)
         if not fs.exists(p):
@@ -188,6 +202,7 @@ class TableSet:
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = FileStore(spark)
+        self._made: dict[tuple[str, str], tuple[str, str]] = {}
 
     def completed(self, run: str) -> dict[str, str]:
         """Tables of ``run`` already written, with their folders."""
@@ -198,7 +213,14 @@ class TableSet:
                 done[table] = f"{self.root}/data/{run}/{table}-{attempt}"
         return done
 
-    def write(self, run: str, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+    def write(
+        self,
+        run: str,
+        table: str,
+        df: DataFrame,
+        partition_by: list[str] | None = None,
+        compression: str | None = None,
+    ) -> str:
         """Write ``table`` for ``run`` unless a completed attempt exists; return its folder."""
         done = self.completed(run)
         if table in done:
@@ -208,10 +230,19 @@ class TableSet:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        if compression:
+            writer = writer.option("compression", compression)
         writer.parquet(path)
-        self.files.touch(f"{self.root}/_progress/{run}/{table}={attempt}")
+        marker = f"{self.root}/_progress/{run}/{table}={attempt}"
+        self.files.touch(marker)
+        self._made[run, table] = marker, path
         return path
 
+    def discard(self, run: str, table: str) -> None:
+        """Remove ``table`` of ``run`` if this object has written it; leave all others."""
+        for path in self._made.pop((run, table), ()):
+            self.files.remove(path)
+
     def write_all(
         self,
         run: str,
