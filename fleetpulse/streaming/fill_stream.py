@@ -11,6 +11,10 @@ knows; the exact event-time fill of late data is the batch ``telemetry_cleaned``
 A micro-batch's readings and latest values become visible together, by one
 commit marker. One that is replayed after a stop is skipped if its marker
 exists and written anew if not.
+
+Ten folders of readings are merged into a larger one, and ten of those again, so a
+reader opens few folders however many micro-batches there were. Merged folders stay on
+disk for readers that have them open.
 """
 
 from __future__ import annotations
@@ -26,6 +30,10 @@ from ..sources.snapshots import FileStore, new_version
 from .hourly_stream import batch_name, telemetry_stream
 from .latest_values import fill_from, latest_values, merge_latest
 
+CLEANED_SCHEMA = StructType([TELEMETRY_SCHEMA[c] for c in CLEANED_COLUMNS])
+#: Folders of one size that are merged into one of the next.
+MERGED_FOLDERS = 10
+
 
 def fill_arrivals(batch: DataFrame, known: DataFrame) -> DataFrame:
     """The timed readings of a batch, filled from each other and from ``known``, the
@@ -39,15 +47,33 @@ def fill_arrivals(batch: DataFrame, known: DataFrame) -> DataFrame:
 
 
 class FilledReadings:
-    """The filled readings that a stream writes under ``root``, a folder for each micro-batch."""
+    """The filled readings that a stream writes under ``root``.
+
+    Each micro-batch has a commit marker, and a list of the folders that hold all readings
+    up to it, oldest and largest first.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root, self.files = spark, root.rstrip("/"), FileStore(spark)
 
-    def _read(self, table: str, versions: list[str], schema: StructType) -> DataFrame:
-        if not versions:
+    def _read(self, table: str, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{table}/{v}" for v in versions])
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{table}/{f}" for f in folders])
+
+    def _folders(self, done: list[str]) -> list[str]:
+        return self.files.read_text(f"{self.root}/_folders/{done[-1]}").split() if done else []
+
+    def _with_merges(self, folders: list[str], version: str) -> list[str]:
+        """``folders`` after merging their last ones while ``MERGED_FOLDERS`` have one size."""
+        while len(last := folders[-MERGED_FOLDERS:]) == MERGED_FOLDERS:
+            size = last[-1].split("/")[0]
+            if last[0].split("/")[0] != size:
+                break
+            merged = f"{int(size) + 1}/{version}"
+            self._read("readings", last, CLEANED_SCHEMA).write.parquet(f"{self.root}/readings/{merged}")
+            folders = [*folders[:-MERGED_FOLDERS], merged]
+        return folders
 
     def apply(self, batch: DataFrame, name: str) -> None:
         """Fill and publish one micro-batch, unless it is published already."""
@@ -57,14 +83,15 @@ class FilledReadings:
         arrived = latest_values(timed_readings(batch))
         known = self._read("latest", done[-1:], arrived.schema)
         version = f"{new_version()}-{name}"
-        fill_arrivals(batch, known).write.parquet(f"{self.root}/readings/{version}")
+        fill_arrivals(batch, known).write.parquet(f"{self.root}/readings/0/{version}")
         merge_latest(known, arrived).write.parquet(f"{self.root}/latest/{version}")
+        folders = self._with_merges([*self._folders(done), f"0/{version}"], version)
+        self.files.write_text(f"{self.root}/_folders/{version}", "\n".join(folders))
         self.files.touch(f"{self.root}/_commits/{version}")
 
     def read(self) -> DataFrame:
         """All filled readings published so far."""
-        columns = StructType([TELEMETRY_SCHEMA[c] for c in CLEANED_COLUMNS])
-        return self._read("readings", self.files.list_names(f"{self.root}/_commits"), columns)
+        return self._read("readings", self._folders(self.files.list_names(f"{self.root}/_commits")), CLEANED_SCHEMA)
 
 
 def start_forward_fill_stream(

@@ -51,6 +51,8 @@ def _same_machine(left: DataFrame, right: DataFrame, right_col: str = "_m") -> C
     return left["machine_id"].eqNullSafe(right[right_col])
 
 
+#: A date's received readings are merged into one folder when they lie in this many.
+MOST_FOLDERS = 10
 _RECEIVED_SCHEMA = StructType([*TELEMETRY_SCHEMA.fields, StructField("reading_date", DateType())])
 
 
@@ -163,7 +165,7 @@ class HourlyRefresh:
         paths = [
             path
             for (table, day), path in sorted(manifest.items())
-            if table.startswith("received ") and day >= since.isoformat()
+            if table.startswith("received") and day >= since.isoformat()
         ]
         received = spark.read.schema(TELEMETRY_SCHEMA).option("recursiveFileLookup", "true").parquet(*paths)
         in_range = F.col("timestamp") >= F.col("_h0")
@@ -187,6 +189,7 @@ class HourlyRefresh:
         updated.update(self._merge_dates(run, "hourly", manifest, changes, self._empty_hourly()))
         updated.update(self._merge_dates(run, "summary", manifest, fresh_summary, self._empty_summary()))
         updated[("latest", "all")] = self.state.write(run, "latest", merge_latest(old_latest, latest_values(new)))
+        updated = self._merge_received(run, updated)
         self.state.write(run, "manifest", self._manifest_frame(updated))
         self.state.commit(run)
         return True
@@ -218,6 +221,23 @@ class HourlyRefresh:
         rows = [(t, day, p) for (t, day), p in sorted(manifest.items())]
         return self.spark.createDataFrame(rows, "table string, day string, path string")
 
+    def _merge_received(self, run: str, manifest: dict[tuple[str, str], str]) -> dict[tuple[str, str], str]:
+        """The manifest with one folder of received readings for each date that had
+        ``MOST_FOLDERS``, so that neither it nor the folders to open grow with the batches."""
+        folders: dict[str, list[tuple[str, str]]] = {}
+        for table, day in manifest:
+            if table.startswith("received"):
+                folders.setdefault(day, []).append((table, day))
+        merged = [key for keys in folders.values() if len(keys) >= MOST_FOLDERS for key in keys]
+        if not merged:
+            return manifest
+        reader = self.spark.read.schema(TELEMETRY_SCHEMA).option("recursiveFileLookup", "true")
+        rows = reader.parquet(*[manifest[key] for key in merged])
+        rows = rows.withColumn("reading_date", reading_date("timestamp")).hint("rebalance", "reading_date")
+        folder = self.state.write(run, "received", rows, partition_by=["reading_date"])
+        kept = {key: path for key, path in manifest.items() if key not in merged}
+        return kept | {("received", day): f"{folder}/reading_date={day}" for _, day in merged}
+
     def _merge_dates(
         self, run: str, table: str, manifest: dict, upserts: DataFrame, empty: DataFrame
     ) -> dict[tuple[str, str], str]:

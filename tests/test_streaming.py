@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from builders import telemetry
 from fleetpulse.plans.telemetry import telemetry_cleaned, telemetry_hourly
+from fleetpulse.streaming import fill_stream, incremental
 from fleetpulse.streaming.fill_stream import FilledReadings, start_forward_fill_stream
 from fleetpulse.streaming.hourly_stream import published_hourly, start_hourly_rollup_stream
 from fleetpulse.streaming.incremental import HourlyRefresh
@@ -124,6 +125,21 @@ def test_filled_readings_of_a_replayed_batch_count_once(spark, tmp_path):
     assert table.read().where("machine_id = 'A' and pressure_bar is null and hour(timestamp) < 12").count() == 0
 
 
+def test_many_batches_leave_few_folders_to_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fill_stream, "MERGED_FOLDERS", 2)
+    monkeypatch.setattr(incremental, "MOST_FOLDERS", 3)
+    tel = _readings(spark, seed=23, n=160).cache()
+    filled, refresh = FilledReadings(spark, str(tmp_path / "f")), HourlyRefresh(spark, str(tmp_path / "h"))
+    for k in range(4):
+        filled.apply(tel.where(F.hour("timestamp") % 4 == k), f"s{k}")
+        refresh.apply(tel.where(F.hour("timestamp") % 4 == k), f"b{k}")
+    assert sorted(r.telemetry_id for r in filled.read().collect()) == list(range(1, 161))
+    assert len({name.rsplit("/", 1)[0] for name in filled.read().inputFiles()}) == 1
+    assert _same(refresh.hourly(), telemetry_hourly(tel))
+    manifest = refresh._manifest(refresh._committed_runs()[-1])
+    assert sum(table.startswith("received") for table, _ in manifest) == 2
+
+
 def test_each_batch_emits_only_the_hours_it_changed(spark, tmp_path):
     tel = _readings(spark, seed=21, n=300)
     morning, evening = tel.where(F.hour("timestamp") < 12), tel.where(F.hour("timestamp") >= 12)
