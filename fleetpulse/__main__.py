@@ -26,6 +26,7 @@ PLAN_MODULES = (
     "survival",
     "fluid_effect",
     "star_schema",
+    "outages",
     "profiling",
     "quality",
     "telemetry",
