@@ -27,6 +27,7 @@ PLAN_MODULES = (
     "fluid_effect",
     "star_schema",
     "outages",
+    "failure_modes",
     "profiling",
     "quality",
     "telemetry",
