@@ -28,6 +28,7 @@ PLAN_MODULES = (
     "star_schema",
     "outages",
     "failure_modes",
+    "remaining_life",
     "profiling",
     "quality",
     "telemetry",
