@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ..functions.timebuckets import minute_bucket_start
+from ..functions.timebuckets import hour_start, minute_bucket_start
 
 #: Width of a time bucket: the largest stretch of one machine that a task handles at once.
 BUCKET_MINUTES = 10
@@ -112,6 +112,26 @@ def _value_of_bucket_key(key: Column, dtype: DecimalType) -> Column:
     return ((F.pmod(key, F.lit(width)) - F.lit(offset)) / F.lit(10**dtype.scale)).cast(dtype)
 
 
+def latest_per_hour(df: DataFrame, channels: Sequence[str], key: str = "machine_id", ts: str = "timestamp") -> DataFrame:
+    """One row per key and hour (``hour_timestamp``) with each channel's latest valid time
+    and the largest value there, as struct ``(t, v)``; null without a valid value.
+
+    The hash aggregate over a long needs no sort of the rows.
+    """
+    hour = "hour_timestamp"
+    types = {c: df.schema[c].dataType for c in channels}
+    found = df.withColumn(hour, hour_start(ts)).groupBy(key, hour).agg(
+        *[F.max(_bucket_key(ts, hour, c, types[c])).alias(c) for c in channels]
+    )
+
+    def latest(c: str) -> Column:
+        micros = F.expr(f"{c} div {_key_width(types[c])[0]}")
+        time = F.timestamp_add("MICROSECOND", micros, F.col(hour))
+        return F.when(F.col(c).isNotNull(), F.struct(time.alias("t"), _value_of_bucket_key(F.col(c), types[c]).alias("v")))
+
+    return found.select(key, hour, *[latest(c).alias(c) for c in channels])
+
+
 def forward_fill(
     df: DataFrame,
     channels: Sequence[str],

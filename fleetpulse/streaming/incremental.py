@@ -4,12 +4,11 @@ Each batch is applied exactly once. Applying a batch:
 
 1. appends its timed readings to the received store (one folder per batch,
    partitioned by reading date);
-2. finds, per machine in the batch, the hours whose summaries can change:
-   from the hour of the batch's earliest reading up to the first later hour
-   in which every channel already had a valid value (a fill never reaches
-   past it), or to the end of the machine's data;
+2. finds the machine-hours whose summaries can change: those with new readings and,
+   where a channel's last value of such an hour changes, the hours after it up to the
+   next one in which the channel has a value, since a fill never reaches past it;
 3. recomputes those hours from the received readings, seeding the fill with
-   each channel's last valid value before the range: from a per-machine
+   each channel's last valid value before each stretch of them: from a per-machine
    latest-value state when the batch arrives in order, else from a small
    per-(machine, hour) summary kept as state instead of the full history;
 4. upserts only the hourly rows whose values changed and commits the new
@@ -27,23 +26,52 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from ..functions.timebuckets import hour_start, reading_date
+from ..functions.timebuckets import reading_date
+from ..operators.timeseries import latest_per_hour
 from ..plans.telemetry import HOURLY_COLUMNS, hourly_from_cleaned, timed_readings
 from ..sources.schemas import CHANNELS, TELEMETRY_SCHEMA
 from ..sources.snapshots import TableSet
-from .latest_values import fill_from, latest_valid, latest_values, merge_latest
+from .latest_values import fill_from, latest_values, merge_latest
 
 _HOUR = "hour_timestamp"
+_NEVER = "TIMESTAMP_NTZ '9999-12-31 23:00:00'"
 
 
-def bucket_summary(rows: DataFrame) -> DataFrame:
-    """Per (machine, hour): each channel's latest valid (time, largest value) in the hour."""
-    return rows.groupBy("machine_id", hour_start("timestamp").alias(_HOUR)).agg(
-        *[latest_valid(c).alias(c) for c in CHANNELS]
+def affected_hours(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """The machine-hours that can change when the readings behind ``arrived`` join those
+    behind ``known``, both as given by ``latest_per_hour``.
+
+    Each has the latest values of both; ``arrived`` tells hours with new readings, and
+    ``first`` those that begin a stretch of affected hours. ``before_<channel>`` is the
+    latest value of the hours before it that the two tables have.
+    """
+    old = [F.max(F.when(~F.col("arrived"), F.col(c))).alias(f"old_{c}") for c in CHANNELS]
+    hours = (
+        known.withColumn("arrived", F.lit(False))
+        .unionByName(arrived.withColumn("arrived", F.lit(True)))
+        .groupBy("machine_id", _HOUR)
+        .agg(F.max("arrived").alias("arrived"), *[F.max(c).alias(c) for c in CHANNELS], *old)
+    )
+    forwards = Window.partitionBy("machine_id").orderBy(_HOUR)
+    before = forwards.rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy("machine_id").orderBy(F.desc(_HOUR)).rowsBetween(Window.unboundedPreceding, -1)
+    ends = [
+        F.when(F.col(c).eqNullSafe(F.col(f"old_{c}")), F.col(_HOUR)).otherwise(
+            F.coalesce(F.min(F.when(F.col(c).isNotNull(), F.col(_HOUR))).over(later), F.expr(_NEVER))
+        )
+        for c in CHANNELS
+    ]
+    return (
+        hours.withColumn("end", F.when(F.col("arrived"), F.greatest(*ends)))
+        .withColumn("affected", F.coalesce(F.max("end").over(forwards) >= F.col(_HOUR), F.lit(False)))
+        .withColumn("first", ~F.lag("affected", 1, False).over(forwards))
+        .select("*", *[F.max(c).over(before).alias(f"before_{c}") for c in CHANNELS])
+        .where("affected")
+        .select("machine_id", _HOUR, "arrived", "first", *CHANNELS, *[f"before_{c}" for c in CHANNELS])
     )
 
 
@@ -114,13 +142,14 @@ class HourlyRefresh:
         raise KeyError(f"batch {batch_id} is not applied")
 
     def _empty_rows(self) -> DataFrame:
-        return self.spark.createDataFrame([], TELEMETRY_SCHEMA)
+        # The filter shows the optimizer that there are no rows, so it drops joins with them.
+        return self.spark.createDataFrame([], TELEMETRY_SCHEMA).where(F.lit(False))
 
     def _empty_hourly(self) -> DataFrame:
         return hourly_from_cleaned(self._empty_rows())
 
     def _empty_summary(self) -> DataFrame:
-        return bucket_summary(self._empty_rows())
+        return latest_per_hour(self._empty_rows(), CHANNELS)
 
     # ------------------------------------------------------------ apply
 
@@ -148,47 +177,43 @@ class HourlyRefresh:
         for folder in self.state.files.list_names(new_path):
             if folder.startswith("reading_date="):
                 manifest[f"received {batch_id}", folder.split("=", 1)[1]] = f"{new_path}/{folder}"
-        first_reading = new.agg(F.min("timestamp")).first()[0]
-        if first_reading is None:  # a batch without timed readings changes nothing
+        arrived = spark.read.parquet(self.state.write(run, "arrived", latest_per_hour(new, CHANNELS)))
+        first_hour = arrived.agg(F.min(_HOUR)).first()[0]
+        if first_hour is None:  # a batch without timed readings changes nothing
             self.state.write(run, "changes", self._empty_hourly())
             self.state.write(run, "manifest", self._manifest_frame(manifest))
             self.state.commit(run)
             return True
         # Nothing before the day of the batch's first reading can change, and
-        # the fills that end a machine's affected range lie after it: older
-        # date partitions of the state and of the received readings are pruned.
-        since = first_reading.date()
-        recent_summary = self._read_state(manifest, "summary", self._empty_summary(), since=since.isoformat())
-
-        # One row per machine of the batch, used several times below: written once.
-        ranges = spark.read.parquet(self.state.write(run, "ranges", self._affected_ranges(new, recent_summary)))
-        paths = [
-            path
-            for (table, day), path in sorted(manifest.items())
-            if table.startswith("received") and day >= since.isoformat()
-        ]
-        received = spark.read.schema(TELEMETRY_SCHEMA).option("recursiveFileLookup", "true").parquet(*paths)
-        in_range = F.col("timestamp") >= F.col("_h0")
-        in_range = in_range & (
-            F.col("_h1").isNull() | (F.col("timestamp") < F.col("_h1") + F.expr("INTERVAL 1 HOUR"))
+        # the fills that end a stretch of affected hours lie after it: older
+        # date partitions of the state are pruned.
+        recent_summary = self._read_state(manifest, "summary", self._empty_summary(), since=first_hour.date().isoformat())
+        affected = spark.read.parquet(self.state.write(run, "affected", affected_hours(arrived, recent_summary)))
+
+        # One row per machine and day, with a bit for each affected hour.
+        hour_bit = F.expr(f"shiftleft(1, hour({_HOUR}))")
+        days = affected.groupBy(F.col("machine_id").alias("_m"), F.to_date(_HOUR).alias("_day")).agg(
+            F.bit_or(hour_bit).alias("_hours")
         )
-        rows = received.join(ranges, _same_machine(received, ranges), "inner").where(in_range).select(*cols)
+        touched = {r[0].isoformat() for r in days.select("_day").distinct().collect()}
+        paths = [path for (table, day), path in sorted(manifest.items()) if table.startswith("received") and day in touched]
+        received = spark.read.schema(TELEMETRY_SCHEMA).option("recursiveFileLookup", "true").parquet(*paths)
+        same_day = _same_machine(received, days) & (reading_date("timestamp") == F.col("_day"))
+        rows = received.join(days, same_day).where(F.getbit("_hours", F.hour("timestamp")) == 1).select(*cols)
 
         # The batch's change log: recomputed machine-hours whose values differ.
-        old_hourly = self._read_state(manifest, "hourly", self._empty_hourly(), since=since.isoformat())
-        hour_in_range = (F.col(_HOUR) >= F.col("_h0")) & (F.col("_h1").isNull() | (F.col(_HOUR) <= F.col("_h1")))
-        old_in_range = old_hourly.join(ranges, _same_machine(old_hourly, ranges) & hour_in_range, "left_semi")
+        old_hourly = self._read_state({k: v for k, v in manifest.items() if k[1] in touched}, "hourly", self._empty_hourly())
         old_latest = self._read_state(manifest, "latest", self._empty_latest())
-        recomputed = hourly_from_cleaned(fill_from(rows, self._carry(manifest, ranges, old_latest)))
-        unchanged = reduce(lambda x, y: x & y, [recomputed[c].eqNullSafe(old_in_range[c]) for c in HOURLY_COLUMNS])
-        changed = recomputed.join(old_in_range, unchanged, "left_anti")
+        recomputed = hourly_from_cleaned(fill_from(rows, self._carry(manifest, affected, old_latest)))
+        unchanged = reduce(lambda x, y: x & y, [recomputed[c].eqNullSafe(old_hourly[c]) for c in HOURLY_COLUMNS])
+        changed = recomputed.join(old_hourly, unchanged, "left_anti")
         changes = spark.read.parquet(self.state.write(run, "changes", changed))
 
-        fresh_summary = spark.read.parquet(self.state.write(run, "summary_changes", bucket_summary(rows)))
+        fresh_summary = affected.where("arrived").select("machine_id", _HOUR, *CHANNELS)
         updated = dict(manifest)
         updated.update(self._merge_dates(run, "hourly", manifest, changes, self._empty_hourly()))
         updated.update(self._merge_dates(run, "summary", manifest, fresh_summary, self._empty_summary()))
-        updated[("latest", "all")] = self.state.write(run, "latest", merge_latest(old_latest, latest_values(new)))
+        updated[("latest", "all")] = self.state.write(run, "latest", merge_latest(old_latest, arrived.drop(_HOUR)))
         updated = self._merge_received(run, updated)
         self.state.write(run, "manifest", self._manifest_frame(updated))
         self.state.commit(run)
@@ -197,25 +222,27 @@ class HourlyRefresh:
     def _empty_latest(self) -> DataFrame:
         return latest_values(self._empty_rows())
 
-    def _carry(self, manifest: dict, ranges: DataFrame, old_latest: DataFrame) -> DataFrame:
-        """Per machine of the batch: each channel's last valid value before its first affected hour.
+    def _carry(self, manifest: dict, affected: DataFrame, old_latest: DataFrame) -> DataFrame:
+        """Each channel's last valid value before each stretch of affected hours.
 
-        A machine whose latest valid values all predate that hour (readings
+        A machine whose latest valid values all predate its first affected hour (readings
         arriving in order) takes them from the per-machine latest state; only
         machines receiving late readings search the per-hour summary history.
         """
+        between = affected.where("first").select("machine_id", *[F.col(f"before_{c}").alias(c) for c in CHANNELS])
+        ranges = affected.groupBy(F.col("machine_id").alias("_m")).agg(F.min(_HOUR).alias("_h0"))
         joined = ranges.join(old_latest, _same_machine(old_latest, ranges), "left")
         in_order = reduce(
             lambda a, b: a & b, [F.col(c).isNull() | (F.col(c)["t"] < F.col("_h0")) for c in CHANNELS]
         )
         fast = joined.where(in_order).select(F.col("_m").alias("machine_id"), *CHANNELS)
-        late = joined.where(~in_order).select("_m", "_h0", "_h1")
+        late = joined.where(~in_order).select("_m", "_h0")
         if late.limit(1).count() == 0:
-            return fast
+            return fast.unionByName(between)
         history = self._read_state(manifest, "summary", self._empty_summary())
         before = history.join(late, _same_machine(history, late), "inner").where(F.col(_HOUR) < F.col("_h0"))
         slow = before.groupBy("machine_id").agg(*[F.max(c).alias(c) for c in CHANNELS])
-        return fast.unionByName(slow)
+        return fast.unionByName(slow).unionByName(between)
 
     def _manifest_frame(self, manifest: dict[tuple[str, str], str]) -> DataFrame:
         rows = [(t, day, p) for (t, day), p in sorted(manifest.items())]
@@ -255,23 +282,3 @@ class HourlyRefresh:
         merged = merged.hint("rebalance", "state_day")
         folder = self.state.write(run, table, merged, partition_by=["state_day"])
         return {(table, day): f"{folder}/state_day={day}" for day in days}
-
-    @staticmethod
-    def _affected_ranges(new: DataFrame, old_summary: DataFrame) -> DataFrame:
-        """Per machine of the batch: first affected hour ``_h0`` and last ``_h1`` (null: to the end)."""
-        bounds = new.groupBy(F.col("machine_id").alias("_m")).agg(
-            F.min("timestamp").alias("_tmin"), F.max("timestamp").alias("_tmax")
-        )
-        later = old_summary.join(bounds, _same_machine(old_summary, bounds), "inner").where(
-            F.col(_HOUR) > hour_start("_tmax")
-        )
-        ends = later.groupBy(F.col("_m").alias("_e")).agg(
-            *[F.min(F.when(F.col(c).isNotNull(), F.col(_HOUR))).alias(f"_end_{c}") for c in CHANNELS]
-        )
-        end_cols = [F.col(f"_end_{c}") for c in CHANNELS]
-        all_found = reduce(lambda a, b: a & b, [c.isNotNull() for c in end_cols])
-        return bounds.join(ends, bounds["_m"].eqNullSafe(ends["_e"]), "left").select(
-            "_m",
-            hour_start("_tmin").alias("_h0"),
-            F.when(all_found, F.greatest(*end_cols)).alias("_h1"),
-        )

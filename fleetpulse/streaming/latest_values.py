@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.timeseries import forward_fill
+from ..operators.timeseries import forward_fill, latest_per_hour
 from ..sources.schemas import CHANNELS, TELEMETRY_SCHEMA
 
 _CARRY = "_carry_row"
@@ -18,7 +18,7 @@ def latest_valid(c: str) -> Column:
 
 def latest_values(rows: DataFrame) -> DataFrame:
     """One row per machine with each channel's latest valid (time, largest value)."""
-    return rows.groupBy("machine_id").agg(*[latest_valid(c).alias(c) for c in CHANNELS])
+    return latest_per_hour(rows, CHANNELS).groupBy("machine_id").agg(*[F.max(c).alias(c) for c in CHANNELS])
 
 
 def merge_latest(known: DataFrame, newer: DataFrame) -> DataFrame:

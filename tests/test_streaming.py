@@ -3,7 +3,9 @@ import random
 from pyspark.sql import functions as F
 
 from builders import telemetry
+from fleetpulse.operators.timeseries import latest_per_hour
 from fleetpulse.plans.telemetry import telemetry_cleaned, telemetry_hourly
+from fleetpulse.sources.schemas import CHANNELS
 from fleetpulse.streaming import fill_stream, incremental
 from fleetpulse.streaming.fill_stream import FilledReadings, start_forward_fill_stream
 from fleetpulse.streaming.hourly_stream import published_hourly, start_hourly_rollup_stream
@@ -61,6 +63,25 @@ def test_incremental_refresh_equals_batch_rollup_for_any_split(spark, tmp_path):
     assert _same(other.hourly(), expected)
 
 
+def test_only_hours_that_can_change_are_affected(spark):
+    """Late readings of one hour leave the machine's other hours alone, unless the value
+    carried into them changes."""
+
+    def hours(*moments):
+        rows = [{"machine_id": "A", "timestamp": f"2024-01-01 {t}:00", **dict.fromkeys(CHANNELS, v)} for t, v in moments]
+        return latest_per_hour(telemetry(spark, rows), CHANNELS)
+
+    known = hours(("01:30", 5), ("03:30", 5), ("04:30", None), ("05:30", 5), ("06:30", 5), ("08:30", 5))
+
+    def affected(*late):
+        return sorted(r.hour_timestamp.hour for r in incremental.affected_hours(hours(*late), known).collect())
+
+    assert affected(("01:10", 7), ("06:10", 7)) == [1, 6]
+    assert affected(("03:40", 7)) == [3, 4, 5]
+    assert affected(("03:40", None)) == [3]
+    assert affected(("02:10", 7), ("08:40", 7)) == [2, 3, 8]
+
+
 def test_replaying_a_batch_changes_nothing(spark, tmp_path):
     tel = _readings(spark, seed=9, n=200)
     refresh = HourlyRefresh(spark, str(tmp_path / "t"))
