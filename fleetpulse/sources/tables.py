@@ -8,13 +8,16 @@ consuming query needs into the Parquet scan.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..operators.ordering import arrival_numbers
 from .schemas import EQUIPMENT, FAILURES, MAINTENANCE, SCHEMAS, TELEMETRY
+from .snapshots import FileStore
 
 
 def table_path(source_dir: str, table: str) -> str:
@@ -31,6 +34,21 @@ def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 CSV_NULL = "\0null\0"
 
 
+def csv_files(spark: SparkSession, path: str) -> list[str]:
+    """The files of an export by name, so that files of one size are read in that order;
+    ``path`` itself where it is no plain folder of them."""
+    names = [n for n in FileStore(spark).list_names(path) if not n.startswith(("_", "."))]
+    plain = len(names) > 1 and all(re.fullmatch(r"[\w.-]+\.csv", n) for n in names)
+    return [f"{path.rstrip('/')}/{n}" for n in names] if plain else [path]
+
+
+def has_quoted_breaks(spark: SparkSession, files: list[str]) -> bool:
+    """Whether a quoted text may go on in the next line: its first line then has an odd
+    number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(files).where(quotes % 2 == 1).isEmpty()
+
+
 def load_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Load a headed CSV export of ``table`` under its declared types.
 
@@ -42,12 +60,13 @@ def load_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
     The literal text ``None`` stays a value: in the maintenance log it means "no
     component replaced".
 
-    Quoted texts may hold line breaks, so Spark reads each file in one task. Export
-    large tables as many files.
+    Large files are read in pieces, unless quoted texts of the export hold line breaks:
+    then Spark reads each file in one task, so export such tables as many files.
     """
     declared = SCHEMAS[table]
-    reader = spark.read.options(header=True, escape='"', multiLine=True, nullValue=CSV_NULL)
-    header = reader.csv(path).columns
+    files = csv_files(spark, path)
+    reader = spark.read.options(header=True, escape='"', multiLine=has_quoted_breaks(spark, files), nullValue=CSV_NULL)
+    header = reader.csv(files).columns
     numbered = table == TELEMETRY and "telemetry_id" not in header
     missing = [name for name in declared.names if name not in header and not (numbered and name == "telemetry_id")]
     if missing:
@@ -55,7 +74,7 @@ def load_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
     found = [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]
     loaded = reader.schema(StructType(found)).options(
         mode="FAILFAST", enforceSchema=False, timestampNTZFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]"
-    ).csv(path)
+    ).csv(files)
     if numbered:
         loaded = arrival_numbers(loaded, "telemetry_id")
     return loaded.select(*declared.names)
