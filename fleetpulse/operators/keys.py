@@ -9,6 +9,7 @@ the shuffle carries per-key partial aggregates instead of raw rows.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,3 +64,19 @@ def attach(
 def greatest_per_machine(equipment: DataFrame, column: str) -> DataFrame:
     """A register attribute resolved to one value per machine: its greatest non-null value."""
     return equipment.groupBy("machine_id").agg(F.max(column).alias(column))
+
+
+#: Rows that one task groups at once.
+TASK_ROWS = 500_000
+
+
+def spread_by(df: DataFrame, keys: list[str], rows: int) -> DataFrame:
+    """``df``, of about ``rows`` rows, with equal ``keys`` in one partition.
+
+    The number of partitions grows with the rows, so that the memory of a task that
+    groups or sorts them does not. Small tables are left to adaptive execution.
+    """
+    if rows <= TASK_ROWS:
+        return df.repartition(*keys)
+    tasks = max(ceil(rows / TASK_ROWS), df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(tasks, *keys)

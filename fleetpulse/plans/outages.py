@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.timebuckets import minute_bucket_start
+from ..operators.keys import spread_by
 from ..operators.ordering import sequence_numbers
 from ..operators.timeseries import BUCKET_MINUTES, running_aggregate
 from ..sources.schemas import CHANNELS
@@ -27,10 +28,12 @@ def outage_runs(tel: DataFrame, bucket_minutes: int = BUCKET_MINUTES) -> DataFra
     """
     timed = tel.where("timestamp is not null and machine_id is not null")
     alive = reduce(or_, [F.col(c).isNotNull() for c in CHANNELS])
+    readings = timed.select(
+        "machine_id", minute_bucket_start("timestamp", bucket_minutes).alias("bucket"), "timestamp", alive.alias("alive")
+    )
     moments = (
-        timed.select("machine_id", minute_bucket_start("timestamp", bucket_minutes).alias("bucket"), "timestamp", alive.alias("alive"))
         # One exchange serves the grouping and both windows.
-        .repartition("machine_id", "bucket")
+        spread_by(readings, ["machine_id", "bucket"], tel.count())
         .groupBy("machine_id", "bucket", "timestamp")
         .agg(F.max("alive").alias("alive"))
     )

@@ -2,6 +2,7 @@ import random
 from datetime import datetime, timedelta
 
 from builders import telemetry
+from fleetpulse.operators import keys
 from fleetpulse.plans.outages import SENSOR_OUTAGES_SQL, outage_runs, run_sensor_outages, sensor_outages, with_other_machines
 from oracle import assert_matches_sql
 
@@ -27,6 +28,14 @@ def test_runs_cross_buckets_and_ignore_repeats(spark):
     assert found == [("A", minute(5), minute(35), 30, 1), ("B", minute(30), None, 2, 1)]
 
 
+def test_more_readings_go_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(keys, "TASK_ROWS", 10)
+    tel = telemetry(spark, [{"machine_id": "A", "timestamp": minute(m), "pump_rpm": m % 7 or None} for m in range(400)])
+    assert "hashpartitioning(machine_id" in (plan := outage_runs(tel)._jdf.queryExecution().executedPlan().toString())
+    assert ", 40), REPARTITION_BY_NUM" in plan
+    assert outage_runs(tel).count() == 58
+
+
 def test_touching_outages_share_no_moment(spark):
     rows = [{"machine_id": "A", "timestamp": minute(0)}, {"machine_id": "A", "timestamp": minute(5), "pump_rpm": 1}]
     rows += [{"machine_id": "B", "timestamp": minute(5)}, {"machine_id": "B", "timestamp": minute(9), "pump_rpm": 1}]
