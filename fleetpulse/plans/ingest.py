@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import __version__
+from ..operators.keys import spread_by
 from ..operators.ordering import sequence_numbers
 from ..sources.schemas import NOT_NULL, SCHEMAS, TABLES, TELEMETRY, string_limits
 from ..sources.snapshots import TableSet, input_fingerprint, output_root
@@ -45,8 +46,10 @@ def split_rows(table: str, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(loadable rows with exact repeats dropped, rejected rows with their rule)."""
     flagged = raw.withColumn(REJECT_RULE, rejection_rule(table))
     rejected = flagged.where(F.col(REJECT_RULE).isNotNull())
-    # dropDuplicates compares every column with nulls equal, as SQL DISTINCT does.
-    loaded = flagged.where(F.col(REJECT_RULE).isNull()).drop(REJECT_RULE).dropDuplicates()
+    valid = flagged.where(F.col(REJECT_RULE).isNull()).drop(REJECT_RULE)
+    # dropDuplicates compares every column with nulls equal, as SQL DISTINCT does. Few rows
+    # repeat, so the rows are spread first instead of being collected by each reading task.
+    loaded = spread_by(valid, valid.columns, raw.count()).dropDuplicates()
     return loaded, rejected
 
 

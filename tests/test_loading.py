@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import telemetry
+from fleetpulse.operators import keys
 from fleetpulse.plans.ingest import (
     assign_telemetry_id,
     csv_path,
@@ -136,3 +137,11 @@ def test_views_answer_sql(spark, sf001):
     cleaned = spark.sql("SELECT count(*) AS n FROM sensor_telemetry_cleaned").first()
     assert hourly.r == cleaned.n
     assert spark.sql("SELECT count(*) FROM equipment_master").first()[0] > 0
+
+
+def test_more_rows_are_compared_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(keys, "TASK_ROWS", 10)
+    tel = telemetry(spark, [{"telemetry_id": i % 150, "timestamp": "2024-01-01 00:00:00"} for i in range(300)])
+    loaded, _ = split_rows("sensor_telemetry", tel)
+    assert ", 30), REPARTITION_BY_NUM" in loaded._jdf.queryExecution().executedPlan().toString()
+    assert loaded.count() == 150
