@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.timebuckets import minute_bucket_start
+from ..operators.keys import spread_by
 from ..sources.schemas import CHANNELS, TELEMETRY
 from ..sources.tables import read_table
 from .telemetry import timed_readings
@@ -26,32 +27,53 @@ COUNTING_MINUTES = 30
 BLOCK_VALUES = 1 << 16
 
 
-def channel_values(tel: DataFrame) -> DataFrame:
-    """One row per non-null channel value: machine, channel, timestamp and value.
+def _machine() -> Column:
+    """Never null, so that readings without a machine id join as one machine."""
+    return F.coalesce(F.concat(F.lit("="), "machine_id"), F.lit(""))
 
-    ``machine`` is never null, so that readings without a machine id join as one machine.
-    """
+
+def channel_values(tel: DataFrame) -> DataFrame:
+    """One row per non-null channel value: machine, channel, timestamp and value."""
     values = [F.struct(F.lit(c).alias("channel"), F.col(c).cast("double").alias("value")) for c in CHANNELS]
-    machine = F.coalesce(F.concat(F.lit("="), "machine_id"), F.lit(""))
     return (
         timed_readings(tel)
-        .select(machine.alias("machine"), "timestamp", F.inline(F.array(*values)))
+        .select(_machine().alias("machine"), "timestamp", F.inline(F.array(*values)))
         .where(F.col("value").isNotNull())
     )
 
 
+def counted_parts(tel: DataFrame) -> DataFrame:
+    """Per machine, channel and ``part`` of its history: the distinct ``times`` with a
+    value, and the ``total`` and number of ``values``.
+
+    The readings are counted as they are, six channels to a row.
+    """
+    part = minute_bucket_start("timestamp", COUNTING_MINUTES)
+    readings = timed_readings(tel).select(_machine().alias("machine"), part.alias("part"), "timestamp", *CHANNELS)
+    moments = spread_by(readings, ["machine", "part"], tel.count()).groupBy("machine", "part", "timestamp").agg(
+        *[F.struct(F.count(c).alias("values"), F.sum(F.col(c).cast("double")).alias("total")).alias(c) for c in CHANNELS]
+    )
+    counts = [
+        F.struct(
+            F.lit(c).alias("channel"),
+            F.count_if(F.col(c)["values"] > 0).alias("times"),
+            F.sum(F.col(c)["total"]).alias("total"),
+            F.sum(F.col(c)["values"]).alias("values"),
+        )
+        for c in CHANNELS
+    ]
+    return moments.groupBy("machine", "part").agg(F.array(*counts).alias("counts")).select("machine", "part", F.inline("counts"))
+
+
 def numbered_values(tel: DataFrame) -> DataFrame:
     """``channel_values`` with each value's ``number`` among the distinct times at which its
     machine has one in the channel, from 1, and the channel's ``machine_mean``."""
     part = ["machine", "channel", "part"]
     values = channel_values(tel).withColumn("part", minute_bucket_start("timestamp", COUNTING_MINUTES))
     placed = values.withColumn("place", F.dense_rank().over(Window.partitionBy(*part).orderBy("timestamp")))
-    parts = placed.groupBy(*part).agg(
-        F.max("place").alias("times"), F.sum("value").alias("total"), F.count("value").alias("values")
-    )
     history = Window.partitionBy("machine", "channel")
     earlier = history.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select(
+    parts = counted_parts(tel).select(
         *part,
         F.coalesce(F.sum("times").over(earlier), F.lit(0)).alias("before"),
         (F.sum("total").over(history) / F.sum("values").over(history)).alias("machine_mean"),
@@ -81,7 +103,8 @@ def fill_method_backtest(
     estimated = blocks.select("*", *estimates.values()).where("block = own")
 
     # One row per channel.
-    fleet = channel_values(tel).groupBy("channel").agg(F.avg("value").alias("fleet_mean"))
+    means = timed_readings(tel).agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in CHANNELS])
+    fleet = means.select(F.inline(F.array(*[F.struct(F.lit(c).alias("channel"), F.col(c).alias("fleet_mean")) for c in CHANNELS])))
     estimated = estimated.join(F.broadcast(fleet), "channel")
 
     def error(gap: int, estimate: str) -> Column:

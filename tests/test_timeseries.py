@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from builders import telemetry
 from fleetpulse.operators.timeseries import forward_fill, valid_counts
-from fleetpulse.plans.fill_quality import fill_method_backtest
+from fleetpulse.plans.fill_quality import counted_parts, fill_method_backtest
 from fleetpulse.plans.telemetry import GAP_GROUP_COLUMNS, gap_groups, telemetry_cleaned
 from fleetpulse.sources.schemas import CHANNELS
 from fleetpulse.sources.tables import read_table
@@ -160,3 +160,10 @@ def test_backtest_does_not_depend_on_the_block_size(spark, sf001):
 def test_backtest_of_no_readings_has_a_row_per_channel_and_gap(spark):
     rows = fill_method_backtest(telemetry(spark, [])).collect()
     assert len(rows) == 18 and all(r.readings == 0 and r.forward_error is None for r in rows)
+
+
+def test_values_are_counted_per_part_without_a_row_per_channel(spark):
+    moments = [("00:01", 5), ("00:01", 7), ("00:02", None), ("00:29", 1), ("00:30", 2)]
+    tel = telemetry(spark, [{"machine_id": "A", "timestamp": f"2024-01-01 {t}:00", "pump_rpm": v} for t, v in moments])
+    found = counted_parts(tel).where("channel = 'pump_rpm'").orderBy("part").collect()
+    assert [(r.times, r.total, r["values"]) for r in found] == [(2, 13.0, 3), (1, 2.0, 1)]
