@@ -24,10 +24,15 @@ def hour_start(ts: str | Column) -> Column:
     )
 
 
-def minute_bucket_start(ts: str | Column, minutes: int) -> Column:
-    """The start of the ``minutes``-wide bucket holding ``ts``; ``minutes`` divides 60 or is a multiple of 60 dividing 1440."""
+def check_tiles_day(minutes: int) -> None:
+    """Refuse a bucket width that neither divides an hour nor is whole hours that divide a day."""
     if minutes <= 0 or (60 % minutes and (minutes % 60 or 1440 % minutes)):
         raise ValueError(f"bucket of {minutes} minutes does not tile a day")
+
+
+def minute_bucket_start(ts: str | Column, minutes: int) -> Column:
+    """The start of the ``minutes``-wide bucket holding ``ts``; ``minutes`` divides 60 or is a multiple of 60 dividing 1440."""
+    check_tiles_day(minutes)
     t = _col(ts)
     if minutes >= 60:
         hours = minutes // 60

@@ -27,13 +27,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ..functions.timebuckets import hour_start, minute_bucket_start
+from ..functions.timebuckets import check_tiles_day, minute_bucket_start
 
 #: Width of a time bucket: the largest stretch of one machine that a task handles at once.
 BUCKET_MINUTES = 10
 
 _AGGREGATES = {"max": F.max, "sum": F.sum}
 _SEED_FLAG = "_seed_row"
+_MICROS = "_micros_in_bucket"
 
 
 def running_aggregate(
@@ -94,7 +95,17 @@ def _key_width(dtype: DecimalType) -> tuple[int, int]:
     return 10 ** (dtype.precision + 1), 10**dtype.precision
 
 
-def _bucket_key(ts: str, bucket: str, channel: str, dtype: DecimalType) -> Column:
+def _place(ts: str, minutes: int) -> tuple[Column, Column]:
+    """The number of the ``minutes``-wide bucket that holds ``ts``, and the microseconds
+    since the bucket began. Plain numbers from the wall clock cost far less per row than
+    building the bucket's own timestamp."""
+    minute = F.hour(ts) * 60 + F.minute(ts)
+    days = F.unix_date(F.col(ts).cast("date")).cast("long")
+    second = (F.date_part(F.lit("SECOND"), F.col(ts)) * 1_000_000).cast("long")
+    return days * (1440 // minutes) + F.floor(minute / minutes), minute % minutes * F.lit(60_000_000).cast("long") + second
+
+
+def _bucket_key(micros: str, channel: str, dtype: DecimalType) -> Column:
     """A ``long`` ordering a bucket's valid readings by time, then by value.
 
     ``micros since bucket start * 10^(p+1) + unscaled(value) + 10^p``; the low
@@ -102,9 +113,8 @@ def _bucket_key(ts: str, bucket: str, channel: str, dtype: DecimalType) -> Colum
     a struct, is pre-aggregated by a hash aggregate. Null when the channel is.
     """
     width, offset = _key_width(dtype)
-    micros = F.timestamp_diff("MICROSECOND", F.col(bucket), F.col(ts))
     unscaled = (F.col(channel) * F.lit(10**dtype.scale)).cast("long")
-    return F.when(F.col(channel).isNotNull(), micros * F.lit(width) + unscaled + F.lit(offset))
+    return F.col(micros) * F.lit(width) + unscaled + F.lit(offset)
 
 
 def _value_of_bucket_key(key: Column, dtype: DecimalType) -> Column:
@@ -120,9 +130,11 @@ def latest_per_hour(df: DataFrame, channels: Sequence[str], key: str = "machine_
     """
     hour = "hour_timestamp"
     types = {c: df.schema[c].dataType for c in channels}
-    found = df.withColumn(hour, hour_start(ts)).groupBy(key, hour).agg(
-        *[F.max(_bucket_key(ts, hour, c, types[c])).alias(c) for c in channels]
+    number, micros = _place(ts, 60)
+    found = df.select(key, *channels, number.alias("_hour_number"), micros.alias(_MICROS)).groupBy(key, "_hour_number").agg(
+        *[F.max(_bucket_key(_MICROS, c, types[c])).alias(c) for c in channels]
     )
+    found = found.withColumn(hour, F.timestamp_add("HOUR", F.col("_hour_number"), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")))
 
     def latest(c: str) -> Column:
         micros = F.expr(f"{c} div {_key_width(types[c])[0]}")
@@ -169,41 +181,38 @@ def forward_fill(
         if not isinstance(t, DecimalType) or span * width + 2 * offset > _LONG_LIMIT:
             raise TypeError(f"channel {c} of type {t} does not fit a {bucket_minutes}-minute bucket key")
     bucket = "_time_bucket"
-    rows = df.withColumn(bucket, minute_bucket_start(ts, bucket_minutes))
+    check_tiles_day(bucket_minutes)
+    number, micros = _place(ts, bucket_minutes)
 
-    per_bucket = rows.groupBy(key, bucket).agg(
-        *[F.max(_bucket_key(ts, bucket, c, types[c])).alias(f"_last_{c}") for c in channels]
+    per_bucket = df.select(key, *channels, number.alias(bucket), micros.alias(_MICROS)).groupBy(key, bucket).agg(
+        *[F.max(_bucket_key(_MICROS, c, types[c])).alias(f"_last_{c}") for c in channels]
     )
     earlier = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     seeds = per_bucket.select(
         key,
         bucket,
         *[
-            F.last(_value_of_bucket_key(F.col(f"_last_{c}"), types[c]), ignorenulls=True)
-            .over(earlier)
-            .alias(f"_seed_{c}")
+            F.last(_value_of_bucket_key(F.col(f"_last_{c}"), types[c]), ignorenulls=True).over(earlier).alias(c)
             for c in channels
         ],
         F.lit(True).alias(_SEED_FLAG),
     )
 
-    combined = rows.unionByName(seeds, allowMissingColumns=True)
-    if time_major:
-        combined = combined.repartitionByRange(F.col(bucket), F.col(key))
-    is_seed = F.col(_SEED_FLAG).isNotNull()
-    no_time = F.lit(None).cast(df.schema[ts].dataType)
+    combined = df.withColumn(bucket, number).unionByName(seeds, allowMissingColumns=True)
+    parts = [F.col(bucket), F.col(key)]
+    combined = combined.repartitionByRange(*parts) if time_major else combined.repartition(*parts)
 
-    def latest(c: str) -> Column:
-        # Structs compare field by field: the latest time wins, then the largest value.
-        seed = F.when(F.col(f"_seed_{c}").isNotNull(), F.struct(no_time.alias("t"), F.col(f"_seed_{c}").alias("v")))
-        reading = F.when(F.col(c).isNotNull(), F.struct(F.col(ts).alias("t"), F.col(c).alias("v")))
-        return F.when(is_seed, seed).otherwise(reading)
-
-    within = Window.partitionBy(key, bucket).orderBy(F.col(ts).asc_nulls_first())
-    filled = combined.select(
-        *[F.col(c) for c in df.columns],
-        *[F.max(latest(c)).over(within)["v"].alias(f"_filled_{c}") for c in channels],
-        F.col(_SEED_FLAG),
+    # Readings of one time share their largest value; then the last value so far is the fill.
+    # Both windows use the same partitions and order, so the rows are moved and sorted once.
+    same_time = Window.partitionBy(key, bucket, ts)
+    so_far = Window.partitionBy(key, bucket).orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    largest = combined.select(
+        *df.columns, bucket, _SEED_FLAG, *[F.max(c).over(same_time).alias(f"_largest_{c}") for c in channels]
+    )
+    filled = largest.select(
+        *df.columns,
+        *[F.last(f"_largest_{c}", ignorenulls=True).over(so_far).alias(f"_filled_{c}") for c in channels],
+        _SEED_FLAG,
     ).where(F.col(_SEED_FLAG).isNull())
     return filled.select(*[F.col(f"_filled_{c}").alias(c) if c in channels else F.col(c) for c in df.columns])
 

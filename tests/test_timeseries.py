@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import telemetry
-from fleetpulse.operators.timeseries import forward_fill, valid_counts
+from fleetpulse.operators.timeseries import forward_fill, latest_per_hour, valid_counts
 from fleetpulse.plans.fill_quality import counted_parts, fill_method_backtest
 from fleetpulse.plans.telemetry import GAP_GROUP_COLUMNS, gap_groups, telemetry_cleaned
 from fleetpulse.sources.schemas import CHANNELS
@@ -167,3 +167,22 @@ def test_values_are_counted_per_part_without_a_row_per_channel(spark):
     tel = telemetry(spark, [{"machine_id": "A", "timestamp": f"2024-01-01 {t}:00", "pump_rpm": v} for t, v in moments])
     found = counted_parts(tel).where("channel = 'pump_rpm'").orderBy("part").collect()
     assert [(r.times, r.total, r["values"]) for r in found] == [(2, 13.0, 3), (1, 2.0, 1)]
+
+
+def test_latest_values_follow_the_wall_clock_in_any_time_zone(spark):
+    """Half an hour is skipped here at two o'clock; the later reading still counts as later."""
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Australia/Lord_Howe")
+    try:
+        readings = [("2024-10-06 02:10:00", 9), ("2024-10-06 02:40:00", 5)]
+        tel = telemetry(spark, [{"machine_id": "A", "timestamp": t, "pressure_bar": v} for t, v in readings])
+        row = latest_per_hour(tel, ["pressure_bar"]).first()
+        assert (row.hour_timestamp.hour, row.pressure_bar.t.minute, row.pressure_bar.v) == (2, 40, 5)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_fill_places_a_reading_in_time_once_for_all_channels(spark):
+    tel = telemetry(spark, [{"machine_id": "A", "timestamp": "2024-01-01 00:00:00", "pressure_bar": 1}])
+    for df in (latest_per_hour(tel, CHANNELS), forward_fill(tel, CHANNELS)):
+        assert "timestampdiff" not in df._jdf.queryExecution().optimizedPlan().toString().lower()
