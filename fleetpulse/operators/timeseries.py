@@ -32,6 +32,9 @@ from ..functions.timebuckets import check_tiles_day, minute_bucket_start
 #: Width of a time bucket: the largest stretch of one machine that a task handles at once.
 BUCKET_MINUTES = 10
 
+#: The column with the number of a reading's bucket, where ``forward_fill`` keeps it.
+TIME_BUCKET = "_time_bucket"
+
 _AGGREGATES = {"max": F.max, "sum": F.sum}
 _SEED_FLAG = "_seed_row"
 _MICROS = "_micros_in_bucket"
@@ -105,6 +108,11 @@ def _place(ts: str, minutes: int) -> tuple[Column, Column]:
     return days * (1440 // minutes) + F.floor(minute / minutes), minute % minutes * F.lit(60_000_000).cast("long") + second
 
 
+def hour_number(ts: str) -> Column:
+    """Whole hours of the wall clock since 1970."""
+    return _place(ts, 60)[0]
+
+
 def _bucket_key(micros: str, channel: str, dtype: DecimalType) -> Column:
     """A ``long`` ordering a bucket's valid readings by time, then by value.
 
@@ -151,6 +159,7 @@ def forward_fill(
     ts: str = "timestamp",
     bucket_minutes: int = BUCKET_MINUTES,
     time_major: bool = False,
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """Carry each channel's last valid value forward within its key.
 
@@ -173,6 +182,9 @@ def forward_fill(
     a table written partitioned by date gets a few large files per date whose
     time statistics let later time filters skip files. The range bounds cost
     one sampling pass over the input.
+
+    ``keep_bucket`` adds the column ``TIME_BUCKET``. All readings of a key and bucket are
+    in one partition, so sums per key and bucket need no further exchange.
     """
     types = {c: df.schema[c].dataType for c in channels}
     for c, t in types.items():
@@ -180,7 +192,7 @@ def forward_fill(
         span = bucket_minutes * 60 * 1_000_000
         if not isinstance(t, DecimalType) or span * width + 2 * offset > _LONG_LIMIT:
             raise TypeError(f"channel {c} of type {t} does not fit a {bucket_minutes}-minute bucket key")
-    bucket = "_time_bucket"
+    bucket = TIME_BUCKET
     check_tiles_day(bucket_minutes)
     number, micros = _place(ts, bucket_minutes)
 
@@ -209,12 +221,13 @@ def forward_fill(
     largest = combined.select(
         *df.columns, bucket, _SEED_FLAG, *[F.max(c).over(same_time).alias(f"_largest_{c}") for c in channels]
     )
+    kept = [*df.columns, bucket] if keep_bucket else df.columns
     filled = largest.select(
-        *df.columns,
+        *kept,
         *[F.last(f"_largest_{c}", ignorenulls=True).over(so_far).alias(f"_filled_{c}") for c in channels],
         _SEED_FLAG,
     ).where(F.col(_SEED_FLAG).isNull())
-    return filled.select(*[F.col(f"_filled_{c}").alias(c) if c in channels else F.col(c) for c in df.columns])
+    return filled.select(*[F.col(f"_filled_{c}").alias(c) if c in channels else F.col(c) for c in kept])
 
 
 def valid_counts(

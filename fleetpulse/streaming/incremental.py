@@ -204,7 +204,9 @@ class HourlyRefresh:
         # The batch's change log: recomputed machine-hours whose values differ.
         old_hourly = self._read_state({k: v for k, v in manifest.items() if k[1] in touched}, "hourly", self._empty_hourly())
         old_latest = self._read_state(manifest, "latest", self._empty_latest())
-        recomputed = hourly_from_cleaned(fill_from(rows, self._carry(manifest, affected, old_latest)))
+        recomputed = hourly_from_cleaned(
+            fill_from(rows, self._carry(manifest, affected, old_latest), keep_bucket=True)
+        )
         unchanged = reduce(lambda x, y: x & y, [recomputed[c].eqNullSafe(old_hourly[c]) for c in HOURLY_COLUMNS])
         changed = recomputed.join(old_hourly, unchanged, "left_anti")
         changes = spark.read.parquet(self.state.write(run, "changes", changed))

@@ -26,7 +26,7 @@ def merge_latest(known: DataFrame, newer: DataFrame) -> DataFrame:
     return known.unionByName(newer).groupBy("machine_id").agg(*[F.max(c).alias(c) for c in CHANNELS])
 
 
-def fill_from(rows: DataFrame, known: DataFrame) -> DataFrame:
+def fill_from(rows: DataFrame, known: DataFrame, keep_bucket: bool = False) -> DataFrame:
     """``rows`` forward-filled as if the latest values in ``known`` were readings of theirs."""
     # One extra reading per channel, at the time of its last valid value.
     readings = [
@@ -40,4 +40,4 @@ def fill_from(rows: DataFrame, known: DataFrame) -> DataFrame:
     combined = rows.withColumn(_CARRY, F.lit(None).cast("boolean")).unionByName(
         carried.withColumn(_CARRY, F.lit(True)), allowMissingColumns=True
     )
-    return forward_fill(combined, CHANNELS).where(F.col(_CARRY).isNull()).drop(_CARRY)
+    return forward_fill(combined, CHANNELS, keep_bucket=keep_bucket).where(F.col(_CARRY).isNull()).drop(_CARRY)
