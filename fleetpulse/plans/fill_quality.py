fill_method_backtest: move readings once, with all channels in a row

Symptom: the backtest shuffled many times what it read: every channel value moved as a row of its own, twice, and the readings once more to be counted.
Evidence: the profiler on 376,498 readings: 112 MB shuffled and 112 MB read back, 1,505,992 rows scanned. On 3.7 million readings, 8 local cores: 853 MB each way, 225 CPU seconds, largest task 470 MB.
Fix: a machine's history is cut into parts; readings move once and are estimated within their part by windows over all channels. Only the first and last readings of a part move again, to look back into earlier parts. Counting and both estimates share one exchange.
Effect: at 1 GB of input CPU 1980 -> 1593 s, shuffle 8.16 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.19 GB, longest task 40 -> 30 s, peak JVM execution memory of a task 705 -> 387 MB; at 6 GB of input CPU 10600 -> 7917 s, shuffle 49.25 -> 15.12 GB, spill 12.82 -> 0.00 GB, read 9.15 -> 7.11 GB, longest task 50 -> 24 s, peak JVM execution memory of a task 940 -> 503 MB; with hot keys, at 1 GB of input CPU 2065 -> 1573 s, shuffle 8.16 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.19 GB, longest task 45 -> 20 s, peak JVM execution memory of a task 705 -> 387 MB.

@@ -3,15 +3,18 @@
 ``fill_method_backtest`` hides known readings and estimates them again: from the last
 value before a gap, from the machine's mean and from the fleet's mean.
 
-A machine's values are numbered per channel by time, and the value a gap of ``g`` lost
-readings leaves behind is the one numbered ``g`` lower. The numbers are counted per
-machine and half hour first. They then cut every history into blocks of equal size, so
-a machine that sends a large share of all readings is spread over many tasks.
+A machine's history is cut into parts of equal length, short enough that a machine that
+sends a large share of all readings is spread over many tasks. The readings move once, all
+channels in a row, and are estimated from the earlier readings of their part. Only the
+first readings of a part look back into earlier parts; they move again, with the last
+readings of each part.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +27,8 @@ from .telemetry import timed_readings
 
 GAPS = (1, 3, 9)
 COUNTING_MINUTES = 30
+#: Lengths that a part of a machine's history may have.
+PART_MINUTES = (COUNTING_MINUTES, 60, 120, 240, 480, 1440)
 BLOCK_VALUES = 1 << 16
 
 
@@ -32,25 +37,32 @@ def _machine() -> Column:
     return F.coalesce(F.concat(F.lit("="), "machine_id"), F.lit(""))
 
 
-def channel_values(tel: DataFrame) -> DataFrame:
-    """One row per non-null channel value: machine, channel, timestamp and value."""
-    values = [F.struct(F.lit(c).alias("channel"), F.col(c).cast("double").alias("value")) for c in CHANNELS]
-    return (
-        timed_readings(tel)
-        .select(_machine().alias("machine"), "timestamp", F.inline(F.array(*values)))
-        .where(F.col("value").isNotNull())
-    )
+def _parts(tel: DataFrame, minutes: int) -> DataFrame:
+    """Timed readings with the start of the part that holds them, ``minutes`` long."""
+    part = minute_bucket_start("timestamp", minutes)
+    readings = timed_readings(tel).select(_machine().alias("machine"), part.alias("part"), "timestamp", *CHANNELS)
+    # Never null. A join on the part adds this filter, and Spark only reuses an exchange of equal plans.
+    return readings.where(F.col("part").isNotNull())
+
 
+def sized_parts(tel: DataFrame, block_values: int) -> tuple[int, int]:
+    """The number of timed readings, and the longest part of a machine's history, in minutes,
+    that keeps the busiest machine to ``block_values`` values in a part."""
+    counts = _parts(tel, COUNTING_MINUTES).groupBy("machine", "part").agg(F.count(F.lit(1)).alias("readings"))
+    rows, busiest = counts.agg(F.coalesce(F.sum("readings"), F.lit(0)), F.coalesce(F.max("readings"), F.lit(0))).first()
+    fitting = [m for m in PART_MINUTES if busiest * len(CHANNELS) * m <= block_values * COUNTING_MINUTES]
+    return rows, max(fitting, default=COUNTING_MINUTES)
 
-def counted_parts(tel: DataFrame) -> DataFrame:
+
+def counted_parts(tel: DataFrame, minutes: int = COUNTING_MINUTES, rows: int | None = None) -> DataFrame:
     """Per machine, channel and ``part`` of its history: the distinct ``times`` with a
     value, and the ``total`` and number of ``values``.
 
-    The readings are counted as they are, six channels to a row.
+    The readings are counted as they are, six channels to a row. ``rows`` is their number,
+    where it is known.
     """
-    part = minute_bucket_start("timestamp", COUNTING_MINUTES)
-    readings = timed_readings(tel).select(_machine().alias("machine"), part.alias("part"), "timestamp", *CHANNELS)
-    moments = spread_by(readings, ["machine", "part"], tel.count()).groupBy("machine", "part", "timestamp").agg(
+    readings = spread_by(_parts(tel, minutes), ["machine", "part"], tel.count() if rows is None else rows)
+    moments = readings.groupBy("machine", "part", "timestamp").agg(
         *[F.struct(F.count(c).alias("values"), F.sum(F.col(c).cast("double")).alias("total")).alias(c) for c in CHANNELS]
     )
     counts = [
@@ -65,24 +77,51 @@ def counted_parts(tel: DataFrame) -> DataFrame:
     return moments.groupBy("machine", "part").agg(F.array(*counts).alias("counts")).select("machine", "part", F.inline("counts"))
 
 
-def numbered_values(tel: DataFrame) -> DataFrame:
-    """``channel_values`` with each value's ``number`` among the distinct times at which its
-    machine has one in the channel, from 1, and the channel's ``machine_mean``."""
-    part = ["machine", "channel", "part"]
-    values = channel_values(tel).withColumn("part", minute_bucket_start("timestamp", COUNTING_MINUTES))
-    placed = values.withColumn("place", F.dense_rank().over(Window.partitionBy(*part).orderBy("timestamp")))
-    history = Window.partitionBy("machine", "channel")
-    earlier = history.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = counted_parts(tel).select(
-        *part,
-        F.coalesce(F.sum("times").over(earlier), F.lit(0)).alias("before"),
-        (F.sum("total").over(history) / F.sum("values").over(history)).alias("machine_mean"),
-    )
-    return placed.join(parts, part).select(
-        "machine", "channel", "value", "machine_mean", (F.col("before") + F.col("place")).alias("number")
+def readings_with_means(tel: DataFrame, block_values: int) -> DataFrame:
+    """Each timed reading with the ``part`` of its machine's history and, per channel, the
+    machine's mean."""
+    rows, minutes = sized_parts(tel, block_values)
+    sums = [F.sum(F.when(F.col("channel") == c, F.col(n))).alias(f"{c}_{n}") for c in CHANNELS for n in ("total", "values")]
+    parts = counted_parts(tel, minutes, rows).groupBy("machine", "part").agg(*sums)
+    machine = Window.partitionBy("machine")
+    means = [(F.sum(f"{c}_total").over(machine) / F.sum(f"{c}_values").over(machine)).alias(f"{c}_mean") for c in CHANNELS]
+    part = ["machine", "part"]
+    # Both sides lie in as many partitions, so that the join moves no reading again.
+    readings, means = spread_by(_parts(tel, minutes), part, rows), spread_by(parts.select(*part, *means), part, rows)
+    return readings.withColumns({c: F.col(c).cast("double") for c in CHANNELS}).join(means, part)
+
+
+def numbered_values(readings: DataFrame) -> DataFrame:
+    """``readings`` with, per channel, the ``largest`` value of a time, on the ``first`` of its
+    readings only, and the value's ``number`` among the part's distinct times with one, from 1."""
+    same_time = Window.partitionBy("machine", "part", "timestamp")
+    so_far = Window.partitionBy("machine", "part").orderBy("timestamp")
+    return (
+        readings.withColumn("first", F.row_number().over(same_time.orderBy("timestamp")) == 1)
+        .select("*", *[F.when(F.col("first"), F.max(c).over(same_time)).alias(f"{c}_largest") for c in CHANNELS])
+        .select("*", *[F.count(f"{c}_largest").over(so_far).alias(f"{c}_number") for c in CHANNELS])
     )
 
 
+def channel_values(numbered: DataFrame, history: list[str], gaps: Sequence[int]) -> DataFrame:
+    """One row per non-null channel value of ``numbered_values``, with its estimates from the
+    earlier readings of the same ``history``."""
+    earlier = Window.partitionBy(*history).orderBy("timestamp")
+    same_time = Window.partitionBy(*history, "timestamp")
+    known = [F.expr(f"lag({c}_largest, {gap}) IGNORE NULLS").over(earlier).alias(f"{c}_{gap}") for c in CHANNELS for gap in gaps]
+    values = [
+        F.struct(
+            F.lit(c).alias("channel"),
+            F.col(c).alias("value"),
+            F.col(f"{c}_number").alias("number"),
+            F.col(f"{c}_mean").alias("machine_mean"),
+            *[F.max(F.when(F.col("first"), F.col(f"{c}_{gap}"))).over(same_time).alias(f"forward_{gap}") for gap in gaps],
+        ).alias(c)
+        for c in CHANNELS
+    ]
+    return numbered.select("*", *known).select(*values).select(F.inline(F.array(*CHANNELS))).where(F.col("value").isNotNull())
+
+
 def fill_method_backtest(
     tel: DataFrame, gaps: Sequence[int] = GAPS, block_values: int = BLOCK_VALUES
 ) -> DataFrame:
@@ -94,13 +133,16 @@ def fill_method_backtest(
     ``readings`` counts the values with a forward estimate, and all three errors are
     taken over these; they are null where there are none.
     """
-    spark = tel.sparkSession
-    # Each value also joins the later blocks whose first values may look back at it.
-    own, last = F.expr(f"number div {block_values}"), F.expr(f"(number + {max(gaps)}) div {block_values}")
-    blocks = numbered_values(tel).withColumn("own", own).withColumn("block", F.explode(F.sequence(own, last)))
-    history = Window.partitionBy("machine", "channel", "block").orderBy("number")
-    estimates = {gap: F.max("value").over(history.rangeBetween(-gap, -gap)).alias(f"forward_{gap}") for gap in gaps}
-    estimated = blocks.select("*", *estimates.values()).where("block = own")
+    spark, reach = tel.sparkSession, max(gaps)
+    numbered = numbered_values(readings_with_means(tel, block_values))
+    # The first values of a part look back at the last values of earlier parts.
+    part = Window.partitionBy("machine", "part")
+    left = [(F.count(f"{c}_largest").over(part) - F.col(f"{c}_number")).alias(f"{c}_left") for c in CHANNELS]
+    at_an_end = reduce(or_, [(F.col(f"{c}_number") <= reach) | (F.col(f"{c}_left") < reach) for c in CHANNELS])
+    ends = numbered.select("*", *left).where(at_an_end).select(*numbered.columns)
+    estimated = channel_values(numbered, ["machine", "part"], gaps).where(F.col("number") > reach).unionByName(
+        channel_values(ends, ["machine"], gaps).where(F.col("number") <= reach)
+    )
 
     # One row per channel.
     means = timed_readings(tel).agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in CHANNELS])

@@ -1,4 +1,5 @@
 import random
+import re
 from decimal import Decimal
 
 import pandas as pd
@@ -169,6 +170,25 @@ def test_values_are_counted_per_part_without_a_row_per_channel(spark):
     assert [(r.times, r.total, r["values"]) for r in found] == [(2, 13.0, 3), (1, 2.0, 1)]
 
 
+def test_backtest_looks_past_days_without_values(spark):
+    """Repeated times count once, with their largest value; readings without a machine are one machine."""
+    moments = [("01 00:00", 1), ("01 00:00", 3), ("01 23:59", None), ("02 12:00", None), ("03 00:00", 5), ("03 00:00", 4), ("03 00:01", 9)]
+    tel = telemetry(spark, [{"timestamp": f"2024-01-{t}:00", "pump_rpm": v} for t, v in moments])
+    found = {r.gap: r for r in fill_method_backtest(tel, gaps=(1, 2)).where("channel = 'pump_rpm'").collect()}
+    assert (found[1].readings, found[1].forward_error) == (3, pytest.approx((2 + 1 + 4) / 3))
+    assert (found[2].readings, found[2].forward_error) == (1, 6)
+    assert found[2].machine_mean_error == found[2].fleet_mean_error == pytest.approx(9 - 22 / 5)
+
+
+def test_backtest_moves_readings_once_with_all_channels_in_a_row(spark, sf001):
+    result = fill_method_backtest(read_table(spark, sf001, "sensor_telemetry"))
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert not re.search(r"Exchange hashpartitioning\(machine#\d+, channel#", plan)
+    # The readings with their machines, and the fleet's means; all else reuses the one exchange.
+    assert len(re.findall(r"FileScan parquet", plan)) == 2
+
+
 def test_latest_values_follow_the_wall_clock_in_any_time_zone(spark):
     """Half an hour is skipped here at two o'clock; the later reading still counts as later."""
     previous = spark.conf.get("spark.sql.session.timeZone")
