hourly_rollup_stream: read the readings of changed hours once

Symptom: each micro-batch read the stored readings of its changed hours twice, first only to find the last value of every ten minutes.
Evidence: event log of a whole run over 376,498 readings on 8 local cores: 5,221,398 rows scanned, 142 MB shuffled, 121 CPU seconds.
Fix: the state already has each machine-hour's latest values. The fill now takes them from there, works hour by hour, and reads the readings once. incremental_hourly_refresh shares this.
Effect: at 1 GB of input CPU 2511 -> 2296 s, shuffle 5.53 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 7.70 -> 6.31 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 549 -> 472 MB; at 6 GB of input CPU 10064 -> 7928 s, shuffle 65.80 -> 44.06 GB, spill 0.00 -> 0.00 GB, read 45.75 -> 37.31 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 549 -> 473 MB; with hot keys, at 1 GB of input CPU 2792 -> 2131 s, shuffle 5.53 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 7.70 -> 6.30 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 549 -> 472 MB.

@@ -160,6 +160,7 @@ def forward_fill(
     bucket_minutes: int = BUCKET_MINUTES,
     time_major: bool = False,
     keep_bucket: bool = False,
+    latest: DataFrame | None = None,
 ) -> DataFrame:
     """Carry each channel's last valid value forward within its key.
 
@@ -185,6 +186,10 @@ def forward_fill(
 
     ``keep_bucket`` adds the column ``TIME_BUCKET``. All readings of a key and bucket are
     in one partition, so sums per key and bucket need no further exchange.
+
+    ``latest`` has the last valid values of each key and ``TIME_BUCKET``, where they are
+    known already: then the readings are not read a first time to find them. Buckets
+    without readings may be among them, and carry their values on.
     """
     types = {c: df.schema[c].dataType for c in channels}
     for c, t in types.items():
@@ -196,17 +201,18 @@ def forward_fill(
     check_tiles_day(bucket_minutes)
     number, micros = _place(ts, bucket_minutes)
 
-    per_bucket = df.select(key, *channels, number.alias(bucket), micros.alias(_MICROS)).groupBy(key, bucket).agg(
-        *[F.max(_bucket_key(_MICROS, c, types[c])).alias(f"_last_{c}") for c in channels]
-    )
+    if latest is None:
+        latest = df.select(key, *channels, number.alias(bucket), micros.alias(_MICROS)).groupBy(key, bucket).agg(
+            *[F.max(_bucket_key(_MICROS, c, types[c])).alias(f"_last_{c}") for c in channels]
+        )
+        values = {c: _value_of_bucket_key(F.col(f"_last_{c}"), types[c]) for c in channels}
+    else:
+        values = {c: F.col(c) for c in channels}
     earlier = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    seeds = per_bucket.select(
+    seeds = latest.select(
         key,
         bucket,
-        *[
-            F.last(_value_of_bucket_key(F.col(f"_last_{c}"), types[c]), ignorenulls=True).over(earlier).alias(c)
-            for c in channels
-        ],
+        *[F.last(value, ignorenulls=True).over(earlier).alias(c) for c, value in values.items()],
         F.lit(True).alias(_SEED_FLAG),
     )
 

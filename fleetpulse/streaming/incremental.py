@@ -10,7 +10,8 @@ Each batch is applied exactly once. Applying a batch:
 3. recomputes those hours from the received readings, seeding the fill with
    each channel's last valid value before each stretch of them: from a per-machine
    latest-value state when the batch arrives in order, else from a small
-   per-(machine, hour) summary kept as state instead of the full history;
+   per-(machine, hour) summary kept as state instead of the full history; the same
+   summary tells what each hour hands on to the next, so the readings are read once;
 4. upserts only the hourly rows whose values changed and commits the new
    hourly table and summary together with the batch id.
 
@@ -205,7 +206,7 @@ class HourlyRefresh:
         old_hourly = self._read_state({k: v for k, v in manifest.items() if k[1] in touched}, "hourly", self._empty_hourly())
         old_latest = self._read_state(manifest, "latest", self._empty_latest())
         recomputed = hourly_from_cleaned(
-            fill_from(rows, self._carry(manifest, affected, old_latest), keep_bucket=True)
+            fill_from(rows, self._carry(manifest, affected, old_latest), keep_bucket=True, hours=affected)
         )
         unchanged = reduce(lambda x, y: x & y, [recomputed[c].eqNullSafe(old_hourly[c]) for c in HOURLY_COLUMNS])
         changed = recomputed.join(old_hourly, unchanged, "left_anti")

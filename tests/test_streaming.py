@@ -6,10 +6,12 @@ from builders import telemetry
 from fleetpulse.operators.timeseries import latest_per_hour
 from fleetpulse.plans.telemetry import telemetry_cleaned, telemetry_hourly
 from fleetpulse.sources.schemas import CHANNELS
+from fleetpulse.sources.snapshots import written_once
 from fleetpulse.streaming import fill_stream, incremental
 from fleetpulse.streaming.fill_stream import FilledReadings, start_forward_fill_stream
 from fleetpulse.streaming.hourly_stream import published_hourly, start_hourly_rollup_stream
 from fleetpulse.streaming.incremental import HourlyRefresh
+from fleetpulse.streaming.latest_values import fill_from, latest_values
 
 
 def _readings(spark, seed=5, n=600):
@@ -82,6 +84,17 @@ def test_only_hours_that_can_change_are_affected(spark):
     assert affected(("02:10", 7), ("08:40", 7)) == [2, 3, 8]
 
 
+def test_known_latest_values_save_a_pass_over_the_readings(spark, tmp_path):
+    _readings(spark).write.parquet(str(tmp_path / "all"))
+    readings, noon = spark.read.parquet(str(tmp_path / "all")), F.expr("TIMESTAMP_NTZ '2024-01-01 12:00:00'")
+    older, newer = readings.where(F.col("timestamp") < noon), readings.where(F.col("timestamp") >= noon)
+    known, hours = written_once(latest_values(older)), written_once(latest_per_hour(newer, CHANNELS))
+    twice, once = fill_from(newer, known), fill_from(newer, known, hours=hours)
+    assert newer.count() > 0 and _same(twice.select(*newer.columns), once.select(*newer.columns))
+    scans = [df._jdf.queryExecution().optimizedPlan().toString().count("Relation [") for df in (twice, once)]
+    assert scans == [2, 1]
+
+
 def test_replaying_a_batch_changes_nothing(spark, tmp_path):
     tel = _readings(spark, seed=9, n=200)
     refresh = HourlyRefresh(spark, str(tmp_path / "t"))
